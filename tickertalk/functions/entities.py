@@ -1,5 +1,6 @@
 """Users, communities, links, keywords and stock tickers in post text."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -34,6 +35,16 @@ class Tracked:
     keywords: Mapping[str, str] = field(default_factory=KEYWORDS.copy)
     tickers: Sequence[str] = TICKERS
 
+    def __post_init__(self) -> None:
+        if not self.tickers or len(set(self.tickers)) < len(self.tickers):
+            raise ValueError("expected at least one ticker, and none twice")
+        for ticker in self.tickers:
+            if not ticker or ticker.startswith(("#", "/", "http")):
+                raise ValueError(f"{ticker!r} cannot be told apart from a mention or a counter")
+        for name, word in self.keywords.items():
+            if not word or not re.fullmatch("[a-z][a-z0-9_]*_count", name):
+                raise ValueError(f"expected a keyword and a column name like moon_count, got {name}={word}")
+
     def keyword_counts(self, text: Column | str) -> dict[str, Column]:
         """Whole-word occurrences of each keyword in any case, by column name."""
         return {name: keyword_count(text, word) for name, word in self.keywords.items()}

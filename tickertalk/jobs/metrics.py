@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
+from tickertalk.operators.batch_text import SEGMENT_CHARS, text_segments
 from tickertalk.operators.high_water import INITIAL_MARK, accepted_posts, newer_than
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.metrics import POST_ITEM, TICKER_FIELDS, add_tallies, metric_fields, summarize, tally
+from tickertalk.operators.metrics import (
+    POST_ITEM,
+    TICKER_FIELDS,
+    add_tallies,
+    metric_columns,
+    metric_fields,
+    summarize,
+    tally,
+)
 from tickertalk.sources.loads import AppendTable, KeyedTable
 from tickertalk.sources.tables import RAW_POSTS
 
@@ -56,6 +65,13 @@ class PolledMetrics:
         texts = self.texts.read_loads(self.texts.loads())
         return lookup_join(texts, current, ["arrival_batch", "load"], "row_id", fact_count="posts").drop("load", "posts")
 
+    def history(self, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+        """The metrics rows with their joined texts, as the dashboard reads them; long texts come in segments."""
+        segments = text_segments(self.accepted_texts(), "arrival_batch", segment_chars).drop("posts")
+        rows = lookup_join(segments, self.read().drop("tickers"), ["arrival_batch"], "segment", fact_count="posts")
+        counts = [f"if(segment = 0, {name}, 0) AS {name}" for name in metric_columns(self.tracked)]
+        return rows.selectExpr("arrival_batch AS metric_id", "segment", *counts, "ticker_mentions", "post_text")
+
     def _current(self) -> DataFrame:
         return self.metrics.read().where("posts IS NOT NULL")
 

@@ -7,6 +7,8 @@ from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.text import has_text, or_empty, whole_words
 from tickertalk.operators.ordering import number_rows, sum_before
 
+SEGMENT_CHARS = 4 << 20
+
 
 def _joined() -> Column:
     """A group's texts, one space apart, by `created_utc` with nulls first and then by `row_id`."""
@@ -14,7 +16,7 @@ def _joined() -> Column:
     return F.array_join(F.sort_array(F.collect_list(post))["text"], " ")
 
 
-def text_segments(posts: DataFrame, key: str, segment_chars: int = 1 << 20) -> DataFrame:
+def text_segments(posts: DataFrame, key: str, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
     """Each batch's text in pieces of about `segment_chars`, cut between posts.
 
     Joining a batch's pieces with spaces, in order of `segment`, gives its whole text. No task holds

@@ -2,6 +2,10 @@
 
 Figures are plain or *mention-weighted*. In the weighted view a metrics row counts once for every
 ticker mention in its text, and at least once. Rows are multiplied by that weight, never copied.
+
+For the panels and the cloud, a metrics row with much text may come as several rows. They then have
+two more columns: `segment`, which is 0 on the one that holds the counts, and `ticker_mentions`, the
+total of them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +21,15 @@ from tickertalk.operators.ordering import sum_before, top_per_group
 PANEL_SCHEMA = "panel string, label string, n bigint"
 
 
-def mention_weight(tracked: Tracked = DEFAULT_TRACKED) -> Column:
-    """How many times a metrics row counts in the weighted view."""
-    return F.greatest(F.size(tracked.ticker_mentions("post_text")), F.lit(1))
+def _weight(metrics: DataFrame, tickers: Column) -> Column:
+    """How many times a metrics row counts in the weighted view, given the tickers in its text."""
+    return F.greatest(F.col("ticker_mentions") if "segment" in metrics.columns else F.size(tickers), F.lit(1))
 
 
 def weighted_texts(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
-    """Each metrics row's `text` and its `weight` in the weighted view."""
-    return metrics.select(F.col("post_text").alias("text"), once(mention_weight(tracked)).alias("weight"))
+    """The metrics rows with their `text` and their `weight` in the weighted view."""
+    weight = _weight(metrics, tracked.ticker_mentions("post_text"))
+    return metrics.withColumn("weight", once(weight)).withColumnRenamed("post_text", "text")
 
 
 def analysis_rows(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
@@ -48,8 +53,7 @@ def totals(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
         return f"struct('{weighting}' AS weighting, {sums})"
 
     both = F.expr(f"array({row('plain', '1')}, {row('mention_weighted', 'weight')}) AS rows")
-    summed = metrics.withColumn("weight", once(mention_weight(tracked))).agg(both)
-    return summed.select(F.inline("rows")).selectExpr("*", TOTAL_REACTIONS)
+    return weighted_texts(metrics, tracked).agg(both).select(F.inline("rows")).selectExpr("*", TOTAL_REACTIONS)
 
 
 def running_totals(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
@@ -76,18 +80,18 @@ def panel_counts(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED, weighte
     fixed = [
         *[("kpi", F.lit(name), count) for name, count in zip(REACTIONS, counts)],
         ("kpi", F.lit("total_reactions"), " + ".join(counts)),
-        ("sentiment", placeholder_sentiment("post_text"), "1"),
+        ("sentiment", placeholder_sentiment("post_text"), "int(segment = 0)" if "segment" in metrics.columns else "1"),
         ("stock", F.lit(NO_DATA), "0"),
     ]
     panels, labels, amounts = zip(*fixed)
     laid_out = metrics.withColumn("found", tracked.ticker_mentions("post_text")).select(
         F.size("found").alias("stocks"),
+        (_weight(metrics, F.col("found")) if weighted else F.lit(1)).alias("weight"),
         F.expr(f"array({', '.join(amounts)}) AS amounts"),
         F.posexplode(F.concat(F.array(*labels), "found", tokens("post_text"))).alias("pos", "label"),
     )
-    pos = F.col("pos")
+    pos, weight = F.col("pos"), F.col("weight")
     is_fixed, is_stock = pos < len(fixed), pos < len(fixed) + F.col("stocks")
-    weight = F.expr("greatest(stocks, 1)" if weighted else "1")
     panel = F.when(is_fixed, F.get(F.lit(list(panels)), pos)).when(is_stock, "stock").otherwise("word")
     amount = F.when(is_fixed, F.get("amounts", pos) * weight).when(is_stock, 1).otherwise(weight)
     return laid_out.groupBy(panel.alias("panel"), "label").agg(F.sum(amount).alias("n"))
@@ -104,5 +108,5 @@ def select_panels(
     return (
         ranked.where(f"panel != 'word' OR place <= {top_words}")
         .select(F.explode(shown_in).alias("panel"), "label", "n")
-        .where("panel != 'stock' OR n > 0")
+        .where("n > 0 OR panel IN ('kpi', 'top_stock')")
     )

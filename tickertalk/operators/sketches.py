@@ -55,11 +55,13 @@ def frequent_terms(posts: DataFrame, stop_words: DataFrame, support: float = 0.0
     counters = math.ceil(10 / support)
     words = posts.select("row_id", F.explode(tokens("text")).alias("word"))
     flagged = lookup_join(words, stop_words.withColumn("stop", F.lit(True)), ["word"], "row_id", "left")
-    # The tasks' sketches are merged in two levels, so that no task receives them all.
+    # The tasks' sketches are merged in two levels, so that no task receives them all. The second
+    # level groups by a constant, because merging no sketches at all is an error.
     merged = (
         flagged.where("stop IS NULL")
         .groupBy(F.spark_partition_id() % shuffle_partitions(posts))
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.count("*").alias("terms"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("terms").alias("total_terms"))
     )
     items = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / support)})) AS (term, estimate)"

@@ -33,7 +33,9 @@ def find_needles(texts: DataFrame, needles: DataFrame, key: str, matching: Seque
     and `key` identify a text. Needles are distinct, literal and not empty.
     """
     first_word = F.regexp_substr("needle", F.lit(f"{WORD}+"))
-    needles = needles.withColumn("anchor", F.coalesce(first_word, F.substring("needle", 1, 1)))
+    needle = F.col("needle")
+    anchor = F.coalesce(first_word, F.substring(needle, 1, 1))
+    needles = needles.withColumns({"anchor": anchor, "is_word": needle == first_word})
     on = [*matching, "anchor"]
     tokenized = texts.withColumn("tokens", find_all("text", ANCHORS))
     anchored = tokenized.withColumn("anchor", F.explode(F.array_distinct("tokens")))
@@ -44,10 +46,9 @@ def find_needles(texts: DataFrame, needles: DataFrame, key: str, matching: Seque
         found = lookup_join(anchored.select(key, *on), needles, on, key)
         candidates = tokenized.join(found, [key, *matching])
 
-    needle = F.col("needle")
-    mentions = F.when(needle == F.col("anchor"), occurrences("tokens", needle)).otherwise(phrase_count("text", needle))
+    mentions = F.when(F.col("is_word"), occurrences("tokens", needle)).otherwise(phrase_count("text", needle))
     counted = candidates.withColumn("mentions", once(mentions.cast("long")))
-    return counted.where("mentions > 0").drop("text", "tokens", "anchor")
+    return counted.where("mentions > 0").drop("text", "tokens", "anchor", "is_word")
 
 
 def term_counts(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertalk.jobs.application import Application
 from tickertalk.jobs.dashboard import Dashboard
+from tickertalk.jobs.metrics import PolledMetrics
 from tickertalk.operators import batch_text, dashboard
 from tickertalk.operators.posts import DEFAULT_COMMUNITY
 from tickertalk.plans import sql
 from tickertalk.plans.inputs import metrics_history
-from tickertalk.sources.scratch import scratch_path
-from tickertalk.sources.tables import STOP_WORDS, STORED_METRICS, SUBMISSIONS, spread
+from tickertalk.sources.scratch import materialize, scratch_path
+from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, spread
 from tickertalk.streaming.dashboard import LiveSummary
 from tickertalk.streaming.metrics import LiveApplication
 
@@ -17,9 +18,9 @@ _TICKERS = sql.tickers("post_text")
 _WEIGHT = f"greatest(len({_TICKERS}), 1)"
 
 
-def _panels_sql(weight: str) -> str:
+def _panels_sql(weight: str, metrics: str = "stored_metrics") -> str:
     return f"""
-        WITH weighed AS (SELECT *, {weight} AS weight FROM stored_metrics),
+        WITH weighed AS (SELECT *, {weight} AS weight FROM {metrics}),
         kpi AS (
             SELECT label, sum(coalesce(n, 0) * weight) AS n
             FROM weighed UNPIVOT INCLUDE NULLS (n FOR label IN (mentioned_users, referenced_posts, urls_shared))
@@ -33,7 +34,7 @@ def _panels_sql(weight: str) -> str:
             UNION ALL (SELECT 'word', term, sum(weight) AS n FROM {sql.terms("weighed", "post_text")}
                        GROUP BY term ORDER BY n DESC, term LIMIT 10)
             UNION ALL SELECT 'sentiment', {sql.sentiment("post_text")}, sum(weight) FROM weighed GROUP BY ALL)
-        WHERE EXISTS (FROM stored_metrics)"""
+        WHERE EXISTS (FROM weighed)"""
 
 
 def _headline_sql(posts: str, weight: str, columns: str) -> str:
@@ -61,6 +62,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 DASHBOARD_REFRESH_SQL = _panels_sql(_WEIGHT)
 
 
+def raw_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll the raw table into a metrics table, and publish all panels from the rows and texts that it keeps."""
+    output = scratch_path(spark, "polled_dashboard")
+    polls = PolledMetrics(spark, output)
+    polls.poll(RAW_POSTS.path(data_dir))
+    return Dashboard(spark, output).refresh(materialize(polls.history()), STOP_WORDS.load(spark, data_dir))
+
+
+RAW_TO_DASHBOARD_SQL = _panels_sql(
+    _WEIGHT,
+    f"""(
+        SELECT {sql.METRICS}, string_agg(coalesce(text, ''), ' ' ORDER BY created_utc NULLS FIRST, row_id) AS post_text
+        FROM {sql.MARKED_POSTS} WHERE created_date > mark GROUP BY arrival_batch)""",
+)
+
+
 def live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the plain panels over all history current as metrics rows arrive."""
     job = LiveSummary(spark, scratch_path(spark, "live_summary"), STOP_WORDS.load(spark, data_dir))

@@ -23,8 +23,8 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
 
     def names(self, pattern: str) -> list[str]:
         """The names directly inside the folder that match a glob pattern."""

@@ -27,10 +27,11 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of Parquet table. Its schema is given, so files that lack a column read it as null."""
+    """A kind of table. Its schema is given, so files that lack a column read it as null."""
 
     name: str
     schema: str
+    file_format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:
@@ -38,7 +39,7 @@ class Table:
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{data_dir.rstrip('/')}/{self.name}.{self.file_format}"
 
     def load(self, spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
         """Read the table from its place in a data folder."""
@@ -48,21 +49,24 @@ class Table:
         """Read a file or folder. With `missing_ok`, a table that nobody has written yet is empty."""
         if missing_ok and not Folder(spark, path).exists():
             return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(path).selectExpr(*self.columns)
+        return spark.read.load(path, self.file_format, self.schema, lineSep="\n").selectExpr(*self.columns)
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-        """Follow a file or folder, oldest files first and at most `max_files` per micro-batch."""
-        reader = spark.readStream.schema(self.schema)
+        """Follow a file or folder, oldest files first and at most `max_files` per micro-batch.
+
+        A folder that does not exist yet is waited for, so the stages of a chain may start in any order.
+        """
+        reader = spark.readStream.format(self.file_format).schema(self.schema).option("lineSep", "\n")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         folder = Folder(spark, path)
-        if folder.is_file():
-            # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        elif not folder.names("{" + ",".join(self.columns) + "}=*"):
+        if not folder.is_folder():
+            # The file source insists on an existing folder, unless it is given a pattern.
+            path = f"{folder.path[:-1]}[{folder.path[-1]}]"
+        if not folder.names("{" + ",".join(self.columns) + "}=*"):
             # Subfolders that hold none of the table's columns may appear while the stream runs.
             reader = reader.option("recursiveFileLookup", True)
-        return reader.parquet(path).selectExpr(*self.columns)
+        return reader.load(path).selectExpr(*self.columns)
 
 
 SUBMISSIONS = Table(
@@ -72,6 +76,7 @@ SUBMISSIONS = Table(
 )
 WIRE_CHUNKS = Table("wire_chunks", "chunk_id bigint, connection_id bigint, payload string")
 WIRE_LINES = Table("wire_lines", "line_id bigint, connection_id bigint, received_at timestamp, line string")
+JSON_LINES = Table("lines", "line string", "text")
 RAW_POSTS = Table(
     "raw_posts",
     "row_id bigint, arrival_batch bigint, stored_at timestamp, post_id string, community string, "

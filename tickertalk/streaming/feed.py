@@ -84,7 +84,8 @@ class WatchlistAlerts(FirstArrivalJob):
 class ExpiringDedup(StreamJob):
     """Appends a delivery to `passed` unless its id has passed within the last `memory_seconds`.
 
-    The feed must come in order of `received_at`. The table `seen` holds only the ids that still block.
+    The table `seen` holds only the ids that still block at the newest `received_at`. If a micro-batch
+    reaches back before that, as a delivery logged twice may, the list is rebuilt from `passed`.
     """
 
     source = SUBMISSIONS
@@ -94,22 +95,35 @@ class ExpiringDedup(StreamJob):
         self.memory_seconds = memory_seconds
         schema = "delivery_id bigint, id string, connection_id bigint, received_at timestamp"
         self.passed = AppendTable(spark, f"{output}/passed", schema)
-        self.seen = SnapshotTable(spark, f"{output}/seen", "id string, blocked_until bigint")
+        self.seen = SnapshotTable(spark, f"{output}/seen", "id string, blocked_until bigint, clock bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*DELIVERY_COLUMNS)
 
     def store(self, rows: DataFrame, load: int) -> None:
+        oldest, newest = rows.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+        if oldest is None:
+            return
         seen = self.seen.read(before=load)
-        unblocked = lookup_join(rows, seen, ["id"], "delivery_id", "left").where(
-            "blocked_until IS NULL OR unix_micros(received_at) > blocked_until"
-        )
-        self.passed.commit(spaced_deliveries(unblocked, self.memory_seconds), load)
-
-        now = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        blocking = self.passed.read_loads([load]).select("id", F.unix_micros("received_at") + self.memory_seconds * MICROS)
-        remembered = seen.union(blocking)
-        self.seen.commit(remembered if now is None else remembered.where(F.col("blocked_until") >= now), load)
+        entry = seen.first() if load else None
+        clock = entry.clock if entry else oldest
+        seen = seen.drop("clock")
+        if oldest < clock:
+            since = F.timestamp_micros(F.lit(oldest - self.memory_seconds * MICROS))
+            seen = self._blocks(self.passed.read(before=load).where(F.col("received_at") >= since))
+        if entry:
+            rows = lookup_join(rows, seen, ["id"], "delivery_id", "left")
+            rows = rows.where("blocked_until IS NULL OR unix_micros(received_at) > blocked_until")
+        self.passed.commit(spaced_deliveries(rows, self.memory_seconds), load)
+
+        remembered = seen.union(self._blocks(self.passed.read_loads([load])))
+        remembered = remembered.withColumn("clock", F.lit(max(clock, newest)).cast("long"))
+        self.seen.commit(remembered.where("blocked_until >= clock"), load)
 
     def result(self) -> DataFrame:
         return self.passed.read()
+
+    def _blocks(self, passed: DataFrame) -> DataFrame:
+        """Until which microsecond these passed deliveries block their ids."""
+        until = F.unix_micros(F.max("received_at")) + self.memory_seconds * MICROS
+        return passed.groupBy("id").agg(until.alias("blocked_until"))

@@ -7,9 +7,9 @@ from tickertalk.functions.text import has_text
 from tickertalk.jobs.ingest import QUARANTINE_SCHEMA
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.lines import assemble_lines, decode_lines, rejected_lines, valid_posts
-from tickertalk.sources.loads import AppendTable, KeyedTable
+from tickertalk.sources.loads import AppendTable, KeyedTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
-from tickertalk.sources.tables import WIRE_CHUNKS, WIRE_LINES
+from tickertalk.sources.tables import JSON_LINES, WIRE_CHUNKS, WIRE_LINES
 from tickertalk.streaming.base import StreamJob
 
 
@@ -72,3 +72,23 @@ class Ingest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.raw.read().selectExpr("row_id AS line_id", "title", "created_utc", "text", "created_date")
+
+
+class TextIngest(Ingest):
+    """`Ingest` for plain files of JSON lines, such as `FeedExport` writes. It numbers the lines itself."""
+
+    source = JSON_LINES
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.next_id = SnapshotTable(spark, f"{output}/next_id", "line_id bigint")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        arrival = {"connection_id": F.lit(None).cast("long"), "received_at": F.current_timestamp()}
+        return super().transform(stream.withColumns(arrival))
+
+    def store(self, rows: DataFrame, load: int) -> None:
+        first_id = self.next_id.read(before=load).first().line_id if load else 0
+        rows = materialize(rows.withColumn("line_id", F.monotonically_increasing_id() + first_id))
+        self.next_id.commit(rows.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id)).alias("line_id")), load)
+        super().store(rows, load)
