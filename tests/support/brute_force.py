@@ -32,11 +32,14 @@ def parse_line(line: str) -> str | tuple:
     if time is not None and type(time) not in (int, float):
         return "bad_time"
     seconds = int(time) if time is not None and -1 < time < 253_402_300_800 else None
-    title, text = (
-        value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        for value in (post.get("title"), post.get("text"))
-    )
-    return title, seconds, text, None if seconds is None else instant(seconds).strftime("%Y-%m-%d %H:%M:%S")
+    date = None if seconds is None else instant(seconds).strftime("%Y-%m-%d %H:%M:%S")
+    return _as_text(post.get("title")), seconds, _as_text(post.get("text")), date
+
+
+def _as_text(value: object) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def _parsed_lines(data_dir: str) -> list[tuple[dict, str | tuple]]:
@@ -65,7 +68,7 @@ def captured_lines(data_dir: str) -> list[tuple]:
 
 
 def capture_backfill(data_dir: str) -> list[tuple]:
-    return [(connection, number, *post) for connection, number, post in captured_lines(data_dir) if isinstance(post, tuple)]
+    return [(*line, *post) for *line, post in captured_lines(data_dir) if isinstance(post, tuple)]
 
 
 def whole_word_count(term: str, text: str) -> int:

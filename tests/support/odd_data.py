@@ -49,7 +49,8 @@ UNUSUAL_LINES = [
     *['{"created_utc": 253402300799.9}', '{"created_utc": 253402300800}', '{"x": {"text": "inner", "k": 1, "k": 2}}'],
 ]
 WATCH_LIST = [
-    *[(term, "ticker") for term in ("GME", "GME", "gme", "AMC", "FB", "BRK", "BRK.B", "ZZ", "$GME", "🚀", "NONE", "", None)],
+    *[(term, "ticker") for term in ("GME", "GME", "gme", "AMC", "FB", "BRK", "BRK.B", "ZZ")],
+    *[(term, "ticker") for term in ("$GME", "🚀", "NONE", "", None)],
     *[(term, "keyword") for term in ("Cash Flow", "cash", "P/E", "(t+2)", "café", "🚀", "🚀🚀", "\\E", "a.a", "go go")],
     *[(term, "keyword") for term in ("ΟΔΟΣ", "İstanbul", "AB", " ", ", ", "\n", "", "Elon")],
     ("TSLA", None),
@@ -132,7 +133,8 @@ def _line(random: Random) -> str:
 
 
 def _chunks(random: Random, lines: list[str]) -> list[tuple]:
-    traffic = ["\n".join(lines) + "\n", "\n".join(lines[:20] + ["{}"]), "\r\n\n".join(lines[20:40]) + '\n{"cut', "{}", "\n"]
+    cut_short = "\r\n\n".join(lines[20:40]) + '\n{"cut'
+    traffic = ["\n".join(lines) + "\n", "\n".join(lines[:20] + ["{}"]), cut_short, "{}", "\n"]
     waiting = dict(enumerate(traffic))
     rows = [(-1, 9, "")]
     while waiting:

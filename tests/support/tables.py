@@ -23,13 +23,19 @@ ALL_TABLES = (
     tables.WATCH_TERMS,
     tables.STOP_WORDS,
 )
-ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def arrow_table(schema: str, rows: Iterable[dict | Sequence]) -> pa.Table:
     """Rows are tuples in the schema's order, or dictionaries that may leave columns out."""
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | Sequence]) -> DataFrame:

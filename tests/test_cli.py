@@ -63,6 +63,5 @@ def test_own_tickers_and_keywords_reach_the_dashboard(spark, odd_data, tmp_path,
     tracked = ["--tickers", "BRK.B", "--keywords", "boss_count=boss"]
     main(["run", "poll", "--input", tables.RAW_POSTS.path(odd_data), "--output", str(tmp_path), *tracked])
     assert "boss_count" in capsys.readouterr().out
-    stop_words = ["--stop-words", tables.STOP_WORDS.path(odd_data)]
-    main(["run", "refresh", "--polled", "--input", str(tmp_path), "--output", str(tmp_path), *stop_words, *tracked])
+    main(["run", "refresh", "--polled", "--input", str(tmp_path), "--output", str(tmp_path), *tracked])
     assert "|top_stock|BRK.B|" in capsys.readouterr().out.replace(" ", "")

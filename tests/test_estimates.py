@@ -26,12 +26,14 @@ def about(count: int):
 
 
 def daily_entities(data_dir: str) -> dict[tuple, list[str]]:
-    _, rows = run_sql(f"SELECT post_day, kind, list(entity) FROM {sql.entities(sql.DATED_POSTS)} GROUP BY ALL", data_dir)
+    found = sql.entities(sql.DATED_POSTS)
+    _, rows = run_sql(f"SELECT post_day, kind, list(entity) FROM {found} GROUP BY ALL", data_dir)
     return {(day, kind): entities for day, kind, entities in rows}
 
 
 def test_daily_distinct_entities(spark, data_dir):
-    result = {(day, kind): figures for day, kind, *figures in QUERIES["approx_distinct_entities"](spark, data_dir).collect()}
+    rows = QUERIES["approx_distinct_entities"](spark, data_dir).collect()
+    result = {(day, kind): figures for day, kind, *figures in rows}
     assert result == {key: [len(found), about(len(set(found)))] for key, found in daily_entities(data_dir).items()}
 
 
@@ -66,9 +68,10 @@ def test_streamed_estimates_across_a_restart(spark, data_dir, tmp_path):
     for part in range(2):
         write_table(RAW_POSTS, tmp_path / "raw" / f"{part}.parquet", posts[part::2])
         restarted = DistinctEntityEstimates(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "raw"))
-    _, exact = run_sql(f"SELECT kind, count(*), count(DISTINCT entity) FROM {sql.entities('raw_posts')} GROUP BY 1", data_dir)
+    counting = f"SELECT kind, count(*), count(DISTINCT entity) FROM {sql.entities('raw_posts')} GROUP BY 1"
+    expected = [(kind, n, about(distinct)) for kind, n, distinct in sorted(run_sql(counting, data_dir)[1])]
     for result in (restarted, QUERIES["stream_approx_distinct_entities"](spark, data_dir)):
-        assert sorted(map(tuple, result.collect())) == [(kind, n, about(distinct)) for kind, n, distinct in sorted(exact)]
+        assert sorted(map(tuple, result.collect())) == expected
 
 
 def assert_frequent_terms(result, counts):
@@ -95,7 +98,8 @@ def test_frequent_terms_when_the_vocabulary_overflows_the_sketch(spark):
 
 def test_arrival_lag(spark, data_dir):
     lag = "floor(epoch(stored_at))::BIGINT - created_utc"
-    days = dict(run_sql(f"SELECT {sql.STORED_DAY}, list_sort(list({lag})) FROM {sql.DATED_POSTS} GROUP BY 1", data_dir)[1])
+    listing = f"SELECT {sql.STORED_DAY}, list_sort(list({lag})) FROM {sql.DATED_POSTS} GROUP BY 1"
+    days = dict(run_sql(listing, data_dir)[1])
     result = QUERIES["approx_arrival_lag"](spark, data_dir).collect()
     assert sorted(row.stored_day for row in result) == sorted(days)
     for day, posts, *quantiles, max_lag in result:

@@ -116,7 +116,10 @@ def test_planted_topics_are_found_and_followed(spark):
     posts = by_post_day(frame(spark, "row_id bigint, created_utc bigint, text string", posts))
     settings = TopicSettings(topics=2, max_post_share=1.0, top_terms=4)
     result = daily_topics(posts, frame(spark, "word string", [("the",)]), settings).collect()
-    found = {(row.post_day.day, min(row.top_terms.split())): (row.posts, pytest.approx(row.share, abs=0.05)) for row in result}
+    found = {
+        (row.post_day.day, min(row.top_terms.split())): (row.posts, pytest.approx(row.share, abs=0.05))
+        for row in result
+    }
     assert {frozenset(row.top_terms.split()) for row in result} == set(map(frozenset, themes))
     assert found == {(1, "chip"): (150, 0.75), (1, "barrel"): (50, 0.25), (2, "chip"): (0, 0), (2, "barrel"): (200, 1)}
 

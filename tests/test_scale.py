@@ -89,12 +89,13 @@ def test_segments_join_to_the_whole_text(spark, odd_data):
     segments = sorted(text_segments(RAW_POSTS.load(spark, odd_data), "arrival_batch", 500).collect())
     assert max(len(row.post_text) for row in segments) < 1_000
     for batch in QUERIES["concat_text"](spark, odd_data).collect():
-        assert " ".join(row.post_text for row in segments if row.arrival_batch == batch.arrival_batch) == batch.post_text
+        pieces = [row.post_text for row in segments if row.arrival_batch == batch.arrival_batch]
+        assert " ".join(pieces) == batch.post_text
 
 
-@pytest.mark.parametrize("lookahead", [1, 20, 500])
-def test_a_flood_of_one_id_is_spaced_exactly_with_any_lookahead(spark, lookahead):
-    random = Random(lookahead)
+@pytest.mark.parametrize("flood", [1, 20, 5_000])
+def test_a_flood_of_one_id_is_spaced_exactly_either_way(spark, flood):
+    random = Random(flood)
     seconds = [random.randrange(400) for _ in range(900)] + [random.randrange(450, 700) for _ in range(900)]
     expected, blocked_until = [], -1
     for second, delivery in sorted((second, delivery) for delivery, second in enumerate(seconds)):
@@ -102,8 +103,10 @@ def test_a_flood_of_one_id_is_spaced_exactly_with_any_lookahead(spark, lookahead
             expected.append((delivery,))
             blocked_until = second + 100
     rows = [(delivery, "flood", 0, instant(second)) for delivery, second in enumerate(seconds)]
+    rows += rows[:50] + [(-1, "once", 0, instant(7)), (-2, "twice", 0, instant(7)), (-3, "twice", 0, instant(107))]
+    expected += [(-1,), (-2,)]
     deliveries = frame(spark, "delivery_id bigint, id string, connection_id bigint, received_at timestamp", rows)
-    assert_same_rows(spaced_deliveries(deliveries, 100, lookahead).select("delivery_id"), expected)
+    assert_same_rows(spaced_deliveries(deliveries, 100, flood).select("delivery_id"), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
@@ -113,9 +116,15 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     assert_same_rows(components, brute_force.components(edges))
 
 
+def test_reach_has_no_depth_limit(spark):
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(25)] + [("n25", "n0"), ("apart", "n3")]
+    reached = graphs.breadth_first(frame(spark, "source string, target string", edges), "n0")
+    assert_same_rows(reached, [(f"n{i}", i, f"n{i - 1}" if i else None) for i in range(26)])
+
+
 def test_page_rank_converges_on_closed_cycles(spark):
     edges = {("a", "b"): 1, ("b", "a"): 1, ("c", "a"): 3, ("c", "d"): 1, ("d", "e"): 1, ("e", "d"): 9, ("c", "f"): 1}
-    table = frame(spark, "source string, target string, weight bigint", [(*edge, weight) for edge, weight in edges.items()])
+    table = frame(spark, "source string, target string, weight bigint", [(*edge, n) for edge, n in edges.items()])
     assert_same_rows(graphs.page_rank(table), brute_force.page_rank(edges))
 
 

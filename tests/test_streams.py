@@ -1,7 +1,6 @@
 """Streaming jobs give the same result however the stream is cut, restarted or interrupted."""
 
 import os
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -85,7 +84,7 @@ def test_ingest_quarantines_exactly_the_rejects(spark, odd_data, tmp_path):
 
 def test_windows_close_once_and_set_late_posts_aside(spark, tmp_path):
     def post(row_id, stored, created, text):
-        return {"row_id": row_id, "arrival_batch": 0, "stored_at": instant(stored), "created_utc": created, "text": text}
+        return dict(row_id=row_id, arrival_batch=0, stored_at=instant(stored), created_utc=created, text=text)
 
     job = metrics.WindowMetrics(spark, str(tmp_path / "job"))
     landing = Landing(tmp_path, RAW_POSTS)
@@ -105,7 +104,7 @@ def test_windows_close_once_and_set_late_posts_aside(spark, tmp_path):
 
 def test_expiring_list_forgets_only_ids_whose_hour_has_passed(spark, tmp_path):
     def deliveries(*entries):
-        return [{"delivery_id": n, "connection_id": 0, "id": post, "received_at": instant(at)} for n, post, at in entries]
+        return [dict(delivery_id=n, connection_id=0, id=post, received_at=instant(at)) for n, post, at in entries]
 
     job = feed.ExpiringDedup(spark, str(tmp_path / "job"))
     landing = Landing(tmp_path, SUBMISSIONS)
@@ -119,10 +118,11 @@ def test_stages_chain_while_running(spark, tmp_path):
     """A JSON feed flows through export and ingest into a table that the metrics job can poll."""
     landing = tmp_path / "landing"
     landing.mkdir()
-    export, ingest = feed.FeedExport(spark, str(tmp_path / "export"), "c"), wire.TextIngest(spark, str(tmp_path / "ingest"))
+    export = feed.FeedExport(spark, str(tmp_path / "export"), "c")
+    ingest = wire.TextIngest(spark, str(tmp_path / "ingest"))
     queries = [
-        export.start(replace(SUBMISSIONS, file_format="json").stream(spark, str(landing)), "100 milliseconds"),
-        ingest.start(ingest.source.stream(spark, export.lines.path), "100 milliseconds"),
+        export.follow(str(landing), "100 milliseconds", file_format="json"),
+        ingest.follow(export.table.path, "100 milliseconds"),
     ]
     try:
         for n, post in enumerate("aab"):
@@ -136,7 +136,7 @@ def test_stages_chain_while_running(spark, tmp_path):
             query.stop()
     posts = rows_of(ingest.result().orderBy("line_id").select("created_utc", "text"))
     assert posts == [(1_742_212_800, "/u/a"), (1_742_212_802, "/u/b")]
-    polled = PolledMetrics(spark, str(tmp_path / "metrics")).poll(ingest.raw.path)
+    polled = PolledMetrics(spark, str(tmp_path / "metrics")).poll(ingest.table.path)
     assert rows_of(polled.select("posts", "mentioned_users")) == [(1, 1), (1, 1)]
 
 

@@ -3,7 +3,6 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from tickertalk.jobs.ingest import CaptureBackfill
 from tickertalk.jobs.metrics import PolledMetrics, UpsertedMetrics
 from tickertalk.jobs.models import DailySketches, SentimentModel
 from tickertalk.operators.posts import DEFAULT_COMMUNITY, by_post_hour
+from tickertalk.operators.terms import english_stop_words
 from tickertalk.plans import catalog
 from tickertalk.session import build_session
 from tickertalk.sources import tables
@@ -78,8 +78,8 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
         history = materialize(PolledMetrics(spark, args.input, _tracked(args)).history())
     else:
         history = tables.STORED_METRICS.read(spark, args.input, missing_ok=True)
-    stop_words = tables.STOP_WORDS.read(spark, args.stop_words)
-    return Dashboard(spark, args.output, _tracked(args)).refresh(history, stop_words, weighted=not args.plain)
+    board = Dashboard(spark, args.output, _tracked(args))
+    return board.refresh(history, _stop_words(spark, args), weighted=not args.plain)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,7 +149,7 @@ OPTIONS = {
         "--tickers": dict(nargs="+", default=TICKERS, metavar="TICKER", help="the tickers to track"),
         "--keywords": dict(nargs="+", type=_keyword, metavar="COLUMN=WORD", help="the keywords to count"),
     },
-    "stop_words": {"--stop-words": dict(required=True, help="path of the stop word table")},
+    "stop_words": {"--stop-words": dict(help="path of the stop word table; by default Spark's English list")},
     "watch_terms": {"--watch-terms": dict(required=True, help="path of the watch list table")},
     "labels": {"--labels": dict(required=True, help="path of the table of hand labels")},
     "model": {"--model": dict(required=True, help="output folder of the train job")},
@@ -171,6 +171,10 @@ def _tracked(args: Namespace) -> Tracked:
     return Tracked(dict(args.keywords or KEYWORDS), tuple(args.tickers))
 
 
+def _stop_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    return tables.STOP_WORDS.read(spark, args.stop_words) if args.stop_words else english_stop_words(spark)
+
+
 def _run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     result = catalog()[args.name](spark, args.data)
     if args.output:
@@ -183,14 +187,13 @@ def _run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     arguments = {
         "community": lambda: args.community,
         "tracked": lambda: _tracked(args),
-        "stop_words": lambda: tables.STOP_WORDS.read(spark, args.stop_words),
+        "stop_words": lambda: _stop_words(spark, args),
         "watch_terms": lambda: tables.WATCH_TERMS.read(spark, args.watch_terms),
         "model": lambda: SentimentModel(spark, args.model),
     }
     job_class, options = STREAM_JOBS[args.job]
     job = job_class(spark, args.output, **{name: arguments[name]() for name in options})
-    source = replace(job.source, file_format=args.format or job.source.file_format)
-    job.start(source.stream(spark, args.input, args.max_files), args.interval).awaitTermination()
+    job.follow(args.input, args.interval, args.max_files, args.format).awaitTermination()
     return job.result()
 
 
@@ -198,7 +201,7 @@ def _summary(documented: Callable) -> str:
     return documented.__doc__.splitlines()[0]
 
 
-def _add_job(jobs: argparse._SubParsersAction, name: str, job: Callable, options: Sequence[str]) -> argparse.ArgumentParser:
+def _add_job(jobs, name: str, job: Callable, options: Sequence[str]) -> argparse.ArgumentParser:
     parser = jobs.add_parser(name, help=_summary(job), description=_summary(job))
     parser.add_argument("--input", required=True, help="the file or folder to read")
     parser.add_argument("--output", required=True, help="the folder for the job's tables")

@@ -59,17 +59,17 @@ DEFAULT_TRACKED = Tracked()
 
 def user_mentions(text: Column | str) -> Column:
     """Every name after `/u/`, in text order."""
-    return find_all(text, USER_PATTERN, 1)
+    return find_all(text, USER_PATTERN, 1, needs="/u/")
 
 
 def community_mentions(text: Column | str) -> Column:
     """Every name after `/r/`, in text order."""
-    return find_all(text, COMMUNITY_PATTERN, 1)
+    return find_all(text, COMMUNITY_PATTERN, 1, needs="/r/")
 
 
 def urls(text: Column | str) -> Column:
     """Every http or https link, with any trailing punctuation that a link may hold."""
-    return find_all(text, URL_PATTERN)
+    return find_all(text, URL_PATTERN, needs="://")
 
 
 def url_host(url: Column | str) -> Column:
@@ -82,7 +82,8 @@ def mentions(text: Column | str) -> Column:
 
     A mention's prefix tells its kind, so one narrow string column serves as the shuffle key.
     """
-    return F.concat(find_all(text, USER_PATTERN), find_all(text, COMMUNITY_PATTERN), urls(text))
+    users, communities = find_all(text, USER_PATTERN, needs="/u/"), find_all(text, COMMUNITY_PATTERN, needs="/r/")
+    return F.concat(users, communities, urls(text))
 
 
 def mention_kind(mention: Column) -> Column:

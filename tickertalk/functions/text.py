@@ -15,6 +15,11 @@ WORD = f"[{WORD_CHARS}]"
 WORD_BEHIND = f"[{WORD_CHARS}\U00010000]"
 
 
+def quoted(value: str) -> str:
+    """A string as a Spark SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty string."""
     return F.coalesce(text, F.lit(""))
@@ -25,38 +30,45 @@ def has_text(text: Column | str) -> Column:
     return or_empty(text).rlike(r"\P{IsWhite_Space}")
 
 
-def find_all(text: Column | str, pattern: str, group: int = 0) -> Column:
-    """Every match of the pattern in text order; null text gives an empty array."""
-    return F.regexp_extract_all(or_empty(text), F.lit(pattern), group)
+def find_all(text: Column | str, pattern: str, group: int = 0, needs: str | None = None) -> Column:
+    """Every match of the pattern in text order; null text gives an empty array.
+
+    `needs` is a string that every match holds. Looking for it is far cheaper than running the
+    pattern, which texts without it are then spared.
+    """
+    text = or_empty(text)
+    found = F.regexp_extract_all(text, F.lit(pattern), group)
+    return found if needs is None else F.when(F.contains(text, F.lit(needs)), found).otherwise(F.array())
 
 
 def whole_words(words: Sequence[str]) -> str:
     """A case-sensitive pattern for any of the literal words, with no word character beside it.
 
-    The cheap test of the first letter comes before the costly Unicode look-behind, which halves
-    the time of a scan.
+    It opens with the set of their first letters, so the costly Unicode look-behind runs only where
+    a word has matched and not at every position.
     """
-    if not words or not all(words):
-        raise ValueError("expected at least one word, and no empty one")
     initials = "".join(re.escape(letter) for letter in sorted({word[0] for word in words}))
-    choices = "|".join(re.escape(word) for word in sorted(words, key=len, reverse=True))
-    return f"(?=[{initials}])(?<!{WORD_BEHIND})(?:{choices})(?!{WORD})"
+    endings = [
+        f"(?<={re.escape(word[0])}){re.escape(word[1:])}(?<!{WORD_BEHIND}.{{{len(word)}}})"
+        for word in sorted(words, key=len, reverse=True)
+    ]
+    return f"(?s)[{initials}](?:{'|'.join(endings)})(?!{WORD})"
 
 
 def keyword_count(text: Column | str, keyword: str) -> Column:
     """Whole-word occurrences of a literal keyword, in any case."""
-    if not keyword:
-        raise ValueError("a keyword cannot be empty")
-    # The left boundary is checked once the keyword has matched, not at every position.
-    pattern = f"(?isu){re.escape(keyword)}(?<!{WORD_BEHIND}.{{{len(keyword)}}})(?!{WORD})"
-    return F.regexp_count(or_empty(text), F.lit(pattern))
+    # A plain search of lower-cased text, which all keywords share, is twice as fast as matching
+    # without case. The dotted I is the one letter that lower-casing would split in two.
+    folded = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    word = keyword.replace("İ", "i").lower()
+    return F.size(find_all(folded, f"{re.escape(word)}(?s)(?<!{WORD_BEHIND}.{{{len(word)}}})(?!{WORD})", needs=word))
 
 
 def phrase_count(text: Column | str, phrase: Column | str) -> Column:
     """Whole-word, case-sensitive occurrences of a literal phrase that differs from row to row."""
     literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
     pattern = F.concat(F.lit(f"(?<!{WORD_BEHIND})"), literal, F.lit(f"(?!{WORD})"))
-    return F.regexp_count(or_empty(text), pattern)
+    return F.when(F.contains(text, phrase), F.regexp_count(text, pattern)).otherwise(0)
 
 
 def tokens(text: Column | str) -> Column:

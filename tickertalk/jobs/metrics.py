@@ -17,7 +17,7 @@ from tickertalk.operators.metrics import (
     tally,
 )
 from tickertalk.sources.loads import AppendTable, KeyedTable
-from tickertalk.sources.tables import RAW_POSTS
+from tickertalk.sources.tables import RAW_POSTS, spread
 
 
 class PolledMetrics:
@@ -63,7 +63,8 @@ class PolledMetrics:
         """The posts behind the current metrics rows."""
         current = self._current().selectExpr("arrival_batch", "texts_load AS load", "posts")
         texts = self.texts.read_loads(self.texts.loads())
-        return lookup_join(texts, current, ["arrival_batch", "load"], "row_id", fact_count="posts").drop("load", "posts")
+        texts = lookup_join(texts, current, ["arrival_batch", "load"], "row_id", fact_count="posts")
+        return texts.drop("load", "posts")
 
     def history(self, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
         """The metrics rows with their joined texts, as the dashboard reads them; long texts come in segments."""
@@ -88,7 +89,8 @@ class PolledMetrics:
     def _summarize(self, load: int) -> None:
         key = ["arrival_batch", "high_water"]
         texts = self.texts.read_loads([load])
-        rows = summarize(tally(texts, key, self.tracked, with_tickers=True), key, self.tracked, with_tickers=True)
+        tallies = tally(spread(texts, "row_id"), key, self.tracked, with_tickers=True)
+        rows = summarize(tallies, key, self.tracked, with_tickers=True)
         rows = rows.withColumn("texts_load", F.lit(load).cast("long"))
         if load:
             # A replayed batch that now accepts nothing gets a blank row, which hides its old one.
@@ -139,7 +141,7 @@ class UpsertedMetrics:
 
     def changes(self, load: int) -> DataFrame:
         """The table right after a load, with what that load did to each row as `outcome`."""
-        outcome = f"CASE WHEN array_max(loads) < {load} THEN 'kept' WHEN size(loads) = 1 THEN 'inserted' ELSE 'updated' END"
+        outcome = f"if(array_max(loads) < {load}, 'kept', if(size(loads) = 1, 'inserted', 'updated'))"
         return self.metrics.read(before=load + 1).withColumn("outcome", F.expr(outcome)).drop("loads")
 
     def _loads_of(self, keys: DataFrame) -> list[int]:

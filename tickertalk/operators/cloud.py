@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.text import cloud_tokens
 from tickertalk.operators.joins import LookupJoin
-from tickertalk.operators.terms import without_stop_words
+from tickertalk.operators.terms import piece_counts, token_counts, without_stop_words
 from tickertalk.sources.scratch import materialize
 
 PHRASE_THRESHOLD = 30.0
@@ -32,7 +32,7 @@ def _fold_plurals(counts: DataFrame, word: str, within: Sequence[str] = ()) -> D
 
 def spelled_words(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per folded `word_key`, its count `n` and its most frequent spelling `word`."""
-    spellings = posts.select(F.explode(cloud_tokens("text")).alias("spelling")).groupBy("spelling").count()
+    spellings = token_counts(piece_counts(posts), tokenize=cloud_tokens, weight="count").toDF("spelling", "count")
     spellings = without_stop_words(spellings.withColumn("form", F.lower("spelling")), stop_words, "form")
     singular = F.expr("if(folded = form, spelling, left(spelling, length(spelling) - 1)) AS word")
     return (

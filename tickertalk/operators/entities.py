@@ -16,6 +16,7 @@ from tickertalk.functions.entities import (
     user_mentions,
 )
 from tickertalk.operators.ordering import top_per_group
+from tickertalk.sources.tables import one_row
 
 
 def entity_rows(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +58,11 @@ def distinct_totals(posts: DataFrame, batch: str = "arrival_batch") -> DataFrame
         .count()
         .groupBy("mention")
         .agg(F.sum("count").alias("occurrences"), F.count("*").alias("batch_sum"))
-        .select(mention_kind(F.col("mention")).alias("kind"), "occurrences", F.lit(1).alias("distinct_total"), "batch_sum")
+        .withColumn("kind", mention_kind(F.col("mention")))
+        .selectExpr("kind", "occurrences", "1 AS distinct_total", "batch_sum")
     )
     figures = per_value.columns[1:]
-    zeros = posts.sparkSession.range(1).select(F.explode(F.lit(list(ENTITY_KINDS))), *[F.lit(0) for _ in figures])
+    zeros = one_row(posts.sparkSession, F.explode(F.lit(list(ENTITY_KINDS))), *[F.lit(0) for _ in figures])
     return per_value.union(zeros).groupBy("kind").agg(*[F.sum(name).alias(name) for name in figures])
 
 
@@ -81,7 +83,8 @@ def host_counts(posts: DataFrame) -> DataFrame:
         posts.select("community", urls("text").alias("url"))
         .withColumn("hosts", F.transform("url", url_host))
         .selectExpr("community", "hosts", "posexplode_outer(url) AS (pos, url)")
-        .selectExpr("community", "url", "hosts[pos] AS host", "array_position(hosts, hosts[pos]) = pos + 1 AS first_in_post")
+        .withColumn("host", F.get("hosts", "pos"))
+        .withColumn("first_in_post", F.expr("array_position(hosts, host) = pos + 1"))
     )
     return (
         links.where("host != ''")

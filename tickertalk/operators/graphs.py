@@ -4,14 +4,24 @@ Every step is a join and an aggregate whose result is checkpointed, so a lost ex
 step. Hubs are handled by `LookupJoin`, and no node's neighbours are ever collected.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.operators.joins import LookupJoin, lookup_join
-from tickertalk.sources.scratch import materialize
+from tickertalk.sources.scratch import materialize, materialize_step
+from tickertalk.sources.tables import one_row
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """Both ends of the links, with the `count` and `out_weight` of outgoing ones and the `in_degree`."""
+    ends = links.selectExpr("stack(2, node, weight, target, NULL) AS (node, weight)").groupBy("node")
+    return ends.agg(
+        F.count("weight").alias("count"),
+        F.sum("weight").alias("out_weight"),
+        F.count_if(F.isnull("weight")).alias("in_degree"),
+    )
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -20,18 +30,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Iterates until the flow along the edges moves by less than the tolerance in sum. A node without
     outgoing edges spreads its score evenly.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and below 1")
     links = materialize(edges.selectExpr("source AS node", "target", "double(weight) AS weight"))
-    nodes = materialize(
-        links.selectExpr("stack(2, node, weight, target, NULL) AS (node, weight)")
-        .groupBy("node")
-        .agg(
-            F.sum("weight").alias("out_weight"),
-            F.count("weight").alias("count"),
-            F.count_if(F.isnull("weight")).alias("in_degree"),
-        )
-    )
+    nodes = materialize(_nodes(links))
     size = max(nodes.count(), 1)
     join = LookupJoin(nodes, ["node"], nodes)
+    sums = [F.sum(name).alias(name) for name in ("out_weight", "in_degree", "earlier", "inflow")]
+
     state = nodes.selectExpr("node", "out_weight", "in_degree", "0D AS inflow")
     flowed, moved = 0.0, 1.0
     while True:
@@ -41,35 +47,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             return state.selectExpr("node", f"{score} AS score", "in_degree")
         rates = state.selectExpr("node", f"{damping}D * {score} / out_weight AS rate")
         flows = join(links, rates, "target").selectExpr("target", "NULL", "NULL", "NULL", "weight * rate")
-        state = materialize(
-            state.selectExpr("node", "out_weight", "in_degree", "inflow AS earlier", "0D AS inflow")
-            .union(flows)
-            .groupBy("node")
-            .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("out_weight", "in_degree", "earlier", "inflow")])
-        )
-        flowed, moved = (total or 0.0 for total in state.selectExpr("sum(inflow)", "sum(abs(inflow - earlier))").first())
+        kept = state.selectExpr("node", "out_weight", "in_degree", "inflow AS earlier", "0D AS inflow")
+        state = materialize(kept.union(flows).groupBy("node").agg(*sums))
+        flowed, moved = state.selectExpr("ifnull(sum(inflow), 0)", "ifnull(sum(abs(inflow - earlier)), 0)").first()
 
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """Every `node` reachable from the start, with its fewest `hops` and its lowest predecessor `via`."""
-    links = materialize(edges.selectExpr("source AS node", "target"))
-    out_degrees = materialize(links.groupBy("node").count())
-    frontier = edges.sparkSession.range(1).select(
-        F.lit(start).alias("node"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-    )
-    levels = []
-    while not frontier.isEmpty():
-        levels.append(frontier)
-        reached = reduce(DataFrame.union, levels)
-        join = LookupJoin(frontier, ["node"], out_degrees)
-        frontier = materialize(
-            join(links, frontier.select("node"), "target")
-            .groupBy("target")
-            .agg(F.min("node").alias("via"))
-            .selectExpr("target AS node", f"{len(levels)} AS hops", "via")
-            .join(reached, "node", "left_anti")
-        )
-    return reached
+    links = materialize(edges.selectExpr("source AS node", "target", "1 AS weight"))
+    nodes = _nodes(links)
+    join = LookupJoin(nodes, ["node"], nodes)
+    shortest = F.min(F.struct("hops", "via")).alias("path")
+
+    origin = one_row(edges.sparkSession, F.lit(start).alias("node"))
+    reached = materialize(origin.selectExpr("node", "0 AS hops", "string(NULL) AS via"))
+    for hops in count():
+        frontier = reached.where(f"hops = {hops}").select("node")
+        if frontier.isEmpty():
+            return reached
+        steps = join(links, frontier, "target").selectExpr("target", f"{hops + 1}", "node")
+        reached = materialize(reached.union(steps).groupBy("node").agg(shortest).select("node", "path.*"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,29 +79,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis").
     """
     links = materialize(edges.selectExpr("stack(2, source, target, target, source) AS (node, other)").distinct())
-    renamings = []
-    for step in count():
-        degrees = materialize(links.groupBy("node").count())
-        join = LookupJoin(degrees, ["node"], degrees)
+    join, renamings = None, []
+    for step in count(1):
+        degrees = links.groupBy("node").count()
+        join = join.narrowed(degrees, degrees) if join else LookupJoin(degrees, ["node"], degrees)
         names = materialize(
             join(links, degrees, "other")
-            .selectExpr(f"struct(count, xxhash64(node, {step}), node) AS rank", "explode(array(node, other)) AS node")
+            .selectExpr(f"struct(count, xxhash64(node, '{step}'), node) AS rank", "explode(array(node, other)) AS node")
             .groupBy("node")
             .agg(F.expr("max(rank).node AS name"))
         )
-        renamings.append(names)
-        # Links go both ways, so renaming one end and turning the link over twice renames both.
+        renamings.append((names, join))
+        # Links go both ways, so renaming one end and turning the link over, twice, renames both.
         for _ in range(2):
             links = join(links, names, "other").selectExpr("other AS node", "name AS other").distinct()
-        links = materialize(links.where("node != other"))
+        links = materialize_step(links.where("node != other"), step)
         if links.isEmpty():
             break
 
-    named = renamings.pop()
-    for names in reversed(renamings):
-        later = named.selectExpr("node AS name", "name AS final")
-        named = materialize(
-            lookup_join(names, later, ["name"], "node", "left").selectExpr("node", "coalesce(final, name) AS name")
-        )
-    components = materialize(named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size")))
-    return lookup_join(named, components, ["name"], "node", fact_count="size").select("node", "component", "size")
+    named = materialize(_last_names(renamings))
+    components = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    members = lookup_join(named, materialize(components), ["name"], "node", fact_count="size")
+    return members.select("node", "component", "size")
+
+
+def _last_names(renamings: list[tuple[DataFrame, LookupJoin]]) -> DataFrame:
+    """Follow every node through all renamings, starting from the last and smallest."""
+    named, join = renamings[-1]
+    for names, earlier_join in reversed(renamings[:-1]):
+        members = names.selectExpr("node AS member", "name AS node")
+        renamed = join.narrowed(named, members.groupBy("node").count())(members, named, "member", "left")
+        named, join = renamed.selectExpr("member AS node", "coalesce(name, node) AS name"), earlier_join
+    return named

@@ -15,7 +15,7 @@ ROW_OVERHEAD_BYTES = 48
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure the frame and tell whether it stays within `spark.tickertalk.maxBroadcastBytes`."""
+    """Measure a frame of scalars and tell whether it stays within `spark.tickertalk.maxBroadcastBytes`."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     widths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES + 8 * len(frame.columns)}L", *widths])
@@ -47,6 +47,10 @@ class LookupJoin:
         lookup = self._with_salts(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return facts.drop("salts").join(lookup.drop("salts"), [*self.on, "salt"], how).drop("salt")
 
+    def narrowed(self, lookup: DataFrame, key_counts: DataFrame) -> "LookupJoin":
+        """The way to join a lookup with no more keys than this one; what fitted is not measured again."""
+        return self if self.hot_keys is None else LookupJoin(lookup, self.on, key_counts)
+
     def _find_hot_keys(self, key_counts: DataFrame) -> DataFrame:
         """Hashes of the keys above one task's share; there are fewer of them than tasks."""
         counts = materialize(key_counts.select(F.xxhash64(*self.on).alias("key_hash"), "count"))

@@ -21,6 +21,7 @@ from tickertalk.functions.entities import (
     urls,
     user_mentions,
 )
+from tickertalk.functions.text import quoted
 
 POST_ITEM = "#posts"
 
@@ -51,10 +52,10 @@ def tally(
 ) -> DataFrame:
     """One row per key and `item`, with its number of occurrences `n`."""
     items = [F.array(F.lit(POST_ITEM)), mentions("text")]
-    items += [F.array_repeat(F.lit(f"#{name}"), hits) for name, hits in tracked.keyword_counts("text").items()]
+    items += [F.expr(f"array_repeat('#{name}', {name})") for name in tracked.keywords]
     if with_tickers:
         items.append(tracked.ticker_mentions("text"))
-    exploded = posts.select(*key, F.explode(F.concat(*items)).alias("item"))
+    exploded = posts.withColumns(tracked.keyword_counts("text")).select(*key, F.explode(F.concat(*items)).alias("item"))
     return exploded.groupBy(*key, "item").agg(F.count("*").alias("n"))
 
 
@@ -71,19 +72,17 @@ def summarize(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One metrics row per key; `with_tickers` adds `ticker_mentions` and the map `tickers`."""
-    item, n = F.col("item"), F.col("n")
 
-    def total(*items: str) -> Column:
-        return F.sum(F.when(item.isin(*items), n).otherwise(0))
+    def total(item: str) -> str:
+        return f"sum(if(item = {quoted(item)}, n, 0))"
 
-    kind = mention_kind(item)
-    figures = [total(POST_ITEM).alias("posts")]
-    figures += [F.count_if(kind == entity).alias(name) for entity, name in DISTINCT_COLUMNS.items()]
-    figures += [total(f"#{name}").alias(name) for name in tracked.keywords]
+    figures = [f"{total(POST_ITEM)} AS posts"]
+    figures += [f"count_if(kind = '{kind}') AS {name}" for kind, name in DISTINCT_COLUMNS.items()]
+    figures += [f"{total('#' + name)} AS {name}" for name in tracked.keywords]
     if with_tickers:
-        by_ticker = [part for ticker in tracked.tickers for part in (F.lit(ticker), total(ticker))]
-        figures += [total(*tracked.tickers).alias("ticker_mentions"), F.create_map(by_ticker).alias("tickers")]
-    return tallies.groupBy(*key).agg(*figures, *extra)
+        by_ticker = ", ".join(f"{quoted(ticker)}, {total(ticker)}" for ticker in tracked.tickers)
+        figures += [f"{' + '.join(map(total, tracked.tickers))} AS ticker_mentions", f"map({by_ticker}) AS tickers"]
+    return tallies.withColumn("kind", mention_kind(F.col("item"))).groupBy(*key).agg(*map(F.expr, figures), *extra)
 
 
 def metrics_by(posts: DataFrame, key: Sequence[str], tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:

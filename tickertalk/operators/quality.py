@@ -1,10 +1,12 @@
-"""Health reports on the raw table."""
+"""Health reports on the raw table and the metrics history."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.text import has_text
 from tickertalk.functions.times import DAY, HOUR, MICROS, created_date, floor_div, instant_day, valid_seconds
+from tickertalk.operators.metrics import REACTIONS, enrich
 from tickertalk.sources.scratch import materialize
 
 
@@ -74,3 +76,17 @@ def arrival_lag(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
     quantiles = ["lags[0] AS p50_lag", "lags[1] AS p90_lag", "lags[2] AS p99_lag"]
     return days.selectExpr("stored_day", "posts", *quantiles, "max_lag")
+
+
+def miscounts(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
+    """One row per stored figure that is null or differs from a recount of its row's own text."""
+    stored = metrics.select("metric_id", "post_text", F.struct(*REACTIONS, *tracked.keywords).alias("row"))
+    lists = ("mentions", "communities", "urls")
+    recounts = {name: f"size(array_distinct({found}))" for name, found in zip(REACTIONS, lists)}
+    recounts |= {name: name for name in tracked.keywords}
+    figures = ", ".join(f"'{name}', row.{name}, bigint({recount})" for name, recount in recounts.items())
+    return (
+        enrich(stored, tracked, "post_text")
+        .selectExpr("metric_id", f"stack({len(recounts)}, {figures}) AS (figure, stored, recounted)")
+        .where("NOT stored <=> recounted")
+    )

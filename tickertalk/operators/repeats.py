@@ -1,14 +1,14 @@
 """Finding and removing posts that were delivered or stored more than once."""
 
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.functions.times import MICROS
-from tickertalk.operators.joins import LookupJoin
-from tickertalk.operators.ordering import first_per_key, top_per_group
-from tickertalk.sources.scratch import materialize
+from tickertalk.operators.joins import lookup_join
+from tickertalk.operators.ordering import first_per_key, max_before
+from tickertalk.sources.scratch import materialize, materialize_step
 
 DELIVERY_COLUMNS = ["delivery_id", "id", "connection_id", "received_at"]
 
@@ -59,57 +59,49 @@ def audit_connections(feed: DataFrame) -> DataFrame:
     )
 
 
-def spaced_deliveries(deliveries: DataFrame, gap_seconds: int, lookahead: int = 500) -> DataFrame:
+def spaced_deliveries(deliveries: DataFrame, gap_seconds: int, flood: int = 50_000) -> DataFrame:
     """Each id's first delivery, and every later one more than the gap after the last that passed.
 
-    Whether a delivery passes depends on the one that passed before it, so an id has to be walked in
-    order. To keep a flood of one id out of a single task, its time is cut into periods of one gap
-    and the walk is given only the first `lookahead` deliveries of each. Where those cannot decide,
-    the walk stops, and the id's later deliveries are taken up again in another pass. The result is
-    exact for any `lookahead`, and one pass is the rule.
+    Whether a delivery passes depends on the one that passed before it, so an id's deliveries are
+    walked in order. An id with more than `flood` of them is not gathered for that; it takes a
+    slower way that gives the same result and is spread over all tasks.
     """
     gap = gap_seconds * MICROS
-    pending = deliveries.select(*DELIVERY_COLUMNS).distinct().withColumn("at", F.unix_micros("received_at"))
-    passes = []
-    while True:
-        starts = materialize(pending.groupBy("id").agg(F.min("at").alias("start"), F.count("*").alias("count")))
-        join = LookupJoin(starts, ["id"], starts)
-        timed = join(pending, starts.drop("count"), "delivery_id").withColumn(
-            "period_end", F.expr(f"at - (at - start) % {gap} + {gap}")
-        )
-        heads = top_per_group(timed, ["id", "period_end"], lookahead + 1, "at", "delivery_id")
-        candidate = F.struct(
-            "at", "delivery_id", "connection_id", "period_end", (F.col("place") > lookahead).alias("hides_more")
-        )
-        walked = heads.groupBy("id").agg(_walk(F.sort_array(F.collect_list(candidate)), gap).alias("walk"))
-        walked = materialize(walked).select("id", "walk.*")
-        passes.append(walked.select("id", F.inline("passed")))
-
-        undecided = walked.where("stopped").select("id", "blocked_until")
-        if undecided.isEmpty():
-            passed = reduce(DataFrame.unionByName, passes)
-            return passed.withColumn("received_at", F.timestamp_micros("at")).select(*DELIVERY_COLUMNS)
-        later = join(pending, undecided, "delivery_id").where("at > blocked_until")
-        pending = materialize(later.drop("blocked_until"))
-
-
-def _walk(candidates: Column, gap: int) -> Column:
-    """Fold one id's sorted candidates into those that `passed`, `blocked_until` and `stopped`."""
-    state_type = (
-        "struct<passed: array<struct<at: bigint, delivery_id: bigint, connection_id: bigint>>, "
-        "blocked_until: bigint, stopped: boolean>"
-    )
+    timed = deliveries.select("id", F.unix_micros("received_at").alias("at"), "delivery_id", "connection_id")
+    floods = materialize(timed.groupBy("id").count().where(F.col("count") > flood))
+    if floods.isEmpty():
+        passed = _walk(timed, gap)
+    else:
+        counted = lookup_join(timed, floods, ["id"], "delivery_id", "left", fact_count="count")
+        passed = _walk(counted.where("count IS NULL"), gap).union(_leap(counted.where("count IS NOT NULL"), gap))
+    return passed.withColumn("received_at", F.timestamp_micros("at")).select(*DELIVERY_COLUMNS)
 
-    def state(passed: Column, blocked_until: Column, stopped: Column) -> Column:
-        return F.struct(passed, blocked_until, stopped).cast(state_type)
 
-    def step(walk: Column, item: Column) -> Column:
-        delivery = F.struct(item["at"], item["delivery_id"], item["connection_id"])
-        hidden_may_pass = item["hides_more"] & (item["period_end"] > walk["blocked_until"])
-        return (
-            F.when(walk["stopped"], walk)
-            .when(item["at"] <= walk["blocked_until"], state(walk["passed"], walk["blocked_until"], hidden_may_pass))
-            .otherwise(state(F.array_append(walk["passed"], delivery), item["at"] + gap, F.lit(False)))
-        )
+def _walk(timed: DataFrame, gap: int) -> DataFrame:
+    """Fold each id's sorted deliveries into those that pass."""
+    delivery = F.struct("at", "delivery_id", "connection_id")
+    in_order = timed.groupBy("id").agg(F.sort_array(F.collect_list(delivery)).alias("all"))
+    step = f"(passed, next) -> if(next.at > element_at(passed, -1).at + {gap}, array_append(passed, next), passed)"
+    return in_order.selectExpr("id", f"inline(aggregate(all, slice(all, 1, 1), {step}))")
 
-    return F.aggregate(candidates, state(F.array(), F.lit(None), F.lit(False)), step)
+
+def _leap(timed: DataFrame, gap: int) -> DataFrame:
+    """Find the deliveries that pass by pointer doubling.
+
+    Every instant points to the first instant more than the gap after it, and the ones that pass are
+    the chain from the earliest. Each step doubles both the known chain and the pointers' reach.
+    """
+    key = ["id", "at"]
+    instants = materialize(timed.groupBy(*key).agg(F.min(F.struct("delivery_id", "connection_id")).alias("first")))
+    # Time is negated, so that the nearest later instant is a running maximum over earlier rows.
+    points = instants.selectExpr(*key, f"stack(2, -2 * at, -at, -2 * (at + {gap}) - 1, NULL) AS (position, negated)")
+    nearest = max_before(points, "position", {"nearest": "negated"}, ["id"])
+    leaps = materialize(nearest.where("negated IS NULL AND nearest IS NOT NULL").selectExpr(*key, "-nearest AS next"))
+
+    chain = instants.groupBy("id").agg(F.min("at").alias("at"))
+    for step in count(1):
+        if leaps.isEmpty():
+            return instants.join(chain, key).select(*key, "first.*")
+        chain = materialize_step(chain.union(chain.join(leaps, key).select("id", "next")), step)
+        landed = lookup_join(leaps.selectExpr("id", "at AS origin", "next AS at"), leaps, key, "origin")
+        leaps = materialize_step(landed.selectExpr("id", "origin AS at", "next"), step)

@@ -15,6 +15,7 @@ from tickertalk.functions.labels import SENTIMENTS
 from tickertalk.functions.text import WORD, find_all, or_empty
 from tickertalk.operators.joins import lookup_join
 from tickertalk.sources.scratch import materialize
+from tickertalk.sources.tables import one_row
 
 LABELS = tuple(sorted(SENTIMENTS))
 MODEL_SCHEMA = "feature string, " + ", ".join(f"{label} bigint" for label in LABELS)
@@ -64,17 +65,20 @@ def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(one_per_model), "model")
 
 
-def _weights(counts: DataFrame) -> DataFrame:
-    """Turn feature counts into the weights of one `model` each."""
+def _chi_squared() -> Column:
+    """How far a feature's spread over the labels is from that of all words."""
     uses = " + ".join(LABELS)
     all_uses = " + ".join(f"{label}_total" for label in LABELS)
     squares = " + ".join(f"pow({label}, 2) / {label}_total" for label in LABELS)
-    chi_squared = f"try_divide(({squares}) * ({all_uses}), {uses}) - ({uses})"
-    telling = _with_totals(materialize(counts)).where(f"feature = '{EVERY_POST}' OR {chi_squared} >= {MIN_CHI_SQUARED}")
-    weights = [
-        f"bigint({WEIGHT_SCALE} * ln(({label} + 1) / if(feature = '{EVERY_POST}', 1, {label}_total + features))) AS {label}"
-        for label in LABELS
-    ]
+    return F.expr(f"try_divide(({squares}) * ({all_uses}), {uses}) - ({uses})")
+
+
+def _weights(counts: DataFrame) -> DataFrame:
+    """Turn feature counts into the weights of one `model` each: logarithms of add-one smoothed shares."""
+    is_prior = F.col("feature") == EVERY_POST
+    telling = _with_totals(materialize(counts)).where(is_prior | (_chi_squared() >= MIN_CHI_SQUARED))
+    shares = {label: f"({label} + 1) / if(feature = '{EVERY_POST}', 1, {label}_total + features)" for label in LABELS}
+    weights = [f"bigint({WEIGHT_SCALE} * ln({share})) AS {label}" for label, share in shares.items()]
     return _with_totals(telling.select(*counts.columns)).selectExpr("model", "feature", *weights)
 
 
@@ -82,7 +86,7 @@ def train(labelled: DataFrame) -> DataFrame:
     """Learn a model from posts with a `title`, a `text` and a `true_label`."""
     counts = _feature_counts(labelled)
     # The prior exists even without labelled posts, so that every post gets a prediction.
-    nothing = labelled.sparkSession.range(1).selectExpr(f"'{EVERY_POST}'", *["0L"] * len(LABELS))
+    nothing = one_row(labelled.sparkSession, F.lit(EVERY_POST), *[F.lit(0) for _ in LABELS])
     counts = counts.union(nothing).groupBy("feature").agg(*[F.sum(label).alias(label) for label in LABELS])
     return _weights(counts.withColumn("model", F.lit(0))).drop("model")
 
@@ -113,7 +117,7 @@ def cross_validate(labelled: DataFrame, folds: int = 5) -> DataFrame:
     outcomes = predict(labelled.withColumnRenamed("fold", "model"), models, ["true_label"], ["model"])
 
     labels = F.explode(F.lit(list(LABELS)))
-    cells = labelled.sparkSession.range(1).select(labels.alias("true_label")).select("*", labels.alias("predicted"))
+    cells = one_row(labelled.sparkSession, labels.alias("true_label")).select("*", labels.alias("predicted"))
     return (
         outcomes.unionByName(cells, allowMissingColumns=True)
         .groupBy("true_label", "predicted")

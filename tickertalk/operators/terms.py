@@ -1,20 +1,26 @@
 """Word counts: the document-term matrix, the most frequent words and the fastest growing ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.text import find_all, tokens
 from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.ordering import number_rows, top, top_per_group
-from tickertalk.sources.scratch import materialize
+from tickertalk.sources.tables import one_row
 
 # The longest stop list that is compiled into the plan as a set.
 MAX_INLINE_STOP_WORDS = 10_000
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark's own English stop words, for users who keep no list."""
+    return one_row(spark, F.explode(F.lit(StopWordsRemover.loadDefaultStopWords("english"))).alias("word"))
+
+
 def without_stop_words(counts: DataFrame, stop_words: DataFrame, term: str = "term") -> DataFrame:
     """Drop stop words from counts.
 
@@ -42,18 +48,38 @@ def term_lists(posts: DataFrame, stop_words: DataFrame, max_inline: int = MAX_IN
     )
 
 
-def term_counts(posts: DataFrame, stop_words: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """The occurrences `n` of every non-stop `term`, per group."""
-    terms = posts.select(*group, F.explode(tokens("text")).alias("term"))
-    return without_stop_words(terms.groupBy(*group, "term").agg(F.count("*").alias("n")), stop_words)
+def token_counts(
+    posts: DataFrame, group: Sequence[str] = (), tokenize: Callable[[str], Column] = tokens, weight: str = "1"
+) -> DataFrame:
+    """The occurrences `n` of every `term`, per group, in a single aggregate that also runs on streams."""
+    terms = posts.withColumn("term", F.explode(tokenize("text")))
+    return terms.groupBy(*group, "term").agg(F.expr(f"sum({weight}) AS n"))
+
+
+def piece_counts(posts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The space-separated pieces of the posts as `text`, each with its `count` per group.
+
+    Splitting at spaces costs a third of tokenizing, and no token spans a space. Where groups are
+    few, so that pieces repeat a lot, tokenizing each distinct piece once halves the work.
+    """
+    return posts.select(*group, F.explode(F.split("text", " ")).alias("text")).groupBy(*group, "text").count()
+
+
+def term_counts(
+    posts: DataFrame, stop_words: DataFrame, group: Sequence[str] = (), few_groups: bool = True
+) -> DataFrame:
+    """The occurrences `n` of every non-stop `term`, per group; `few_groups` changes only the speed."""
+    if few_groups:
+        return without_stop_words(token_counts(piece_counts(posts, group), group, weight="count"), stop_words)
+    return without_stop_words(token_counts(posts, group), stop_words)
 
 
 def term_frequencies(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Every non-stop `term` with its occurrences `n` and the number of `posts` that hold it."""
     # A post's tokens are followed by its distinct tokens, so both counts come from one aggregate
     # by term and nothing is shuffled by post.
-    terms = posts.select(tokens("text").alias("tokens")).select(
-        F.size("tokens").alias("size"), F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("pos", "term")
+    terms = posts.select(tokens("text").alias("tokens")).selectExpr(
+        "size(tokens) AS size", "posexplode(concat(tokens, array_distinct(tokens))) AS (pos, term)"
     )
     counts = terms.groupBy("term").agg(F.expr("count_if(pos < size) AS n"), F.expr("count_if(pos >= size) AS posts"))
     return without_stop_words(counts, stop_words)

@@ -10,6 +10,7 @@ from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked, top_stock
 from tickertalk.functions.labels import SENTIMENTS
 from tickertalk.functions.times import HOUR, event_time, valid_seconds
 from tickertalk.operators.ordering import top
+from tickertalk.sources.tables import one_row
 
 SESSION_KEY = ["community", "stock"]
 
@@ -73,7 +74,7 @@ def title_against_body(posts: DataFrame, tracked: Tracked = DEFAULT_TRACKED) ->
         .withColumn("stock", F.explode(F.array_union("title", "body")))
         .select("stock", occurrences("title", stock).alias("title"), occurrences("body", stock).alias("body"))
     )
-    zeros = posts.sparkSession.range(1).select(F.explode(F.lit(list(tracked.tickers))), F.lit(0), F.lit(0))
+    zeros = one_row(posts.sparkSession, F.explode(F.lit(list(tracked.tickers))), F.lit(0), F.lit(0))
     return (
         found.union(zeros)
         .groupBy("stock")

@@ -26,8 +26,8 @@ class TopicSettings:
     # Words in more than this share of the posts belong to every topic and describe none.
     max_post_share: float = 0.05
     steps: int = 20
-    # Online learning takes its steps on random mini-batches of about this many posts.
-    posts_per_step: int = 5_000
+    # The steps' random mini-batches add up to the whole corpus; a small one is gone over more often.
+    min_posts_per_step: int = 5_000
     top_terms: int = 8
     seed: int = 1
 
@@ -56,7 +56,7 @@ def daily_topics(posts: DataFrame, stop_words: DataFrame, settings: TopicSetting
     model = LDA(
         k=settings.topics,
         maxIter=settings.steps,
-        subsamplingRate=min(1.0, settings.posts_per_step / post_count),
+        subsamplingRate=min(1.0, max(1 / settings.steps, settings.min_posts_per_step / post_count)),
         learningOffset=4.0,
         optimizeDocConcentration=False,
         seed=settings.seed,
@@ -66,7 +66,7 @@ def daily_topics(posts: DataFrame, stop_words: DataFrame, settings: TopicSetting
 
     mixtures = model.transform(vectors).select("post_day", vector_to_array(F.col("topicDistribution")).alias("mixture"))
     return (
-        mixtures.select("post_day", F.array_max("mixture").alias("most"), F.posexplode_outer("mixture").alias("topic", "part"))
+        mixtures.selectExpr("post_day", "array_max(mixture) AS most", "posexplode_outer(mixture) AS (topic, part)")
         .where("part > 0")
         .groupBy("post_day", "topic")
         .agg(F.expr("count_if(part = most) AS posts"), F.avg("part").alias("share"))

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from tickertalk.functions.arrays import occurrences, once
 from tickertalk.functions.text import WORD, WORD_BEHIND, find_all, phrase_count
 from tickertalk.operators.entities import explode_with_firsts
-from tickertalk.operators.joins import LookupJoin, fits_broadcast, lookup_join
+from tickertalk.operators.joins import LookupJoin, fits_broadcast, lookup_join, shuffle_partitions
 from tickertalk.sources.scratch import materialize
 
-ANCHORS = f"(?s){WORD}+|(?<!{WORD_BEHIND})."
 CASHTAG = rf"\$(?<!{WORD_BEHIND}.)([A-Z]{{1,5}})(?!{WORD})"
 
 
@@ -26,6 +25,13 @@ def watched_tickers(watch_terms: DataFrame) -> DataFrame:
     return watch_terms.where("kind = 'ticker' AND term != ''").selectExpr("term AS needle").distinct()
 
 
+def _token_pattern(needles: DataFrame) -> str:
+    """A pattern for the words and symbols of a text, less those whose ASCII initial no anchor has."""
+    codes = needles.selectExpr("collect_set(ascii(anchor)) FILTER (WHERE ascii(anchor) < 128)").first()[0]
+    initials = "".join(rf"\x{code:02x}" for code in sorted(codes))
+    return rf"(?s)[{initials}\x80-\x{{10ffff}}](?<!{WORD_BEHIND}.)(?:(?<={WORD_BEHIND}){WORD}*)?"
+
+
 def find_needles(texts: DataFrame, needles: DataFrame, key: str, matching: Sequence[str] = ()) -> DataFrame:
     """One row per text and `needle` in it, with its whole-word `mentions`; the other columns stay.
 
@@ -35,9 +41,9 @@ def find_needles(texts: DataFrame, needles: DataFrame, key: str, matching: Seque
     first_word = F.regexp_substr("needle", F.lit(f"{WORD}+"))
     needle = F.col("needle")
     anchor = F.coalesce(first_word, F.substring(needle, 1, 1))
-    needles = needles.withColumns({"anchor": anchor, "is_word": needle == first_word})
+    needles = materialize(needles.withColumns({"anchor": anchor, "is_word": needle == first_word}))
     on = [*matching, "anchor"]
-    tokenized = texts.withColumn("tokens", find_all("text", ANCHORS))
+    tokenized = texts.withColumn("tokens", find_all("text", _token_pattern(needles)))
     anchored = tokenized.withColumn("anchor", F.explode(F.array_distinct("tokens")))
     if fits_broadcast(needles):
         candidates = anchored.join(F.broadcast(needles), on)
@@ -70,7 +76,7 @@ def co_mentions(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """The pairs of watched tickers that share posts, with their Jaccard similarity.
 
     Pairs are the result, so they have to be made; but posts are first collapsed into their distinct
-    sets of tickers, and a list pasted a million times is expanded once.
+    sets of tickers, which are dealt out to all tasks. A list pasted a million times is expanded once.
     """
     baskets = materialize(
         find_needles(posts.select("row_id", "text"), watched_tickers(watch_terms), "row_id")
@@ -82,7 +88,9 @@ def co_mentions(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     singles = baskets.select(F.explode("stocks").alias("stock"), "count").groupBy("stock")
     singles = singles.agg(F.sum("count").alias("count"))
     pairs = (
-        baskets.selectExpr("stocks", "count", "posexplode(stocks) AS (pos, stock_a)")
+        baskets.where("size(stocks) > 1")
+        .repartition(shuffle_partitions(baskets), "stocks")
+        .selectExpr("stocks", "count", "posexplode(stocks) AS (pos, stock_a)")
         .selectExpr("stock_a", "count", "explode(slice(stocks, pos + 2, size(stocks))) AS stock_b")
         .groupBy("stock_a", "stock_b")
         .agg(F.sum("count").alias("posts"))
@@ -96,7 +104,7 @@ def co_mentions(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
 
 def unlisted_cashtags(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """The `$SYMBOL`s that posts use and the watch list lacks."""
-    tagged = posts.select("community", "created_utc", find_all("text", CASHTAG, 1).alias("found"))
+    tagged = posts.select("community", "created_utc", find_all("text", CASHTAG, 1, needs="$").alias("found"))
     symbols = explode_with_firsts(tagged, "found", "symbol").groupBy("symbol")
     counts = symbols.agg(
         F.count("*").alias("mentions"),

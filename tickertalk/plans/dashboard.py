@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertalk.jobs.application import Application
 from tickertalk.jobs.dashboard import Dashboard
 from tickertalk.jobs.metrics import PolledMetrics
-from tickertalk.operators import batch_text, dashboard
+from tickertalk.operators import batch_text, dashboard, quality
 from tickertalk.operators.posts import DEFAULT_COMMUNITY
 from tickertalk.plans import sql
 from tickertalk.plans.inputs import metrics_history
@@ -30,7 +30,8 @@ def _panels_sql(weight: str, metrics: str = "stored_metrics") -> str:
             SELECT 'kpi' AS panel, * FROM kpi
             UNION ALL SELECT 'kpi', 'total_reactions', sum(n) FROM kpi
             UNION ALL SELECT 'stock', * FROM stock
-            UNION ALL (SELECT 'top_stock', * FROM (FROM stock UNION ALL SELECT 'No data', 0) ORDER BY n DESC, label LIMIT 1)
+            UNION ALL (SELECT 'top_stock', * FROM (FROM stock UNION ALL SELECT 'No data', 0)
+                       ORDER BY n DESC, label LIMIT 1)
             UNION ALL (SELECT 'word', term, sum(weight) AS n FROM {sql.terms("weighed", "post_text")}
                        GROUP BY term ORDER BY n DESC, term LIMIT 10)
             UNION ALL SELECT 'sentiment', {sql.sentiment("post_text")}, sum(weight) FROM weighed GROUP BY ALL)
@@ -175,3 +176,18 @@ BATCH_TEXT_PREVIEW_SQL = f"""
     SELECT metric_id, left(coalesce(post_text, ''), 100) AS preview, length(coalesce(post_text, '')) AS text_chars,
         {sql.has_text("post_text")} AS has_text, len({_TICKERS}) > 0 AS has_ticker
     FROM stored_metrics"""
+
+
+def metrics_recount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored figures that are missing or disagree with the text stored beside them."""
+    return quality.miscounts(metrics_history(spark, data_dir))
+
+
+METRICS_RECOUNT_AUDIT_SQL = f"""
+    WITH figures AS (SELECT * EXCLUDE (post_text) FROM stored_metrics),
+    recounts AS (
+        SELECT metric_id, {sql.ENTITY_METRICS} FROM (SELECT metric_id, post_text AS text FROM stored_metrics)
+        GROUP BY metric_id)
+    SELECT * FROM (FROM figures UNPIVOT INCLUDE NULLS ("stored" FOR figure IN (COLUMNS(* EXCLUDE (metric_id)))))
+    JOIN (FROM recounts UNPIVOT (recounted FOR figure IN (COLUMNS(* EXCLUDE (metric_id))))) USING (metric_id, figure)
+    WHERE "stored" IS DISTINCT FROM recounted"""

@@ -10,7 +10,7 @@ from tickertalk.plans import sql
 from tickertalk.sources.scratch import scratch_path
 from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS, WIRE_CHUNKS, WIRE_LINES
 from tickertalk.streaming.feed import ExpiringDedup, FeedExport, FirstDeliveries
-from tickertalk.streaming.wire import Ingest, LineAssembly
+from tickertalk.streaming.wire import Ingest, LineAssembly, TextIngest
 
 
 def feed_export(spark: SparkSession, data_dir: str, community: str = DEFAULT_COMMUNITY) -> DataFrame:
@@ -93,6 +93,17 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ingest(spark, scratch_path(spark, "ingest")).catch_up(WIRE_LINES.path(data_dir))
 
 
+def stream_feed_to_raw(spark: SparkSession, data_dir: str, community: str = DEFAULT_COMMUNITY) -> DataFrame:
+    """Chain producer and consumer: stream the feed into files of JSON lines, and those into the raw table."""
+    export = FeedExport(spark, scratch_path(spark, "feed_export"), community)
+    export.catch_up(SUBMISSIONS.path(data_dir))
+    return TextIngest(spark, scratch_path(spark, "ingest")).catch_up(export.table.path).drop("line_id")
+
+
+STREAM_FEED_TO_RAW_SQL = f"""
+    SELECT title, {sql.SECONDS} AS created_utc, text, {sql.CREATED_DATE} AS created_date FROM ({FEED_EXPORT_SQL})"""
+
+
 def capture_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild lines from captured chunks, parse them, and append the posts to the raw table."""
     return CaptureBackfill(spark, scratch_path(spark, "backfill")).run(WIRE_CHUNKS.load(spark, data_dir))

@@ -62,9 +62,11 @@ INCREMENTAL_METRICS_LOAD_SQL = f"""
     FROM {sql.MARKED_POSTS} WHERE created_date > mark GROUP BY arrival_batch"""
 
 
-def hourly_metrics_upsert(spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM) -> DataFrame:
+def hourly_metrics_upsert(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
     """Build the hourly metrics table in two loads, and tell what the second did to each hour."""
-    posts = by_post_hour(RAW_POSTS.load(spark, data_dir))
+    posts = by_post_hour(spread_posts(spark, data_dir))
     table = UpsertedMetrics(spark, scratch_path(spark, "hourly_metrics"), "hour_start", with_tickers=False)
     table.add(posts.where(F.col("stored_at") < second_load_from), load=0)
     table.add(posts.where(F.col("stored_at") >= second_load_from), load=1)

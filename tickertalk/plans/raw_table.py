@@ -76,7 +76,8 @@ def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_POSTS_SQL = f"""
     SELECT row_id, arrival_batch, post_id, created_date, mark,
-        CASE WHEN created_date < mark THEN 'late' WHEN created_date = mark THEN 'same_second' ELSE 'undated' END AS reason
+        CASE WHEN created_date < mark THEN 'late' WHEN created_date = mark THEN 'same_second'
+             ELSE 'undated' END AS reason
     FROM {sql.MARKED_POSTS} WHERE (created_date > mark) IS NOT TRUE"""
 
 

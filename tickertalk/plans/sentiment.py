@@ -27,7 +27,8 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 SENTIMENT_DISTRIBUTION_SQL = f"""
     SELECT *, posts / sum(posts) OVER (PARTITION BY post_day) AS share,
         row_number() OVER (PARTITION BY post_day ORDER BY posts DESC, sentiment)::INT AS place
-    FROM (SELECT post_day, {sql.sentiment("text")} AS sentiment, count(*) AS posts FROM {sql.DATED_POSTS} GROUP BY ALL)"""
+    FROM (SELECT post_day, {sql.sentiment("text")} AS sentiment, count(*) AS posts
+          FROM {sql.DATED_POSTS} GROUP BY ALL)"""
 
 
 def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

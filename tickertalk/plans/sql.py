@@ -85,7 +85,9 @@ def entities(posts: str) -> str:
     lists = " UNION ALL ".join(
         f"SELECT * EXCLUDE (text), '{kind}' AS kind, {found} AS found FROM {posts}" for kind, found in kinds.items()
     )
-    return f"(SELECT * EXCLUDE (found), unnest(found) AS entity, generate_subscripts(found, 1)::INT AS pos FROM ({lists}))"
+    return f"""(
+        SELECT * EXCLUDE (found), unnest(found) AS entity, generate_subscripts(found, 1)::INT AS pos
+        FROM ({lists}))"""
 
 
 def top_terms(occurrences: str, group: str) -> str:

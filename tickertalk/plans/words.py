@@ -64,7 +64,8 @@ TOP_WORDS_SQL = f"""
 
 def top_words_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent non-stop words of every community."""
-    return terms.most_frequent(terms.term_counts(*_corpus(spark, data_dir), ["community"]), ["community"])
+    counts = terms.term_counts(*_corpus(spark, data_dir), ["community"], few_groups=False)
+    return terms.most_frequent(counts, ["community"])
 
 
 TOP_WORDS_BY_COMMUNITY_SQL = sql.top_terms(sql.terms("raw_posts"), "community")
@@ -180,7 +181,8 @@ def cloud_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOUD_WORD_COUNTS_SQL = f"""
     WITH {_cloud_tokens_sql(_PLAIN_TEXTS)}
     SELECT word_key, first(shown ORDER BY uses DESC, shown) AS word, sum(uses)::BIGINT AS n
-    FROM (SELECT word_key, if(word_key = form, spelling, spelling[:-2]) AS shown, count(*) AS uses FROM words GROUP BY ALL)
+    FROM (SELECT word_key, if(word_key = form, spelling, spelling[:-2]) AS shown, count(*) AS uses
+          FROM words GROUP BY ALL)
     GROUP BY word_key"""
 
 

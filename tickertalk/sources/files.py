@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,20 @@ class Folder:
     """A location on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(self.path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made_here = False
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
+
+    def _at(self, path: str) -> "Folder":
+        """Another location on the same file system."""
+        other = copy(self)
+        other.path, other._path, other._made_here = path, self._parse(path), False
+        return other
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -40,7 +47,7 @@ class Folder:
         if self.exists():
             raise FileExistsError(self.path)
         parent = self._fs.makeQualified(self._path).getParent().toString()
-        draft = Folder(self.spark, f"{parent.rstrip('/')}/_draft-{uuid4().hex}")
+        draft = self._at(f"{parent.rstrip('/')}/_draft-{uuid4().hex}")
         try:
             yield draft.path
             if self.exists() or not self._fs.rename(draft._path, self._path):

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertalk.session import is_single_machine
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -12,11 +14,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tickertalk-"))
+    if current := context.getCheckpointDir():
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder is None and not is_single_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tickertalk-"))
     return context.getCheckpointDir()
 
 
@@ -29,3 +32,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_step(frame: DataFrame, step: int) -> DataFrame:
+    """`materialize` for loops that join a result with itself; steps count from 1.
+
+    A checkpoint inherits the size estimate of its plan. Such a loop squares that estimate at every
+    step, until planning spends its time multiplying huge numbers. Every fourth step is therefore
+    written as a table, whose size Spark measures afresh.
+    """
+    if step % 4:
+        return materialize(frame)
+    path = scratch_path(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

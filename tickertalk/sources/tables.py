@@ -2,15 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertalk.sources.files import Folder
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """The columns, computed once. Unlike `createDataFrame` this needs no Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from joins and unions."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return one_row(spark, F.expr(f"CAST(NULL AS struct<{schema}>) AS row")).select("row.*").limit(0)
 
 
 def too_few_splits(frame: DataFrame) -> bool:

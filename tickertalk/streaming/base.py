@@ -1,15 +1,17 @@
 """What all streaming jobs share: how they start, and how they pass a key only once."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertalk.operators.ordering import first_per_key
-from tickertalk.session import configured
-from tickertalk.sources.tables import Table
+from tickertalk.session import configured, is_single_machine
+from tickertalk.sources.loads import AppendTable
+from tickertalk.sources.tables import Table, too_few_splits
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -19,10 +21,40 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-class StreamJob(ABC):
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's own settings for a stream, and defaults for those that it leaves open."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition opens a state store, and Spark's default of 200 suits only a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # The default manager starts a process for each rename on a local disk.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+
+
+def read_through(rows: DataFrame) -> None:
+    """Compute every row. A stream's state advances only if its whole micro-batch is read."""
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Read a micro-batch through once, for a job that uses it several times or may not need all of it."""
+    rows.persist()
+    try:
+        read_through(rows)
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+class StreamJob:
     """A streaming query together with the tables that it keeps under one output folder.
 
     The checkpoint lies in that folder too, because the tables number their loads by its micro-batch
@@ -30,6 +62,10 @@ class StreamJob(ABC):
     """
 
     source: Table
+    table: AppendTable
+
+    # Whether the work on each row's text is worth dealing a small source out to all cores.
+    searches_text = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -39,29 +75,37 @@ class StreamJob(ABC):
         """The streaming part of the job. Of an aggregate, a micro-batch holds the rows that changed."""
         return stream
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        """What `store` needs of a micro-batch; may use operations that streams do not allow."""
-        return batch
-
-    @abstractmethod
     def store(self, rows: DataFrame, load: int) -> None:
-        """Commit a micro-batch to the tables. After a crash it is called again with the same rows."""
+        """Commit a micro-batch. After a crash it is called again with the same rows."""
+        if self.table.has(load):
+            read_through(rows)
+        else:
+            self.table.commit(rows, load)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's output so far; may be read while the job runs."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run on any stream with the source's columns: every `interval`, or else until it is caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._process).trigger(**trigger)
-        session = stream.sparkSession
-        with configured(session, {name: session.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}):
+        with configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
             return writer.start(checkpointLocation=f"{self.output}/_checkpoint")
 
+    def follow(
+        self, path: str, interval: str | None = None, max_files: int | None = None, file_format: str | None = None
+    ) -> StreamingQuery:
+        """Start on the files at the path."""
+        source = replace(self.source, file_format=file_format or self.source.file_format)
+        stream = source.stream(self.spark, path, max_files)
+        if self.searches_text and too_few_splits(source.read(self.spark, path, missing_ok=True)):
+            stream = stream.repartition(self.spark.sparkContext.defaultParallelism, source.columns[0])
+        return self.start(stream, interval)
+
     def catch_up(self, path: str, max_files: int | None = None) -> DataFrame:
-        """Process whatever is new in the source table at the path, stop, and return the result."""
-        query = self.start(self.source.stream(self.spark, path, max_files))
+        """Process the files at the path that are new, stop, and return the result."""
+        query = self.follow(path, max_files=max_files)
         try:
             query.awaitTermination()
         finally:
@@ -71,13 +115,7 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, load: int) -> None:
         # Spark turns adaptive execution off for a stateful query, but what follows is batch work.
         with configured(batch.sparkSession, {ADAPTIVE: self.spark.conf.get(ADAPTIVE)}):
-            rows = self.reduce(batch).persist()
-            try:
-                # State advances only if the whole micro-batch is read, even where a replay stores nothing.
-                rows.write.format("noop").mode("append").save()
-                self.store(rows, load)
-            finally:
-                rows.unpersist()
+            self.store(batch, load)
 
 
 class FirstArrivalJob(StreamJob):
@@ -100,6 +138,7 @@ class FirstArrivalJob(StreamJob):
         rows = self.candidates(stream)
         return rows.unionByName(rows.groupBy(*self.key).agg(F.count("*").alias("so_far")), allowMissingColumns=True)
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
+    def _process(self, batch: DataFrame, load: int) -> None:
         is_new = F.expr("max(so_far) = count_if(so_far IS NULL) AS is_new")
-        return first_per_key(batch, self.key, self.order, is_new).where("is_new").drop("so_far", "is_new")
+        firsts = first_per_key(batch, self.key, self.order, is_new)
+        super()._process(firsts.where("is_new").drop("so_far", "is_new"), load)

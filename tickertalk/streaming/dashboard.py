@@ -8,19 +8,17 @@ costs no more than the micro-batch.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
-from tickertalk.functions.text import tokens
 from tickertalk.jobs.models import SentimentModel
 from tickertalk.operators.dashboard import PANEL_SCHEMA, panel_counts, select_panels
 from tickertalk.operators.posts import by_post_day
 from tickertalk.operators.sentiment import daily_counts
-from tickertalk.operators.terms import most_frequent, without_stop_words
+from tickertalk.operators.terms import most_frequent, token_counts, without_stop_words
 from tickertalk.sources.loads import SnapshotTable
 from tickertalk.sources.tables import RAW_POSTS, STORED_METRICS
-from tickertalk.streaming.base import StreamJob
+from tickertalk.streaming.base import StreamJob, cached
 
 
 def _updated(published: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,59 +30,57 @@ class LiveSummary(StreamJob):
     """Publishes the plain `panels` over all metrics rows after every arrival."""
 
     source = STORED_METRICS
+    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, stop_words: DataFrame, tracked: Tracked = DEFAULT_TRACKED):
         super().__init__(spark, output)
         self.stop_words = stop_words
         self.tracked = tracked
-        self.panels = SnapshotTable(spark, f"{output}/panels", PANEL_SCHEMA)
+        self.table = SnapshotTable(spark, f"{output}/panels", PANEL_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return panel_counts(stream, self.tracked)
 
     def store(self, rows: DataFrame, load: int) -> None:
-        counts = _updated(self.panels.read(before=load).where("panel != 'top_stock'"), rows, ["panel", "label"])
-        self.panels.commit(select_panels(counts, self.stop_words, tracked=self.tracked), load)
-
-    def result(self) -> DataFrame:
-        return self.panels.read()
+        with cached(rows):
+            counts = _updated(self.table.read(before=load).where("panel != 'top_stock'"), rows, ["panel", "label"])
+            self.table.commit(select_panels(counts, self.stop_words, tracked=self.tracked), load)
 
 
 class DailyTopWords(StreamJob):
     """Publishes the `ranking` of each day's most frequent words after every arrival."""
 
     source = RAW_POSTS
+    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, stop_words: DataFrame, count: int = 10):
         super().__init__(spark, output)
         self.stop_words = stop_words
         self.count = count
-        self.ranking = SnapshotTable(spark, f"{output}/ranking", "post_day date, place int, term string, n bigint")
+        self.table = SnapshotTable(spark, f"{output}/ranking", "post_day date, place int, term string, n bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        terms = by_post_day(stream).select("post_day", F.explode(tokens("text")).alias("term"))
-        return terms.groupBy("post_day", "term").agg(F.count("*").alias("n"))
+        return token_counts(by_post_day(stream), ["post_day"])
 
     def store(self, rows: DataFrame, load: int) -> None:
-        changed = without_stop_words(rows, self.stop_words)
-        counts = _updated(self.ranking.read(before=load), changed, ["post_day", "term"])
-        self.ranking.commit(most_frequent(counts, ["post_day"], self.count), load)
-
-    def result(self) -> DataFrame:
-        return self.ranking.read()
+        with cached(rows):
+            changed = without_stop_words(rows, self.stop_words)
+            counts = _updated(self.table.read(before=load), changed, ["post_day", "term"])
+            self.table.commit(most_frequent(counts, ["post_day"], self.count), load)
 
 
 class SentimentScoring(StreamJob):
     """Publishes in `days` how many of each day's posts a saved model finds of each sentiment."""
 
     source = RAW_POSTS
+    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, model: SentimentModel):
         super().__init__(spark, output)
         self.offered_model = model
         self.model = SentimentModel(spark, f"{output}/model")
         schema = "post_day date, sentiment string, posts bigint, day_posts bigint"
-        self.days = SnapshotTable(spark, f"{output}/days", schema)
+        self.table = SnapshotTable(spark, f"{output}/days", schema)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """The first start copies the model, so that later training cannot change a running count."""
@@ -94,12 +90,6 @@ class SentimentScoring(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return by_post_day(stream).select("row_id", "post_day", "title", "text")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        predictions = self.model.predict(batch, ["post_day"])
-        return predictions.groupBy("post_day", F.col("predicted").alias("sentiment")).agg(F.count("*").alias("posts"))
-
     def store(self, rows: DataFrame, load: int) -> None:
-        self.days.commit(daily_counts(rows.union(self.days.read(before=load).drop("day_posts"))), load)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
+        arrived = self.model.predict(rows, ["post_day"]).groupBy("post_day", "predicted").count()
+        self.table.commit(daily_counts(self.table.read(before=load).drop("day_posts").union(arrived)), load)

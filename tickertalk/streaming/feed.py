@@ -11,7 +11,7 @@ from tickertalk.operators.repeats import DELIVERY_COLUMNS, spaced_deliveries
 from tickertalk.operators.watchlist import find_needles, watched_tickers
 from tickertalk.sources.loads import AppendTable, LineTable, SnapshotTable
 from tickertalk.sources.tables import SUBMISSIONS
-from tickertalk.streaming.base import FirstArrivalJob, StreamJob
+from tickertalk.streaming.base import FirstArrivalJob, StreamJob, cached
 
 
 class FeedExport(FirstArrivalJob):
@@ -24,16 +24,16 @@ class FeedExport(FirstArrivalJob):
     def __init__(self, spark: SparkSession, output: str, community: str = DEFAULT_COMMUNITY):
         super().__init__(spark, output)
         self.community = community
-        self.lines = LineTable(spark, f"{output}/lines")
+        self.table = LineTable(spark, f"{output}/lines")
 
     def candidates(self, stream: DataFrame) -> DataFrame:
         return in_community(stream, self.community).drop("community", "received_at")
 
     def store(self, rows: DataFrame, load: int) -> None:
-        self.lines.commit(rows.select(encode_post().alias("line")), load)
+        super().store(rows.select(encode_post().alias("line")), load)
 
     def result(self) -> DataFrame:
-        return self.lines.read().select(F.inline(F.array(F.from_json("line", WIRE_POST))))
+        return self.table.read().select(F.inline(F.array(F.from_json("line", WIRE_POST))))
 
 
 class FirstDeliveries(FirstArrivalJob):
@@ -46,16 +46,10 @@ class FirstDeliveries(FirstArrivalJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "id string, delivery_id bigint, community string, title string, created_utc double, text string"
-        self.posts = AppendTable(spark, f"{output}/posts", schema)
+        self.table = AppendTable(spark, f"{output}/posts", schema)
 
     def candidates(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumnRenamed("selftext", "text").select(*self.posts.columns)
-
-    def store(self, rows: DataFrame, load: int) -> None:
-        self.posts.commit(rows, load)
-
-    def result(self) -> DataFrame:
-        return self.posts.read()
+        return stream.withColumnRenamed("selftext", "text").select(*self.table.columns)
 
 
 class WatchlistAlerts(FirstArrivalJob):
@@ -69,16 +63,14 @@ class WatchlistAlerts(FirstArrivalJob):
         super().__init__(spark, output)
         self.tickers = watched_tickers(watch_terms)
         schema = "id string, stock string, community string, received_at timestamp, mentions bigint"
-        self.alerts = AppendTable(spark, f"{output}/alerts", schema)
+        self.table = AppendTable(spark, f"{output}/alerts", schema)
 
     def candidates(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("id", "delivery_id", "community", "received_at", "selftext AS text")
 
     def store(self, rows: DataFrame, load: int) -> None:
-        self.alerts.commit(find_needles(rows, self.tickers, "id").withColumnRenamed("needle", "stock"), load)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        with cached(rows):
+            self.table.commit(find_needles(rows, self.tickers, "id").withColumnRenamed("needle", "stock"), load)
 
 
 class ExpiringDedup(StreamJob):
@@ -94,7 +86,7 @@ class ExpiringDedup(StreamJob):
         super().__init__(spark, output)
         self.memory_seconds = memory_seconds
         schema = "delivery_id bigint, id string, connection_id bigint, received_at timestamp"
-        self.passed = AppendTable(spark, f"{output}/passed", schema)
+        self.table = AppendTable(spark, f"{output}/passed", schema)
         self.seen = SnapshotTable(spark, f"{output}/seen", "id string, blocked_until bigint, clock bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -105,24 +97,21 @@ class ExpiringDedup(StreamJob):
         if oldest is None:
             return
         seen = self.seen.read(before=load)
-        entry = seen.first() if load else None
+        entry = seen.first()
         clock = entry.clock if entry else oldest
         seen = seen.drop("clock")
         if oldest < clock:
             since = F.timestamp_micros(F.lit(oldest - self.memory_seconds * MICROS))
-            seen = self._blocks(self.passed.read(before=load).where(F.col("received_at") >= since))
+            seen = self._blocks(self.table.read(before=load).where(F.col("received_at") >= since))
         if entry:
-            rows = lookup_join(rows, seen, ["id"], "delivery_id", "left")
+            rows = lookup_join(rows.distinct(), seen, ["id"], "delivery_id", "left")
             rows = rows.where("blocked_until IS NULL OR unix_micros(received_at) > blocked_until")
-        self.passed.commit(spaced_deliveries(rows, self.memory_seconds), load)
+        self.table.commit(spaced_deliveries(rows, self.memory_seconds), load)
 
-        remembered = seen.union(self._blocks(self.passed.read_loads([load])))
+        remembered = seen.union(self._blocks(self.table.read_loads([load])))
         remembered = remembered.withColumn("clock", F.lit(max(clock, newest)).cast("long"))
         self.seen.commit(remembered.where("blocked_until >= clock"), load)
 
-    def result(self) -> DataFrame:
-        return self.passed.read()
-
     def _blocks(self, passed: DataFrame) -> DataFrame:
         """Until which microsecond these passed deliveries block their ids."""
         until = F.unix_micros(F.max("received_at")) + self.memory_seconds * MICROS

@@ -25,17 +25,11 @@ class FirstSeenEntities(FirstArrivalJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "kind string, entity string, row_id bigint, stored_at timestamp"
-        self.entities = AppendTable(spark, f"{output}/entities", schema)
+        self.table = AppendTable(spark, f"{output}/entities", schema)
 
     def candidates(self, stream: DataFrame) -> DataFrame:
         return entity_rows(stream, ["row_id", "stored_at"])
 
-    def store(self, rows: DataFrame, load: int) -> None:
-        self.entities.commit(rows, load)
-
-    def result(self) -> DataFrame:
-        return self.entities.read()
-
 
 class DistinctEntityEstimates(StreamJob):
     """Keeps all-history `estimates` of distinct entities; the state is one small sketch per kind."""
@@ -45,17 +39,11 @@ class DistinctEntityEstimates(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "kind string, occurrences bigint, estimate bigint"
-        self.estimates = KeyedTable(spark, f"{output}/estimates", schema, ["kind"])
+        self.table = KeyedTable(spark, f"{output}/estimates", schema, ["kind"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return estimates(entity_sketches(stream))
 
-    def store(self, rows: DataFrame, load: int) -> None:
-        self.estimates.commit(rows, load)
-
-    def result(self) -> DataFrame:
-        return self.estimates.read()
-
 
 class SlidingTickerCounts(StreamJob):
     """Keeps each ticker's mentions per sliding window in `windows`."""
@@ -75,17 +63,11 @@ class SlidingTickerCounts(StreamJob):
         self.slide_seconds = slide_seconds
         self.tracked = tracked
         schema = "window_start bigint, stock string, mentions bigint, posts bigint"
-        self.windows = KeyedTable(spark, f"{output}/windows", schema, ["window_start", "stock"])
+        self.table = KeyedTable(spark, f"{output}/windows", schema, ["window_start", "stock"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return sliding_counts(stream, self.width_seconds, self.slide_seconds, self.tracked)
 
-    def store(self, rows: DataFrame, load: int) -> None:
-        self.windows.commit(rows, load)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
 
 class TickerSessions(StreamJob):
     """Follows each community's bursts of talk about a ticker.
@@ -104,13 +86,10 @@ class TickerSessions(StreamJob):
             "community string, stock string, slot bigint, "
             "first_utc bigint, last_utc bigint, posts bigint, mentions bigint"
         )
-        self.slots = KeyedTable(spark, f"{output}/slots", schema, [*SESSION_KEY, "slot"])
+        self.table = KeyedTable(spark, f"{output}/slots", schema, [*SESSION_KEY, "slot"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return session_slots(stream, self.gap_seconds, self.tracked)
 
-    def store(self, rows: DataFrame, load: int) -> None:
-        self.slots.commit(rows, load)
-
     def result(self) -> DataFrame:
-        return sessions(self.slots.read(), self.gap_seconds)
+        return sessions(self.table.read(), self.gap_seconds)

@@ -11,14 +11,15 @@ from tickertalk.operators.metrics import REACTIONS, add_tallies, headline, metri
 from tickertalk.operators.posts import DEFAULT_COMMUNITY, feed_as_raw, in_community
 from tickertalk.sources.loads import AppendTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
-from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS
-from tickertalk.streaming.base import FirstArrivalJob, StreamJob
+from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS, one_row
+from tickertalk.streaming.base import FirstArrivalJob, StreamJob, cached
 
 
 class BatchMetrics(StreamJob):
     """Keeps one row per arrival batch in `metrics`, exact even if a batch is split over micro-batches."""
 
     source = RAW_POSTS
+    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, tracked: Tracked = DEFAULT_TRACKED):
         super().__init__(spark, output)
@@ -43,6 +44,7 @@ class WindowMetrics(StreamJob):
     """
 
     source = RAW_POSTS
+    searches_text = True
 
     # The load that `finish` writes; no micro-batch will ever have this number.
     FINAL_LOAD = 2**62
@@ -51,13 +53,13 @@ class WindowMetrics(StreamJob):
         super().__init__(spark, output)
         self.open_seconds = HOUR + grace_seconds
         self.tracked = tracked
-        self.hours = AppendTable(spark, f"{output}/hours", f"hour_start bigint, {metric_fields(tracked)}")
+        self.table = AppendTable(spark, f"{output}/hours", f"hour_start bigint, {metric_fields(tracked)}")
         self.set_aside = AppendTable(spark, f"{output}/set_aside", f"{RAW_POSTS.schema}, reason string")
         self.open_tallies = SnapshotTable(spark, f"{output}/open_tallies", "hour_start bigint, item string, n bigint")
         self.clock = SnapshotTable(spark, f"{output}/clock", "open_from bigint")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if self.hours.has(self.FINAL_LOAD):
+        if self.table.has(self.FINAL_LOAD):
             raise RuntimeError(f"the stream of {self.output} has been finished")
         return super().start(stream, interval)
 
@@ -67,27 +69,23 @@ class WindowMetrics(StreamJob):
         return stream.withColumns({"hour_start": hour_start("created_utc"), "open_from": open_from})
 
     def store(self, rows: DataFrame, load: int) -> None:
-        was_open_from = self.clock.read(before=load).first()[0] if load else None
-        rows = rows.withColumn("open_from", F.greatest("open_from", F.lit(was_open_from)))
-        self.clock.commit(rows.agg(F.coalesce(F.max("open_from"), F.lit(was_open_from)).alias("open_from")), load)
-        is_open = F.col("hour_start") >= F.lit(self.clock.read(before=load + 1).first()[0])
-
+        was_open_from = self.clock.read(before=load).first().open_from if load else None
         reason = F.expr("CASE WHEN hour_start IS NULL THEN 'undated' WHEN hour_start < open_from THEN 'late' END")
-        judged = rows.withColumn("reason", reason)
-        self.set_aside.commit(judged.where("reason IS NOT NULL"), load)
-
-        tallies = tally(judged.where("reason IS NULL"), ["hour_start"], self.tracked)
-        tallies = materialize(add_tallies(tallies.union(self.open_tallies.read(before=load)), ["hour_start"]))
-        self.hours.commit(summarize(tallies.where(~is_open), ["hour_start"], self.tracked), load)
+        rows = rows.withColumn("open_from", F.greatest("open_from", F.lit(was_open_from)))
+        with cached(rows.withColumn("reason", reason)) as judged:
+            open_from = judged.agg(F.coalesce(F.max("open_from"), F.lit(was_open_from))).first()[0]
+            self.set_aside.commit(judged.where("reason IS NOT NULL"), load)
+            tallies = tally(judged.where("reason IS NULL"), ["hour_start"], self.tracked)
+            tallies = materialize(add_tallies(tallies.union(self.open_tallies.read(before=load)), ["hour_start"]))
+
+        is_open = F.col("hour_start") >= F.lit(open_from)
+        self.table.commit(summarize(tallies.where(~is_open), ["hour_start"], self.tracked), load)
         self.open_tallies.commit(tallies.where(is_open), load)
-
-    def result(self) -> DataFrame:
-        """The closed hours."""
-        return self.hours.read()
+        self.clock.commit(one_row(self.spark, F.lit(open_from).cast("long").alias("open_from")), load)
 
     def finish(self) -> DataFrame:
         """Declare that no more posts will come, close the remaining hours, and return all hours."""
-        self.hours.commit(summarize(self.open_tallies.read(), ["hour_start"], self.tracked), self.FINAL_LOAD)
+        self.table.commit(summarize(self.open_tallies.read(), ["hour_start"], self.tracked), self.FINAL_LOAD)
         return self.result()
 
 
@@ -107,16 +105,13 @@ class LiveApplication(FirstArrivalJob):
         self.raw = AppendTable(spark, f"{output}/raw_posts", RAW_POSTS.schema)
         self.metrics = UpsertedMetrics(spark, output, "arrival_batch", tracked)
         figures = ", ".join(f"{name} bigint" for name in ("posts", "batches", *REACTIONS, "total_reactions"))
-        self.headline = SnapshotTable(spark, f"{output}/headline", f"{figures}, top_stock string")
+        self.table = SnapshotTable(spark, f"{output}/headline", f"{figures}, top_stock string")
 
     def candidates(self, stream: DataFrame) -> DataFrame:
         return in_community(stream, self.community)
 
     def store(self, rows: DataFrame, load: int) -> None:
-        posts = feed_as_raw(rows)
-        self.raw.commit(posts, load)
-        self.metrics.add(posts, load)
-        self.headline.commit(headline(self.metrics.read(), self.tracked), load)
-
-    def result(self) -> DataFrame:
-        return self.headline.read()
+        with cached(feed_as_raw(rows)) as posts:
+            self.raw.commit(posts, load)
+            self.metrics.add(posts, load)
+        self.table.commit(headline(self.metrics.read(), self.tracked), load)

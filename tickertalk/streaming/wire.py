@@ -10,7 +10,7 @@ from tickertalk.operators.lines import assemble_lines, decode_lines, rejected_li
 from tickertalk.sources.loads import AppendTable, KeyedTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
 from tickertalk.sources.tables import JSON_LINES, WIRE_CHUNKS, WIRE_LINES
-from tickertalk.streaming.base import StreamJob
+from tickertalk.streaming.base import StreamJob, cached
 
 
 class LineAssembly(StreamJob):
@@ -24,17 +24,14 @@ class LineAssembly(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         line = "connection_id bigint, line_no bigint, line string"
-        self.lines = AppendTable(spark, f"{output}/lines", line)
+        self.table = AppendTable(spark, f"{output}/lines", line)
         self.tails = KeyedTable(spark, f"{output}/tails", f"{line}, chunk_id bigint", ["connection_id"])
 
     def store(self, rows: DataFrame, load: int) -> None:
         lines = materialize(assemble_lines(self._after_tails(rows, load) if load else rows))
-        self.lines.commit(lines.where("finished").where(has_text("line")), load)
+        self.table.commit(lines.where("finished").where(has_text("line")), load)
         self.tails.commit(lines.where("NOT finished"), load)
 
-    def result(self) -> DataFrame:
-        return self.lines.read()
-
     def _after_tails(self, chunks: DataFrame, load: int) -> DataFrame:
         """The chunks not seen before, and the tails of their connections as chunks of their own."""
         active = chunks.select("connection_id").distinct()
@@ -54,24 +51,26 @@ class Ingest(StreamJob):
     """
 
     source = WIRE_LINES
+    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         arrival = "row_id bigint, arrival_batch bigint, stored_at timestamp"
         post = "title string, created_utc bigint, text string, created_date string"
-        self.raw = AppendTable(spark, f"{output}/raw_posts", f"{arrival}, {post}")
+        self.table = AppendTable(spark, f"{output}/raw_posts", f"{arrival}, {post}")
         self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return decode_lines(stream)
 
     def store(self, rows: DataFrame, load: int) -> None:
-        self.quarantine.commit(rejected_lines(rows), load)
-        posts = valid_posts(rows).withColumnsRenamed({"line_id": "row_id", "received_at": "stored_at"})
-        self.raw.commit(posts.withColumn("arrival_batch", F.lit(load).cast("long")), load)
+        with cached(rows):
+            self.quarantine.commit(rejected_lines(rows), load)
+            posts = valid_posts(rows).withColumnsRenamed({"line_id": "row_id", "received_at": "stored_at"})
+            self.table.commit(posts.withColumn("arrival_batch", F.lit(load).cast("long")), load)
 
     def result(self) -> DataFrame:
-        return self.raw.read().selectExpr("row_id AS line_id", "title", "created_utc", "text", "created_date")
+        return self.table.read().selectExpr("row_id AS line_id", "title", "created_utc", "text", "created_date")
 
 
 class TextIngest(Ingest):
@@ -89,6 +88,7 @@ class TextIngest(Ingest):
 
     def store(self, rows: DataFrame, load: int) -> None:
         first_id = self.next_id.read(before=load).first().line_id if load else 0
-        rows = materialize(rows.withColumn("line_id", F.monotonically_increasing_id() + first_id))
-        self.next_id.commit(rows.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id)).alias("line_id")), load)
-        super().store(rows, load)
+        super().store(materialize(rows.withColumn("line_id", F.monotonically_increasing_id() + first_id)), load)
+        rejects, posts = self.quarantine.read_loads([load]), self.table.read_loads([load])
+        used = rejects.select("line_id").union(posts.select("row_id"))
+        self.next_id.commit(used.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id)).alias("line_id")), load)
