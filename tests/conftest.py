@@ -30,6 +30,11 @@ def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     return write_odd_folder(tmp_path_factory.mktemp("odd"))

@@ -58,6 +58,12 @@ def test_merge_inserts_nothing_twice_and_leaves_stored_files_alone(spark, odd_da
     assert stored.items() <= files_in(tmp_path).items()
 
 
+def test_merge_refuses_a_folder_whose_rows_it_would_not_see(spark, tmp_path):
+    write_table(RAW_POSTS, tmp_path / "posts.parquet", [dated_post(1, 0, 0)])
+    with pytest.raises(ValueError, match="seed"):
+        raw_table.RawMerge(spark, str(tmp_path))
+
+
 def test_compaction_keeps_every_row_in_few_files(spark, odd_data, tmp_path):
     posts = read_rows(RAW_POSTS, odd_data)
     for append in range(12):
@@ -139,7 +145,7 @@ def test_upsert_touches_only_its_hours_and_ignores_a_repeated_load(spark, odd_da
     table.add(posts.where(~is_early), 7)
     assert files_in(tmp_path) == stored
     assert_is_result_of("hourly_metrics_upsert", table.changes(7), odd_data)
-    assert table.metrics.read_loads([7]).count() == table.changes(7).where("outcome != 'kept'").count()
+    assert table.table.read_loads([7]).count() == table.changes(7).where("outcome != 'kept'").count()
     with pytest.raises(ValueError, match="older"):
         table.add(posts, 5)
 

@@ -80,15 +80,19 @@ def test_cross_validation_cannot_score_by_memorising_copies(spark):
     assert margin_over_guessing(Counter({cell[:2]: cell.posts for cell in cells})) <= 0
 
 
-def test_streamed_shares_follow_the_hand_labels(spark, sample_data):
-    result = QUERIES["stream_sentiment_scoring"](spark, sample_data).collect()
-    days = run_sql(f"SELECT post_day, count(*) FROM {sql.DATED_POSTS} GROUP BY 1", sample_data)[1]
+def test_streamed_daily_shares_follow_the_hand_labels(spark, larger_data):
+    result = QUERIES["stream_sentiment_scoring"](spark, larger_data).collect()
+    days = run_sql(f"SELECT post_day, count(*) FROM {sql.DATED_POSTS} GROUP BY 1", larger_data)[1]
     assert Counter((row.post_day, row.day_posts) for row in result) == {day: 3 for day in days}
-    total = sum(posts for _, posts in days)
-    assert sum(row.posts for row in result) == total
-    shares = f"SELECT true_label, count(*) / sum(count(*)) OVER () FROM {sql.TRUE_LABELS} GROUP BY 1"
-    for label, share in run_sql(shares, sample_data)[1]:
-        assert sum(row.posts for row in result if row.sentiment == label) / total == pytest.approx(share, abs=0.15)
+    assert sum(row.posts for row in result) == sum(posts for _, posts in days)
+
+    predicted = {(row.post_day, row.sentiment): row.posts / row.day_posts for row in result}
+    true_shares = f"""
+        SELECT post_day, true_label, count(*) / sum(count(*)) OVER day
+        FROM {sql.DATED_POSTS} JOIN {sql.TRUE_LABELS} USING (row_id) GROUP BY 1, 2
+        WINDOW day AS (PARTITION BY post_day) QUALIFY sum(count(*)) OVER day >= 200"""
+    errors = [abs(predicted[day, label] - share) for day, label, share in run_sql(true_shares, larger_data)[1]]
+    assert errors and max(errors) <= 0.15
 
 
 def test_scoring_resumes_with_the_model_that_it_started_with(spark, sample_data, tmp_path, monkeypatch):

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support.tables import assert_same_rows, frame
 from tickertalk.sources.files import Folder
-from tickertalk.sources.loads import AppendTable, KeyedTable, SnapshotTable
+from tickertalk.sources.loads import AppendTable, ArrivalTable, KeyedTable, SnapshotTable
 from tickertalk.sources.scratch import scratch_path, shared_folder
 from tickertalk.sources.tables import RAW_POSTS
 from tickertalk.streaming.metrics import BatchMetrics
@@ -25,6 +25,16 @@ def test_a_load_is_committed_once(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("n"), [(1,), (3,), (4,)])
 
 
+def test_a_poll_skips_the_folders_of_old_arrival_batches(spark, tmp_path):
+    table = ArrivalTable(spark, str(tmp_path), "text string")
+    for load in range(2):
+        table.commit(frame(spark, "text string", [(f"post {load}",)]), load)
+    (tmp_path / "arrival_batch=0" / "bad.parquet").write_text("deliberately corrupted for the test")
+    newer = RAW_POSTS.read(spark, table.path).where("arrival_batch > 0")
+    assert_same_rows(newer.select("arrival_batch", "text"), [(1, "post 1")])
+    assert_same_rows(table.read_loads([1]), [("post 1", 1, 1)])
+
+
 def test_a_failed_load_leaves_no_trace(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     with pytest.raises(Exception, match="on purpose"):

@@ -114,6 +114,21 @@ def test_expiring_list_forgets_only_ids_whose_hour_has_passed(spark, tmp_path):
     assert_same_rows(passed.select("delivery_id"), [(1,), (2,), (3,), (4,), (6,)])
 
 
+def test_an_unfinished_line_waits_and_a_late_chunk_is_set_aside(spark, tmp_path):
+    job = wire.LineAssembly(spark, str(tmp_path / "job"))
+    landing = Landing(tmp_path, job.source)
+    assert rows_of(job.catch_up(landing.add([(10, 0, "one\n\nthr")]))) == [(0, 1, "one")]
+    assert_same_rows(job.catch_up(landing.add([(5, 0, "late"), (20, 0, "ee\nfo")])), [(0, 1, "one"), (0, 3, "three")])
+    assert rows_of(job.set_aside.read()) == [(5, 0, "late")]
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, odd_data, tmp_path):
+    job = feed.FeedExport(spark, str(tmp_path))
+    job.table.commit(spark.sql("SELECT '{}' AS line"), 0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.catch_up(SUBMISSIONS.path(odd_data))
+
+
 def test_stages_chain_while_running(spark, tmp_path):
     """A JSON feed flows through export and ingest into a table that the metrics job can poll."""
     landing = tmp_path / "landing"

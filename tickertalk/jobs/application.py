@@ -7,14 +7,12 @@ from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.times import hour_start
 from tickertalk.functions.wire import encode_post
 from tickertalk.jobs.metrics import PolledMetrics
-from tickertalk.operators.lines import decode_lines, valid_posts
+from tickertalk.operators.lines import POST_FIELDS, decode_lines, valid_posts
 from tickertalk.operators.metrics import headline
 from tickertalk.operators.ordering import first_per_key
 from tickertalk.operators.posts import DEFAULT_COMMUNITY, in_community
 from tickertalk.sources.loads import AppendTable, LineTable
 
-RAW_SCHEMA = "row_id bigint, arrival_batch bigint, title string, created_utc bigint, text string, created_date string"
-
 
 class Application:
     """Runs the four stages in order under one output folder.
@@ -29,7 +27,7 @@ class Application:
         self.community = community
         self.tracked = tracked
         self.lines = LineTable(spark, f"{output}/lines")
-        self.raw = AppendTable(spark, f"{output}/raw_posts", RAW_SCHEMA)
+        self.raw = AppendTable(spark, f"{output}/raw_posts", f"row_id bigint, arrival_batch bigint, {POST_FIELDS}")
         self.polls = PolledMetrics(spark, output, tracked)
 
     def run(self, feed: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ class Application:
             self.raw.commit(valid_posts(decode_lines(_with_envelope(self.lines.read_loads([load])))), load)
 
     def _measure(self) -> None:
-        for load in range(self.polls.metrics.next_load(), self.raw.next_load()):
+        for load in range(self.polls.table.next_load(), self.raw.next_load()):
             # New posts may belong to an hour that already has its row, which is then made anew.
             first_batch = self.raw.read_loads([load]).agg(F.min("arrival_batch")).first()[0] if load else None
             self.polls.add(self.raw.read(before=load + 1), load, replay_from=first_batch)

@@ -1,10 +1,9 @@
 """Loading received traffic into the raw table and the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickertalk.operators.lines import assemble_lines, decode_lines, rejected_lines, valid_posts
-from tickertalk.sources.loads import AppendTable
+from tickertalk.operators.lines import POST_FIELDS, assemble_lines, decode_lines, rejected_lines, valid_posts
+from tickertalk.sources.loads import AppendTable, ArrivalTable
 from tickertalk.sources.scratch import materialize
 
 QUARANTINE_SCHEMA = "line_id bigint, connection_id bigint, reason string, line string"
@@ -26,8 +25,7 @@ class CaptureBackfill:
 
     def __init__(self, spark: SparkSession, output: str):
         line = "connection_id bigint, line_no bigint"
-        post = "title string, created_utc bigint, text string, created_date string, arrival_batch bigint"
-        self.raw = AppendTable(spark, f"{output}/raw_posts", f"{line}, {post}")
+        self.raw = ArrivalTable(spark, f"{output}/raw_posts", f"{line}, {POST_FIELDS}")
         self.quarantine = AppendTable(spark, f"{output}/quarantine", f"{line}, reason string, line string")
 
     def run(self, chunks: DataFrame) -> DataFrame:
@@ -35,6 +33,5 @@ class CaptureBackfill:
         key = ["connection_id", "line_no"]
         decoded = materialize(decode_lines(assemble_lines(chunks)))
         self.quarantine.append_new(rejected_lines(decoded), key)
-        batch = F.lit(self.raw.next_load()).cast("long")
-        self.raw.append_new(valid_posts(decoded).withColumn("arrival_batch", batch), key)
+        self.raw.append_new(valid_posts(decoded), key)
         return self.raw.read().drop("arrival_batch")

@@ -7,15 +7,7 @@ from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.operators.batch_text import SEGMENT_CHARS, text_segments
 from tickertalk.operators.high_water import INITIAL_MARK, accepted_posts, newer_than
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.metrics import (
-    POST_ITEM,
-    TICKER_FIELDS,
-    add_tallies,
-    metric_columns,
-    metric_fields,
-    summarize,
-    tally,
-)
+from tickertalk.operators.metrics import POST_ITEM, add_tallies, metric_columns, metric_fields, summarize, tally
 from tickertalk.sources.loads import AppendTable, KeyedTable
 from tickertalk.sources.tables import RAW_POSTS, spread
 
@@ -32,15 +24,15 @@ class PolledMetrics:
         self.tracked = tracked
         batch = "arrival_batch bigint, high_water string"
         self.texts = AppendTable(spark, f"{output}/texts", f"{batch}, row_id bigint, created_utc bigint, text string")
-        fields = f"{batch}, {metric_fields(tracked)}, {TICKER_FIELDS}, texts_load bigint"
-        self.metrics = KeyedTable(spark, f"{output}/metrics", fields, ["arrival_batch"])
+        fields = f"{batch}, {metric_fields(tracked, with_tickers=True)}, texts_load bigint"
+        self.table = KeyedTable(spark, f"{output}/metrics", fields, ["arrival_batch"])
 
     def poll(self, raw_path: str, replay_from: int | None = None) -> DataFrame:
         """Load the batches after the last stored one, if there are any, and return the metrics table.
 
         With `replay_from`, that batch and all later ones are loaded again and replace their rows.
         """
-        load = self.metrics.next_load()
+        load = self.table.next_load()
         if self.texts.has(load):
             # The last poll stopped between its two commits.
             self._summarize(load)
@@ -74,12 +66,12 @@ class PolledMetrics:
         return rows.selectExpr("arrival_batch AS metric_id", "segment", *counts, "ticker_mentions", "post_text")
 
     def _current(self) -> DataFrame:
-        return self.metrics.read().where("posts IS NOT NULL")
+        return self.table.read().where("posts IS NOT NULL")
 
     def _pending(self, posts: DataFrame, replay_from: int | None) -> tuple[DataFrame, str]:
         """The posts that the next load may accept, and the mark that it starts from."""
         last_batch, mark = None, None
-        if self.metrics.loads():
+        if self.table.loads():
             settled = F.lit(True) if replay_from is None else F.col("arrival_batch") < replay_from
             last_batch, mark = self._current().where(settled).agg(F.max("arrival_batch"), F.max("high_water")).first()
         if last_batch is None:
@@ -97,7 +89,7 @@ class PolledMetrics:
             first_batch = texts.agg(F.min("arrival_batch")).first()[0]
             replayed = self._current().where(F.col("arrival_batch") >= F.lit(first_batch)).select("arrival_batch")
             rows = rows.join(replayed, "arrival_batch", "full")
-        self.metrics.commit(rows, load)
+        self.table.commit(rows, load)
 
 
 class UpsertedMetrics:
@@ -114,15 +106,15 @@ class UpsertedMetrics:
         self.tracked = tracked
         self.with_tickers = with_tickers
         self.tallies = AppendTable(spark, f"{output}/tallies", f"{key} bigint, item string, n bigint")
-        fields = [f"{key} bigint", metric_fields(tracked), *[TICKER_FIELDS] * with_tickers, "loads array<bigint>"]
-        self.metrics = KeyedTable(spark, f"{output}/metrics", ", ".join(fields), [key])
+        fields = f"{key} bigint, {metric_fields(tracked, with_tickers)}, loads array<bigint>"
+        self.table = KeyedTable(spark, f"{output}/metrics", fields, [key])
 
     def add(self, posts: DataFrame, load: int) -> None:
         """Count the posts in as the given load. Loads come in ascending order; a repeated one is ignored."""
-        if self.metrics.has(load):
+        if self.table.has(load):
             return
-        if load < self.metrics.next_load():
-            raise ValueError(f"load {load} is older than the last load of {self.metrics.path}")
+        if load < self.table.next_load():
+            raise ValueError(f"load {load} is older than the last load of {self.table.path}")
         key = [self.key]
         self.tallies.commit(tally(posts, key, self.tracked, self.with_tickers), load)
         tallies = self.tallies.read_loads([load])
@@ -134,19 +126,19 @@ class UpsertedMetrics:
         else:
             tallies = tallies.withColumn("loads", F.array("load"))
         loads = F.expr(f"max(loads) FILTER (WHERE item = '{POST_ITEM}') AS loads")
-        self.metrics.commit(summarize(tallies, key, self.tracked, self.with_tickers, [loads]), load)
+        self.table.commit(summarize(tallies, key, self.tracked, self.with_tickers, [loads]), load)
 
     def read(self) -> DataFrame:
-        return self.metrics.read().drop("loads")
+        return self.table.read().drop("loads")
 
     def changes(self, load: int) -> DataFrame:
         """The table right after a load, with what that load did to each row as `outcome`."""
         outcome = f"if(array_max(loads) < {load}, 'kept', if(size(loads) = 1, 'inserted', 'updated'))"
-        return self.metrics.read(before=load + 1).withColumn("outcome", F.expr(outcome)).drop("loads")
+        return self.table.read(before=load + 1).withColumn("outcome", F.expr(outcome)).drop("loads")
 
     def _loads_of(self, keys: DataFrame) -> list[int]:
         """The numbers of the stored loads that hold tallies of these keys."""
-        if not self.metrics.loads():
+        if not self.table.loads():
             return []
-        rows = self.metrics.read().join(keys, self.key, "left_semi")
+        rows = self.table.read().join(keys, self.key, "left_semi")
         return [row.load for row in rows.select(F.explode("loads").alias("load")).distinct().collect()]

@@ -58,6 +58,8 @@ class RawMerge:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = AppendTable(spark, path, RAW_POSTS.schema)
+        if any(not name.startswith(("load=", "_", ".")) for name in self.table.folder.names("*")):
+            raise ValueError(f"{path} holds files that no merge wrote; seed a new folder from it instead")
 
     def seed(self, posts: DataFrame) -> None:
         """Start the table from existing posts; does nothing once it has been started."""

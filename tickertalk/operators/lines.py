@@ -9,6 +9,8 @@ from tickertalk.functions.times import stored_times
 from tickertalk.functions.wire import parse_post, post_seconds, reject_reason
 from tickertalk.operators.ordering import sum_before
 
+POST_FIELDS = "title string, created_utc bigint, text string, created_date string"
+
 
 def assemble_lines(chunks: DataFrame) -> DataFrame:
     """Join each connection's chunks in order and split them at line feeds.

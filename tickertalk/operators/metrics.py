@@ -30,15 +30,15 @@ DISTINCT_COLUMNS = {"user": "mentioned_users", "community": "referenced_posts",
 REACTIONS = tuple(DISTINCT_COLUMNS.values())
 TOTAL_REACTIONS = " + ".join(REACTIONS) + " AS total_reactions"
 
-TICKER_FIELDS = "ticker_mentions bigint, tickers map<string,bigint>"
-
 
 def metric_columns(tracked: Tracked = DEFAULT_TRACKED) -> list[str]:
     return ["posts", *REACTIONS, *tracked.keywords]
 
 
-def metric_fields(tracked: Tracked = DEFAULT_TRACKED) -> str:
-    return ", ".join(f"{name} bigint" for name in metric_columns(tracked))
+def metric_fields(tracked: Tracked = DEFAULT_TRACKED, with_tickers: bool = False) -> str:
+    """The schema of the figures that `summarize` gives."""
+    fields = ", ".join(f"{name} bigint" for name in metric_columns(tracked))
+    return f"{fields}, ticker_mentions bigint, tickers map<string,bigint>" if with_tickers else fields
 
 
 def enrich(posts: DataFrame, tracked: Tracked = DEFAULT_TRACKED, text: str = "text") -> DataFrame:

@@ -25,14 +25,15 @@ def top_per_group(frame: DataFrame, group: Sequence[str], count: int, *order: Co
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(frame: DataFrame, key: Sequence[str | Column], order: str, *extra: Column) -> DataFrame:
+def first_per_key(frame: DataFrame, key: Sequence[str], order: str, *extra: Column) -> DataFrame:
     """The row with the lowest `order` of every key, plus any further aggregates over the key.
 
     An aggregate rather than a window, so that copies collapse before the shuffle.
     """
-    first = F.min_by(F.struct(*frame.columns), order).alias("first")
-    grouped = frame.groupBy(*key).agg(first, *extra)
-    return grouped.select("first.*", *grouped.columns[len(key) + 1 :])
+    first = F.min_by(F.struct([name for name in frame.columns if name not in key]), order)
+    grouped = frame.groupBy(*key).agg(first.alias("first"), *extra)
+    in_place = [name if name in key else f"first.{name}" for name in frame.columns]
+    return grouped.selectExpr(*in_place, *grouped.columns[len(key) + 1 :])
 
 
 def sum_before(frame: DataFrame, order: str, columns: Mapping[str, str], group: Sequence[str] = ()) -> DataFrame:

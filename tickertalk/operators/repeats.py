@@ -15,8 +15,8 @@ DELIVERY_COLUMNS = ["delivery_id", "id", "connection_id", "received_at"]
 
 def first_copies(posts: DataFrame) -> DataFrame:
     """The first stored row of every `post_id`, with its number of `copies`; rows without an id all stay."""
-    anonymous = F.expr("CASE WHEN post_id IS NULL THEN row_id END AS anonymous")
-    return first_per_key(posts, ["post_id", anonymous], "row_id", F.count("*").alias("copies"))
+    keyed = posts.withColumn("anonymous", F.expr("if(post_id IS NULL, row_id, NULL)"))
+    return first_per_key(keyed, ["post_id", "anonymous"], "row_id", F.count("*").alias("copies")).drop("anonymous")
 
 
 def audit_connections(feed: DataFrame) -> DataFrame:

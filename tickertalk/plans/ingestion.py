@@ -8,7 +8,7 @@ from tickertalk.operators.posts import DEFAULT_COMMUNITY
 from tickertalk.operators.repeats import audit_connections
 from tickertalk.plans import sql
 from tickertalk.sources.scratch import scratch_path
-from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS, WIRE_CHUNKS, WIRE_LINES
+from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS, WIRE_CHUNKS, WIRE_LINES, spread
 from tickertalk.streaming.feed import ExpiringDedup, FeedExport, FirstDeliveries
 from tickertalk.streaming.wire import Ingest, LineAssembly, TextIngest
 
@@ -111,4 +111,4 @@ def capture_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wire_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every received line that cannot become a post, with the reason."""
-    return quarantine_lines(WIRE_LINES.load(spark, data_dir), scratch_path(spark, "quarantine"))
+    return quarantine_lines(spread(WIRE_LINES.load(spark, data_dir), "line_id"), scratch_path(spark, "quarantine"))

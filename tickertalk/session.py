@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark removes a checkpoint once no frame uses it, which long-running streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job of many steps overflows the default cache, and a stream would recompile it every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,6 +19,7 @@ class AppendTable:
     """Every load adds rows. Any Parquet reader can read the folder as it is."""
 
     file_format = "parquet"
+    numbered_by = "load"
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -29,43 +30,59 @@ class AppendTable:
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the committed loads, ascending."""
-        numbers = sorted(int(name.removeprefix("load=")) for name in self.folder.names("load=*"))
+        numbers = sorted(int(name.partition("=")[2]) for name in self.folder.names(self._name("*")))
         return [number for number in numbers if before is None or number < before]
 
     def next_load(self) -> int:
         return max(self.loads(), default=-1) + 1
 
     def has(self, load: int) -> bool:
-        return (self.folder / f"load={load}").exists()
+        return (self.folder / self._name(load)).exists()
 
     def commit(self, rows: DataFrame, load: int) -> None:
         """Store the rows as the given load, unless an earlier attempt already has."""
-        target = self.folder / f"load={load}"
+        target = self.folder / self._name(load)
         if not target.exists():
             with target.staged() as draft:
                 rows.selectExpr(*self.columns).write.format(self.file_format).save(draft)
             self._committed(target)
 
-    def _committed(self, load: Folder) -> None:
-        """Called with each load that this object has written."""
-
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         """The rows of the given loads, with the load number as column `load`."""
         schema = f"{self.schema}, load bigint"
         if not loads:
             return empty_table(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/load={load}" for load in loads])
+        return reader.load([f"{self.path}/{self._name(load)}" for load in loads])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given load."""
         return self.read_loads(self.loads(before)).drop("load")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add, as the next load, the rows whose key is not stored yet; return that load's number."""
-        load = self.next_load()
-        self.commit(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"), load)
-        return load
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add, as the next load, the rows whose key is not stored yet."""
+        self.commit(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"), self.next_load())
+
+    def _name(self, load: int | str) -> str:
+        return f"{self.numbered_by}={load}"
+
+    def _committed(self, load: Folder) -> None:
+        """Called with each load that this object has written."""
+
+
+class ArrivalTable(AppendTable):
+    """Every load is one `arrival_batch` and its folder is named so, which lets a poll skip the old ones."""
+
+    numbered_by = "arrival_batch"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, arrival_batch bigint")
+
+    def commit(self, rows: DataFrame, load: int) -> None:
+        super().commit(rows.withColumn("arrival_batch", F.lit(load).cast("long")), load)
+
+    def read_loads(self, loads: Sequence[int]) -> DataFrame:
+        return super().read_loads(loads).withColumn("load", F.col("arrival_batch"))
 
 
 class LineTable(AppendTable):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertalk.operators.ordering import first_per_key
 from tickertalk.session import configured, is_single_machine
+from tickertalk.sources.files import Folder
 from tickertalk.sources.loads import AppendTable
 from tickertalk.sources.tables import Table, too_few_splits
 
@@ -88,10 +89,14 @@ class StreamJob:
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run on any stream with the source's columns: every `interval`, or else until it is caught up."""
+        checkpoint = Folder(self.spark, f"{self.output}/_checkpoint")
+        if not checkpoint.exists() and self.table.loads():
+            # A new stream would count from 0 again and take its first micro-batches for stored already.
+            raise FileNotFoundError(f"{self.output} holds tables but not the checkpoint that belongs to them")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._process).trigger(**trigger)
         with configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
-            return writer.start(checkpointLocation=f"{self.output}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint.path)
 
     def follow(
         self, path: str, interval: str | None = None, max_files: int | None = None, file_format: str | None = None

@@ -24,6 +24,7 @@ class BatchMetrics(StreamJob):
     def __init__(self, spark: SparkSession, output: str, tracked: Tracked = DEFAULT_TRACKED):
         super().__init__(spark, output)
         self.metrics = UpsertedMetrics(spark, output, "arrival_batch", tracked)
+        self.table = self.metrics.table
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrival_batch", "text")

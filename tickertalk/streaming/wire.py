@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickertalk.functions.text import has_text
 from tickertalk.jobs.ingest import QUARANTINE_SCHEMA
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.lines import assemble_lines, decode_lines, rejected_lines, valid_posts
-from tickertalk.sources.loads import AppendTable, KeyedTable, SnapshotTable
+from tickertalk.operators.lines import POST_FIELDS, assemble_lines, decode_lines, rejected_lines, valid_posts
+from tickertalk.sources.loads import AppendTable, ArrivalTable, KeyedTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
 from tickertalk.sources.tables import JSON_LINES, WIRE_CHUNKS, WIRE_LINES
 from tickertalk.streaming.base import StreamJob, cached
@@ -16,7 +16,8 @@ from tickertalk.streaming.base import StreamJob, cached
 class LineAssembly(StreamJob):
     """Appends whole lines to `lines` from chunks that arrive in order of `chunk_id`.
 
-    Each connection's unfinished line is kept in `tails` and goes in front of its next chunks.
+    Each connection's unfinished line is kept in `tails` and goes in front of its next chunks. A chunk
+    from behind that point is a copy, or has come too late to be fitted in, and goes to `set_aside`.
     """
 
     source = WIRE_CHUNKS
@@ -26,6 +27,7 @@ class LineAssembly(StreamJob):
         line = "connection_id bigint, line_no bigint, line string"
         self.table = AppendTable(spark, f"{output}/lines", line)
         self.tails = KeyedTable(spark, f"{output}/tails", f"{line}, chunk_id bigint", ["connection_id"])
+        self.set_aside = AppendTable(spark, f"{output}/set_aside", WIRE_CHUNKS.schema)
 
     def store(self, rows: DataFrame, load: int) -> None:
         lines = materialize(assemble_lines(self._after_tails(rows, load) if load else rows))
@@ -37,8 +39,9 @@ class LineAssembly(StreamJob):
         active = chunks.select("connection_id").distinct()
         tails = materialize(self.tails.read(before=load).join(active, "connection_id", "left_semi"))
         positions = tails.selectExpr("connection_id", "chunk_id AS last_chunk")
-        fresh = lookup_join(chunks, positions, ["connection_id"], "chunk_id", "left")
-        fresh = fresh.where("last_chunk IS NULL OR chunk_id > last_chunk").drop("last_chunk")
+        placed = lookup_join(chunks, positions, ["connection_id"], "chunk_id", "left")
+        self.set_aside.commit(placed.where("chunk_id <= last_chunk"), load)
+        fresh = placed.where("last_chunk IS NULL OR chunk_id > last_chunk").drop("last_chunk")
         carried = tails.selectExpr("chunk_id", "connection_id", "line AS payload", "line_no - 1 AS skipped_lines")
         return fresh.unionByName(carried, allowMissingColumns=True)
 
@@ -55,9 +58,7 @@ class Ingest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        arrival = "row_id bigint, arrival_batch bigint, stored_at timestamp"
-        post = "title string, created_utc bigint, text string, created_date string"
-        self.table = AppendTable(spark, f"{output}/raw_posts", f"{arrival}, {post}")
+        self.table = ArrivalTable(spark, f"{output}/raw_posts", f"row_id bigint, stored_at timestamp, {POST_FIELDS}")
         self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ class Ingest(StreamJob):
         with cached(rows):
             self.quarantine.commit(rejected_lines(rows), load)
             posts = valid_posts(rows).withColumnsRenamed({"line_id": "row_id", "received_at": "stored_at"})
-            self.table.commit(posts.withColumn("arrival_batch", F.lit(load).cast("long")), load)
+            self.table.commit(posts, load)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("row_id AS line_id", "title", "created_utc", "text", "created_date")
