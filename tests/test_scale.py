@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.expected import QUERIES, assert_is_result_of
-from tests.support.tables import assert_same_rows, frame, instant
+from tests.support.tables import assert_same_rows, frame, instant, write_folder
 from tickertalk.operators import graphs
 from tickertalk.operators.batch_text import text_segments
 from tickertalk.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
@@ -43,6 +43,26 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, odd_data, nothing_fit
     assert_is_result_of(name, QUERIES[name](spark, odd_data), odd_data)
 
 
+@pytest.fixture(scope="module")
+def giant_post(tmp_path_factory) -> str:
+    """One made-up post of over a million characters, in which nearly every mention is different."""
+    text = " ".join(f"/u/name{i} /r/place{i} https://host{i}.test GME again again" for i in range(20_000))
+    post = {"row_id": 1, "arrival_batch": 0, "community": "stocks", "created_utc": 0, "text": text}
+    return write_folder(tmp_path_factory.mktemp("giant"), {RAW_POSTS: [post]})
+
+
+@pytest.mark.parametrize(
+    "name", ["batch_metrics", "url_host_counts", "community_reference_edges", "document_term_counts", "cloud_weights"]
+)
+def test_a_giant_post_is_read_whole(spark, giant_post, name):
+    assert assert_is_result_of(name, QUERIES[name](spark, giant_post), giant_post) > 0
+
+
+def test_the_users_of_a_giant_post_form_one_group(spark, giant_post):
+    groups = QUERIES["user_comention_groups"](spark, giant_post).groupBy("group_name", "group_size").count()
+    assert_same_rows(groups, [("name0", 20_000, 20_000)])
+
+
 def test_a_long_stop_list_is_joined_instead_of_inlined(spark, odd_data, nothing_fits):
     result = term_lists(RAW_POSTS.load(spark, odd_data), STOP_WORDS.load(spark, odd_data), max_inline=2)
     assert_is_result_of("tokenize_posts", result, odd_data)

@@ -40,14 +40,18 @@ def numbered_entities(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def explode_with_firsts(frame: DataFrame, items: str, name: str) -> DataFrame:
+def explode_with_firsts(frame: DataFrame, items: str, name: str, field: str | None = None) -> DataFrame:
     """Explode an array column, marking as `first_in_post` one occurrence of each value per row.
 
-    Counting the marks gives the number of posts with a value, without a shuffle by post.
+    Counting the marks gives the number of posts with a value, without a shuffle by post. For
+    structs, `field` names their first field, which is then the value.
     """
+    path = f".{field}" if field else ""
+    is_first = F.expr(f"pos = 0 OR {name}{path} != {items}[pos - 1]{path}")
     in_order = frame.withColumn(items, F.sort_array(items))
+    # An inner explode would make Spark compute the array a second time, in a filter.
     exploded = in_order.select("*", F.posexplode_outer(items).alias("pos", name)).where("pos IS NOT NULL")
-    return exploded.withColumn("first_in_post", F.expr(f"pos = 0 OR {name} != {items}[pos - 1]")).drop(items, "pos")
+    return exploded.withColumn("first_in_post", is_first).drop(items, "pos")
 
 
 def distinct_totals(posts: DataFrame, batch: str = "arrival_batch") -> DataFrame:
@@ -79,15 +83,11 @@ def most_mentioned(posts: DataFrame, count: int = 100) -> DataFrame:
 
 def host_counts(posts: DataFrame) -> DataFrame:
     """Per linked `host`, its links, distinct URLs, posts and communities."""
-    links = (
-        posts.select("community", urls("text").alias("url"))
-        .withColumn("hosts", F.transform("url", url_host))
-        .selectExpr("community", "hosts", "posexplode_outer(url) AS (pos, url)")
-        .withColumn("host", F.get("hosts", "pos"))
-        .withColumn("first_in_post", F.expr("array_position(hosts, host) = pos + 1"))
-    )
+    links = F.transform(urls("text"), lambda url: F.struct(url_host(url).alias("host"), url.alias("url")))
     return (
-        links.where("host != ''")
+        explode_with_firsts(posts.select("community", links.alias("links")), "links", "link", "host")
+        .select("link.*", "community", "first_in_post")
+        .where("host != ''")
         .groupBy("host")
         .agg(
             F.count("*").alias("links"),

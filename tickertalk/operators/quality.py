@@ -7,7 +7,6 @@ from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.text import has_text
 from tickertalk.functions.times import DAY, HOUR, MICROS, created_date, floor_div, instant_day, valid_seconds
 from tickertalk.operators.metrics import REACTIONS, enrich
-from tickertalk.sources.scratch import materialize
 
 
 def daily_defects(posts: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def outages(posts: DataFrame, min_seconds: int = HOUR) -> DataFrame:
     slots = posts.groupBy(floor_div(F.unix_micros("stored_at"), min_seconds * MICROS).alias("slot")).agg(
         F.min("stored_at").alias("gap_end"), F.max("stored_at").alias("last")
     )
-    gaps = materialize(
+    gaps = (
         slots.select(F.lag("last").over(Window.orderBy("slot")).alias("gap_start"), "gap_end")
         .withColumn("micros", F.unix_micros("gap_end") - F.unix_micros("gap_start"))
         .where(F.col("micros") > min_seconds * MICROS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertalk.functions.arrays import occurrences
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked, top_stock
 from tickertalk.functions.labels import SENTIMENTS
-from tickertalk.functions.times import HOUR, event_time, valid_seconds
+from tickertalk.functions.times import HOUR, event_time, floor_div, valid_seconds
 from tickertalk.operators.ordering import top
 from tickertalk.sources.tables import one_row
 
@@ -54,15 +54,22 @@ def hourly_trend(
     spike_minimum: int = 5,
 ) -> DataFrame:
     """Mentions per `stock` and `hour_start`; a spike is well above the mean of the hours before."""
-    # Both windows run over hourly counts, which grow with the calendar and not with the posts.
-    hours = ticker_rows(posts, ["hour_start"], tracked).groupBy("stock", "hour_start")
-    before = Window.partitionBy("stock").orderBy(F.expr(f"hour_start DIV {HOUR}")).rangeBetween(-prior_hours, -1)
+    # Hours come in blocks as long as the look back. Each hour is lent to the next block too, so no
+    # window holds more than two blocks.
+    before = Window.partitionBy("stock", "block").orderBy("hour").rangeBetween(-prior_hours, -1)
+    own_block = floor_div("hour", prior_hours)
     mentions, prior = F.col("mentions"), F.col("prior_mentions")
     return (
-        hours.agg(F.sum("mentions").alias("mentions"))
+        ticker_rows(posts, ["hour_start"], tracked)
+        .groupBy("stock", "hour_start")
+        .agg(F.sum("mentions").alias("mentions"))
         .withColumn("share", mentions / F.sum("mentions").over(Window.partitionBy("hour_start")))
+        .withColumn("hour", floor_div("hour_start", HOUR))
+        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
         .withColumn("prior_mentions", F.coalesce(F.sum("mentions").over(before), F.lit(0)))
+        .where(F.col("block") == own_block)
         .withColumn("is_spike", (mentions >= spike_minimum) & (mentions * prior_hours > prior * spike_factor))
+        .drop("hour", "block")
     )
 
 

@@ -9,18 +9,19 @@ from tickertalk.session import is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    if current := context.getCheckpointDir():
-        return current
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder is None and not is_single_machine(spark):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tickertalk-"))
-    return context.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if folder is None:
+        if not is_single_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tickertalk-")
+    if in_use is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

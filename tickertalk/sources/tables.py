@@ -1,5 +1,6 @@
 """The input tables, and how to read one as a batch or as a stream."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickertalk.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     """The columns, computed once. Unlike `createDataFrame` this needs no Python worker."""
@@ -65,6 +68,8 @@ class Table:
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         folder = Folder(spark, path)
+        if not folder.exists():
+            logger.warning("%s does not exist yet; the stream has no rows until it does", path)
         if not folder.is_folder():
             # The file source insists on an existing folder, unless it is given a pattern.
             path = f"{folder.path[:-1]}[{folder.path[-1]}]"
