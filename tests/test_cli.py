@@ -59,6 +59,12 @@ def test_streaming_job_runs(spark, odd_data, tmp_path, capsys, name):
     assert printed_rows(capsys) > 0
 
 
+def test_finishing_closes_the_open_hours(spark, odd_data, tmp_path):
+    source = tables.RAW_POSTS.path(odd_data)
+    main(["stream", "window-metrics", "--input", source, "--output", str(tmp_path), "--finish"])
+    assert_is_result_of("stream_window_metrics", spark.read.parquet(str(tmp_path / "hours")).drop("load"), odd_data)
+
+
 def test_own_tickers_and_keywords_reach_the_dashboard(spark, odd_data, tmp_path, capsys):
     tracked = ["--tickers", "BRK.B", "--keywords", "boss_count=boss"]
     main(["run", "poll", "--input", tables.RAW_POSTS.path(odd_data), "--output", str(tmp_path), *tracked])

@@ -194,7 +194,7 @@ def _run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job_class, options = STREAM_JOBS[args.job]
     job = job_class(spark, args.output, **{name: arguments[name]() for name in options})
     job.follow(args.input, args.interval, args.max_files, args.format).awaitTermination()
-    return job.result()
+    return job.finish() if args.finish else job.result()
 
 
 def _summary(documented: Callable) -> str:
@@ -234,7 +234,9 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--interval", help='keep running, as in "30 seconds"; by default stop when caught up')
         stream.add_argument("--max-files", type=int, help="the most files to take into one micro-batch")
         stream.add_argument("--format", choices=("parquet", "json"), help="the format of the input files")
-        stream.set_defaults(action=_run_stream)
+        stream.set_defaults(action=_run_stream, finish=False)
+        if job is metrics.WindowMetrics:
+            stream.add_argument("--finish", action="store_true", help="no more posts will come: close the open hours")
     return parser
 
 
