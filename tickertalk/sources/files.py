@@ -27,6 +27,10 @@ class Folder:
         other.path, other._path, other._made_here = path, self._parse(path), False
         return other
 
+    def uri(self) -> str:
+        """The location with its scheme, for readers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
