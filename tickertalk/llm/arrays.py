@@ -60,3 +60,20 @@ def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def group_sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the integers in each of so many numbered groups."""
+    return np.bincount(groups, values, count).astype(np.int64)
+
+
+def group_minima(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    minima = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(minima, groups, values)
+    return minima

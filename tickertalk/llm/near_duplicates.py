@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickertalk.llm.arrays import list_array, list_parts, offsets_of
 from tickertalk.llm.bottom_k import Resemblance, link_sets, shingle_sets
 from tickertalk.llm.components import smallest_reachable, with_component
-from tickertalk.llm.tables import look_up, one_per_id, share_of, stored, texts_by_id
+from tickertalk.llm.tables import look_up, one_per_id, per_group, share_of, stored, texts_by_id
 from tickertalk.llm.text import bounded_batches
 
 TILE_SHINGLES = 60_000
@@ -205,4 +205,4 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFra
         return pa.table({"node": before[before != after], "other": after[before != after]})
 
     filled = tiles.join(sets.select("doc_id", "shingles"), "doc_id")
-    return filled.groupBy("hub", "tile").applyInArrow(link, "node long, other long")
+    return per_group(filled, ["hub", "tile"], link, "node long, other long")

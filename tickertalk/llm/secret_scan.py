@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertalk.llm.tables import let
+
 # The well-known shapes: a value assigned to a telling name, a cloud access key id, and a long hex string.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHORTEST_ASSIGNED = 8
@@ -73,14 +75,14 @@ def find_secrets(text: Column | str, rule: EntropyRule = EntropyRule()) -> Colum
             "assign": assigned,
             "access": _matches_within(candidates, ACCESS_KEY),
             "hex": _matches_within(candidates, HEX_KEY),
-            "entropy": _let(unlisted, lambda strings: _random_runs(strings, rule)),
+            "entropy": let(unlisted, lambda strings: _random_runs(strings, rule)),
         }
         return F.concat(*(_labelled(matches, rank, kind) for rank, (kind, matches) in enumerate(found.items())))
 
     # One pass over the text finds the few strings that are long enough for any of the other kinds.
     letter = _any_of(string.ascii_letters + string.digits + "".join(each.alphabet for each in rule.classes))
     candidates = _matches(text, f"(?<!{letter}){letter}{{{min(rule.window, SHORTEST_ACCESS_KEY)},}}")
-    spans = F.sort_array(_let(candidates, by_kind))
+    spans = F.sort_array(let(candidates, by_kind))
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 
@@ -98,9 +100,9 @@ def mask_secrets(text: Column | str, rule: EntropyRule = EntropyRule(), mask: st
         def cut(characters: Column) -> Column:
             return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap[0] + 1, gap[1] - gap[0]), ""))
 
-        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_let(F.split(text, ""), cut), mask))
+        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(let(F.split(text, ""), cut), mask))
 
-    return _let(find_secrets(text, rule), masked)
+    return let(find_secrets(text, rule), masked)
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -130,7 +132,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, advance)["least"]
 
     codes = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    return math.log2(window) - _let(codes, slide) / window
+    return math.log2(window) - let(codes, slide) / window
 
 
 def _random_runs(candidates: Column, rule: EntropyRule) -> Column:
@@ -176,7 +178,7 @@ def _matches(text: Column, pattern: str, group: int = 0, origin: Column | int =
             lambda value, end: F.struct((origin + end - F.length(value)).alias("start"), value.alias("value")),
         )
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _matches_within(candidates: Column, pattern: str) -> Column:
@@ -194,9 +196,4 @@ def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Colum
     def passes(values: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
-    return _let(numbers, lambda values: F.aggregate(passes(values), values, double))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(numbers, lambda values: F.aggregate(passes(values), values, double))

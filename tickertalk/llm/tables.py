@@ -1,7 +1,8 @@
 """Reading the corpus tables, and keeping intermediate results where they outlive an executor."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: s
     return facts.join(stored(lookup, "lookup"), on if isinstance(on, str) else list(on), how)
 
 
+def per_group(frame: DataFrame, key: Sequence[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """The rows that any callable makes of each group. The caller sees to it that groups are bounded."""
+
+    def apply(rows: pa.Table) -> pa.Table:
+        return step(rows)
+
+    return frame.groupBy(*key).applyInArrow(apply, schema)
+
+
 def one_per_id(frame: DataFrame, key: str, *order: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest by the `order` columns.
 
@@ -55,3 +65,8 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 def share_of(count: Column | str | int, *key: Column | str) -> Column:
     """Which of `count` equal shares a row falls in, by the hash of its key."""
     return F.pmod(F.xxhash64(*key), F.lit(count) if isinstance(count, int) else count)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
