@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from tickertalk.llm import quality
 from tickertalk.llm.decontamination import contamination
+from tickertalk.llm.embedding_duplicates import group_embeddings
+from tickertalk.llm.language_model import score_texts
+from tickertalk.llm.main_text import extract_main_text
 from tickertalk.llm.near_duplicates import group_near_duplicates
 from tickertalk.llm.packing import pack_documents
 from tickertalk.llm.positional_index import PositionalIndex
+from tickertalk.llm.repeated_passages import remove_repeats
 from tickertalk.llm.secret_scan import find_secrets
 from tickertalk.llm.tables import load, stored
 from tickertalk.llm.token_ids import read_tokenizer
+from tickertalk.llm.warc import read_archive, write_archive
+from tickertalk.sources.scratch import scratch_path
 from tickertalk.sources.tables import spread
 
 QUALITY_THRESHOLD = 0.7
@@ -54,6 +60,17 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every web page's article by taking away the template of its host."""
+    texts = extract_main_text(spread(load(spark, data_dir, "pages"), "page_id"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a Pitman-Yor language model that nine in ten of them teach."""
+    return score_texts(_documents(spark, data_dir), held_out=_in_fold(10, 0))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document, cut only if it is too long, in as few training sequences as can be found."""
     return pack_documents(_documents(spark, data_dir), read_tokenizer(TOKENIZER_FILE), END_ID, SEQUENCE_IDS)
@@ -117,3 +134,53 @@ SELECT id AS doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item)
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, count(hit) > 0 AS contaminated
 FROM (SELECT id, len(w) AS n_words FROM words WHERE NOT is_item) LEFT JOIN hits USING (id) GROUP BY id, n_words
 """
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 100 bytes that occurred before, and sum up what is left."""
+    return remove_repeats(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that have a cosine of 0.98, and keep one of each group."""
+    return group_embeddings(load(spark, data_dir, "embeddings"))
+
+
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x != 0 FOR x IN embedding])),
+pairs AS MATERIALIZED (
+    SELECT a.vec_id AS a, b.vec_id AS b, a.v AS u, b.v FROM usable a JOIN usable b
+    ON a.label = b.label AND len(a.v) = len(b.v) AND a.vec_id != b.vec_id),
+links AS MATERIALIZED (SELECT a, b FROM pairs WHERE list_cosine_similarity(u, v) >= 0.98),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON other = a)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+    vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to a web archive that stores equal payloads once, and list what it reads back as."""
+    path = scratch_path(spark, "archive")
+    write_archive(load(spark, data_dir, "pages"), path)
+    return read_archive(spark, path).drop("url", "payload")
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+originals AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS original
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
+FROM originals
+"""
