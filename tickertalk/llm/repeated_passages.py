@@ -25,7 +25,7 @@ from tickertalk.llm.anchors import homed_passages
 from tickertalk.llm.arrays import mix, ranges, run_offsets, run_starts
 from tickertalk.llm.blocks import pack, unpack
 from tickertalk.llm.suffix_arrays import Run, common_prefixes, eight_bytes, merge_runs, suffix_array
-from tickertalk.llm.tables import let, per_group, share_of, stored, texts_by_id
+from tickertalk.llm.tables import join_by_id, let, per_group, share_of, stored, texts_by_id
 from tickertalk.llm.text import text_bytes
 
 REPEAT_BYTES = 100
@@ -57,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int
     across = per_group(runs, ["home", "share"], partial(_merge_share, length), "doc_id long, start long, end long")
     spans = found.where("doc_id IS NOT NULL").select("doc_id", "start", "end").union(across)
 
-    marked = texts.join(stored(_maximal(spans), "spans"), "doc_id", "left")
+    marked = join_by_id(texts, stored(_maximal(spans), "spans"), "left")
     return marked.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -85,7 +85,7 @@ def _shards(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     def cut(text: Column) -> Column:
         return F.transform("routes", lambda each: each.withField("text", F.substr(text, each["start"] + 1, each["size"])))
 
-    return texts.join(routes, "doc_id").select("doc_id", F.inline(let(F.col("text"), cut))).drop("size")
+    return join_by_id(texts, routes).select("doc_id", F.inline(let(F.col("text"), cut))).drop("size")
 
 
 def _search_shard(length: int, passages: pa.Table) -> pa.Table:

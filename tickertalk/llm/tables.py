@@ -36,6 +36,14 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: s
     return facts.join(stored(lookup, "lookup"), on if isinstance(on, str) else list(on), how)
 
 
+def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """Join large rows to small ones on `doc_id`, without sorting the large ones.
+
+    The small side grows with the corpus and its compressed files understate it, so it is never broadcast.
+    """
+    return wide.join(narrow.hint("shuffle_hash"), "doc_id", how)
+
+
 def per_group(frame: DataFrame, key: Sequence[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The rows that any callable makes of each group. The caller sees to it that groups are bounded."""
 
