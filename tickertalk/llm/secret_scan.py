@@ -125,7 +125,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
                 lambda count, code: count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int"),
             )
             gained = steps[before["counts"][entering] + (~entering.eqNullSafe(leaving)).cast("int")]
-            total = before["total"] + gained - F.coalesce(steps[before["counts"][leaving]], F.lit(0.0))
+            total = before["total"] + gained - F.coalesce(F.get(steps, F.get(before["counts"], leaving)), F.lit(0.0))
             return state(counts, total, F.least(before["least"], F.when(place >= window - 1, total)))
 
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(math.inf))
