@@ -47,7 +47,7 @@ def token_of(name: str, parent: int = 0) -> int:
 class Element:
     """A block element, which holds the blocks `first` to `end` of its page.
 
-    Siblings of one `kind` share a `token` too, unless they are nameless containers, which only their
+    Siblings of one `kind` share a `token` too, unless they are nameless parts of a layout, which only their
     place tells apart. `furniture` is certain and inherited, while `suspect` comes from a name.
     """
 
@@ -145,7 +145,7 @@ class Page:
         names = _STATE_CLASS.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}") if attributes else ""
         words, role = [word.lower() for word in _WORD.findall(names)], attributes.get("role")
         token = kind = token_of(" ".join(["<", tag, *words]), self._open.token)
-        if tag in ("div", "td") and not words:
+        if tag in ("div", "table", "tr", "td") and not words:
             self._siblings[self._open, kind] += 1
             token = token_of(f"<{self._siblings[self._open, kind]}", kind)
         element = Element(tag, self._open, kind, token, len(self.blocks))
