@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,26 +21,37 @@ def _refuse(constant: str) -> None:
     raise ValueError(constant)
 
 
+class _Number(NamedTuple):
+    spelling: str
+
+
 def parse_line(line: str) -> str | tuple:
     """The reason for rejecting a line, or its title, time, text and date."""
     try:
-        post = json.loads(line, parse_constant=_refuse)
+        post = json.loads(line, parse_constant=_refuse, parse_float=_Number, parse_int=_Number)
     except ValueError:
         return "bad_json"
     if not isinstance(post, dict):
         return "not_object"
     time = post.get("created_utc")
-    if time is not None and type(time) not in (int, float):
+    if time is not None and not isinstance(time, _Number):
         return "bad_time"
+    time = time and float(time.spelling)
     seconds = int(time) if time is not None and -1 < time < 253_402_300_800 else None
     date = None if seconds is None else instant(seconds).strftime("%Y-%m-%d %H:%M:%S")
     return _as_text(post.get("title")), seconds, _as_text(post.get("text")), date
 
 
 def _as_text(value: object) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _as_json(value)
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(_as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_as_json(key)}:{_as_json(item)}" for key, item in value.items()) + "}"
+    return value.spelling if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
 
 
 def _parsed_lines(data_dir: str) -> list[tuple[dict, str | tuple]]:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertalk.functions.exact_json import bound, decoded_string, members
+
 # Spark's JSON reader accepts single quotes and NaN unless told otherwise.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -12,6 +14,9 @@ STRICT_JSON = {
 
 WIRE_POST = "title string, created_utc double, text string"
 
+# What a number, array or object can look like once Spark's parser has written it out again.
+_RESPELLED = r"""^(?:[-0-9.E]++$|"-?Infinity"$|\[[-0-9"tfn\[{]|\{")"""
+
 
 def encode_post(*extra: Column | str) -> Column:
     """A feed row as one JSON line. Nulls and non-finite times are written as null."""
@@ -32,22 +37,36 @@ def is_one_json_value(line: Column | str) -> Column:
     return F.slice(items, 2, 2).eqNullSafe(F.array(mark))
 
 
-def parse_post(line: Column | str) -> Column:
-    """The three fields of a line. The time stays a variant, so that "5" and 5 can be told apart."""
+def parse_quickly(line: Column | str) -> Column:
+    """The three fields by Spark's parser. The time stays a variant, so that "5" and 5 can be told apart."""
     return F.from_json(line, "title string, created_utc variant, text string, unreadable string", STRICT_JSON)
 
 
-def post_seconds(post: Column) -> Column:
-    """The time of a parsed post as a number."""
-    return F.try_variant_get(post["created_utc"], "$", "double")
+def judge_post(line: str, quick: Column) -> Column:
+    """A non-blank line's `title`, `created_utc` and `text`, or the `reason` why it cannot become a post.
 
-
-def reject_reason(line: Column, post: Column) -> Column:
-    """Why a non-blank line cannot become a post, or null if it can."""
-    time_type = F.coalesce(F.schema_of_variant(post["created_utc"]), F.lit("VOID"))
-    bad_time = post["unreadable"].isNotNull() | ~time_type.rlike("^(VOID|BIGINT|DOUBLE|DECIMAL)")
-    return (
-        F.when(~is_one_json_value(line), "bad_json")
-        .when(~line.rlike(r"^\s*\{"), "not_object")
-        .when(bad_time, "bad_time")
+    `quick` is the line's `parse_quickly`, which stands if it plainly found a post. Any other line is read
+    again exactly, so that no limit or respelling of that parser shows in the result.
+    """
+    time_type = F.coalesce(F.schema_of_variant(quick["created_utc"]), F.lit("VOID"))
+    is_plain = quick["unreadable"].isNull() & time_type.rlike("^(VOID|BIGINT|DOUBLE|DECIMAL)")
+    for name in ("title", "text"):
+        is_plain &= quick[name].isNull() | ~quick[name].rlike(_RESPELLED)
+    post = F.struct(
+        quick["title"].alias("title"),
+        F.try_variant_get(quick["created_utc"], "$", "double").alias("created_utc"),
+        quick["text"].alias("text"),
+        F.lit(None).cast("string").alias("reason"),
     )
+    return F.when(is_plain & F.col(line).rlike(r"^\s*\{") & is_one_json_value(line), post).otherwise(_judge_exactly(line))
+
+
+def _judge_exactly(line: str) -> Column:
+    def text_of(member: str) -> str:
+        return f"""if({member} LIKE '"%', {decoded_string(member)}, if({member} = 'null', NULL, {member}))"""
+
+    reason = f"""CASE WHEN NOT found.is_valid THEN 'bad_json' WHEN {line} NOT RLIKE r'^\\s*[{{]' THEN 'not_object'
+        WHEN found.created_utc NOT RLIKE '^[-0-9n]' THEN 'bad_time' END"""
+    post = f"""struct({text_of("found.title")} AS title, try_cast(found.created_utc AS double) AS created_utc,
+        {text_of("found.text")} AS text, {reason} AS reason)"""
+    return F.expr(bound("found", members(line, ("title", "created_utc", "text")), post))

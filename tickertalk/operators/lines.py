@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tickertalk.functions.arrays import once
 from tickertalk.functions.text import has_text
 from tickertalk.functions.times import stored_times
-from tickertalk.functions.wire import parse_post, post_seconds, reject_reason
+from tickertalk.functions.wire import judge_post, parse_quickly
+from tickertalk.operators.joins import lookup_join
 from tickertalk.operators.ordering import sum_before
+from tickertalk.sources.scratch import materialize
 
 POST_FIELDS = "title string, created_utc bigint, text string, created_date string"
 
@@ -44,17 +46,26 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
     )
 
 
+def resume_chunks(chunks: DataFrame, tails: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Continue from the unfinished lines that `assemble_lines` left.
+
+    Returns what to assemble next, which is the later chunks behind their connections' tails, and
+    apart from that the chunks from before a tail's end.
+    """
+    tails = materialize(tails.join(chunks.select("connection_id").distinct(), "connection_id", "left_semi"))
+    positions = tails.selectExpr("connection_id", "chunk_id AS last_chunk")
+    placed = lookup_join(chunks, positions, ["connection_id"], "chunk_id", "left")
+    fresh = placed.where("last_chunk IS NULL OR chunk_id > last_chunk").drop("last_chunk")
+    carried = tails.selectExpr("chunk_id", "connection_id", "line AS payload", "line_no - 1 AS skipped_lines")
+    return fresh.unionByName(carried, allowMissingColumns=True), placed.where("chunk_id <= last_chunk")
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines and judge the rest: a valid one gives its post, any other keeps `line` and `reason`."""
-    parsed = lines.where(has_text("line")).withColumn("post", once(parse_post("line")))
-    post = F.col("post")
-    judged = parsed.withColumn("reason", once(reject_reason(F.col("line"), post)))
-    fields = {
-        "title": post["title"],
-        "created_utc": post_seconds(post),
-        "text": post["text"],
-        "line": F.expr("if(reason IS NULL, NULL, line)"),
-    }
+    parsed = lines.where(has_text("line")).withColumn("quick", once(parse_quickly("line")))
+    judged = parsed.withColumn("post", once(judge_post("line", F.col("quick")))).drop("quick")
+    fields = {name: F.col("post")[name] for name in ("reason", "title", "created_utc", "text")}
+    fields["line"] = F.expr("if(post.reason IS NULL, NULL, line)")
     return judged.withColumns(fields).withColumns(stored_times("created_utc")).drop("post")
 
 
