@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.operators.lines import POST_FIELDS, assemble_lines, decode_lines, rejected_lines, valid_posts
-from tickertalk.sources.loads import AppendTable, ArrivalTable
+from tickertalk.operators.lines import (
+    POST_FIELDS,
+    assemble_lines,
+    decode_lines,
+    rejected_lines,
+    resume_chunks,
+    valid_posts,
+)
+from tickertalk.sources.loads import AppendTable, ArrivalTable, KeyedTable
 from tickertalk.sources.scratch import materialize
 
 QUARANTINE_SCHEMA = "line_id bigint, connection_id bigint, reason string, line string"
@@ -19,19 +26,37 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
 class CaptureBackfill:
     """Rebuilds posts from captured chunks into `raw_posts` and `quarantine` under the output folder.
 
-    A line is known by its connection and number, so a capture that was loaded before, in whole or in
-    part, adds only its new lines.
+    A capture may come whole, again, or in parts that follow one another. Each connection's unterminated end
+    is kept in `ends`, where the next part continues it. An end that is no post yet is quarantined there,
+    not in `quarantine`, so that it is no reject any more once it has been completed.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         line = "connection_id bigint, line_no bigint"
+        reject = f"{line}, reason string, line string"
         self.raw = ArrivalTable(spark, f"{output}/raw_posts", f"{line}, {POST_FIELDS}")
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", f"{line}, reason string, line string")
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", reject)
+        self.ends = KeyedTable(spark, f"{output}/ends", f"{reject}, chunk_id bigint", ["connection_id"])
+        self.loaded = AppendTable(spark, f"{output}/loaded_chunks", "connection_id bigint, chunk_id bigint")
 
     def run(self, chunks: DataFrame) -> DataFrame:
-        """Load the capture and return the raw table."""
-        key = ["connection_id", "line_no"]
-        decoded = materialize(decode_lines(assemble_lines(chunks)))
-        self.quarantine.append_new(rejected_lines(decoded), key)
+        """Load the capture and return the raw table. A new chunk from before a connection's end is refused."""
+        if self.ends.loads():
+            chunks, behind = resume_chunks(chunks, self.ends.read())
+            if missed := behind.join(self.loaded.read(), self.loaded.columns, "left_anti").first():
+                raise ValueError(
+                    f"chunk {missed.chunk_id} belongs before what was loaded of connection {missed.connection_id}; "
+                    "load the whole capture into a new folder"
+                )
+        key, lines = ["connection_id", "line_no"], materialize(assemble_lines(chunks))
+        decoded = materialize(decode_lines(lines))
+        self.quarantine.append_new(rejected_lines(decoded.where("finished")), key)
         self.raw.append_new(valid_posts(decoded), key)
+        self.loaded.append_new(chunks, self.loaded.columns)
+        reasons = decoded.where("NOT finished").select(*key, "reason")
+        self.ends.commit(lines.where("NOT finished").join(reasons, key, "left"), self.ends.next_load())
         return self.raw.read().drop("arrival_batch")
+
+    def rejects(self) -> DataFrame:
+        """All lines so far that are no post, unterminated ends included."""
+        return self.quarantine.read().union(self.ends.read().where("reason IS NOT NULL").drop("chunk_id"))

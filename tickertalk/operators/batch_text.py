@@ -9,6 +9,9 @@ from tickertalk.operators.ordering import number_rows, sum_before
 
 SEGMENT_CHARS = 4 << 20
 
+# A little under the 2 GB to which Spark limits a row.
+MAX_TEXT_BYTES = 2**31 - 2**20
+
 
 def _joined() -> Column:
     """A group's texts, one space apart, by `created_utc` with nulls first and then by `row_id`."""
@@ -22,27 +25,30 @@ def text_segments(posts: DataFrame, key: str, segment_chars: int = SEGMENT_CHARS
     Joining a batch's pieces with spaces, in order of `segment`, gives its whole text. No task holds
     more than one piece at a time, however large the batch is.
     """
-    sizes = posts.select(
-        key,
-        "row_id",
-        F.struct(key, "created_utc", "row_id").alias("order"),
-        (F.length(or_empty("text")) + 1).alias("chars"),
-    )
-    placed = number_rows(sizes, "order", "place").drop("order")
-    offsets = sum_before(placed, "place", {"chars_before": "chars"}, [key])
-    segments = offsets.selectExpr("row_id", f"chars_before DIV {segment_chars} AS segment")
-    pieces = posts.join(segments, "row_id").groupBy(key, "segment")
+    # A struct equals another with the same nulls, so posts without a time or a row id are not lost.
+    posts = posts.select(key, "created_utc", "row_id", "text", F.struct(key, "created_utc", "row_id").alias("order"))
+    sizes = posts.groupBy(key, "order").agg(F.sum(F.length(or_empty("text")) + 1).alias("chars"))
+    offsets = sum_before(number_rows(sizes, "order", "place"), "place", {"chars_before": "chars"}, [key])
+    segments = offsets.selectExpr("order", f"chars_before DIV {segment_chars} AS segment")
+    pieces = posts.join(segments, "order").groupBy(key, "segment")
     return pieces.agg(F.count("*").alias("posts"), _joined().alias("post_text"))
 
 
-def whole_texts(posts: DataFrame, key: str) -> DataFrame:
+def whole_texts(
+    posts: DataFrame, key: str, segment_chars: int = SEGMENT_CHARS, max_bytes: int = MAX_TEXT_BYTES
+) -> DataFrame:
     """Each batch's text as one value, for export to a metrics history.
 
-    The row asked for is as large as the batch, and Spark limits a value to 2 GB. No job depends on
-    it; `text_segments` gives the same text for batches of any size.
+    Posts are sorted and joined in parallel segments, and only the finished segments of a batch meet in
+    one task. A batch too large for one value is refused before any text is shuffled.
     """
-    batches = posts.groupBy(key).agg(F.count("*").alias("posts"), _joined().alias("post_text"))
-    return batches.withColumn("text_chars", F.length("post_text").cast("long"))
+    sizes = posts.groupBy(key).agg(F.sum(F.octet_length(or_empty("text")) + 1).alias("bytes"))
+    if largest := sizes.where(F.col("bytes") > max_bytes).first():
+        raise ValueError(f"the text of {key} {largest[key]} is too large for one value; use batch_text_segments")
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "post_text")))["post_text"]
+    batches = text_segments(posts, key, segment_chars).groupBy(key)
+    joined = batches.agg(F.sum("posts").alias("posts"), F.array_join(in_order, " ").alias("post_text"))
+    return joined.withColumn("text_chars", F.length("post_text").cast("long"))
 
 
 def previews(metrics: DataFrame, chars: int = 100, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:

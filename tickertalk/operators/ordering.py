@@ -25,7 +25,7 @@ def top_per_group(frame: DataFrame, group: Sequence[str], count: int, *order: Co
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_key(frame: DataFrame, key: Sequence[str], order: str, *extra: Column) -> DataFrame:
+def first_per_key(frame: DataFrame, key: Sequence[str], order: Column | str, *extra: Column) -> DataFrame:
     """The row with the lowest `order` of every key, plus any further aggregates over the key.
 
     An aggregate rather than a window, so that copies collapse before the shuffle.

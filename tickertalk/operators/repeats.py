@@ -14,9 +14,13 @@ DELIVERY_COLUMNS = ["delivery_id", "id", "connection_id", "received_at"]
 
 
 def first_copies(posts: DataFrame) -> DataFrame:
-    """The first stored row of every `post_id`, with its number of `copies`; rows without an id all stay."""
-    keyed = posts.withColumn("anonymous", F.expr("if(post_id IS NULL, row_id, NULL)"))
-    return first_per_key(keyed, ["post_id", "anonymous"], "row_id", F.count("*").alias("copies")).drop("anonymous")
+    """The first stored row of every `post_id`, with its number of `copies`; rows without an id all stay.
+
+    A merged post has no `row_id`, and comes after any copy that has one.
+    """
+    order, copies = F.struct(F.isnull("row_id"), "row_id"), F.count("*").alias("copies")
+    firsts = first_per_key(posts.where("post_id IS NOT NULL"), ["post_id"], order, copies)
+    return firsts.union(posts.where("post_id IS NULL").withColumn("copies", F.lit(1)))
 
 
 def audit_connections(feed: DataFrame) -> DataFrame:

@@ -95,10 +95,12 @@ def predict(posts: DataFrame, model: DataFrame, keep: Sequence[str] = (), matchi
     """Per `row_id` and the columns to keep, the `predicted` label and its `confidence`.
 
     If the table holds several models, `matching` names the columns by which a post picks its own.
+    Posts without a `row_id`, as a merge leaves them, each get a row of their own.
     """
-    features = _features(posts, ["row_id", *keep, *matching])
+    posts = posts.withColumn("unnumbered", F.when(F.isnull("row_id"), F.monotonically_increasing_id()))
+    features = _features(posts, ["row_id", "unnumbered", *keep, *matching])
     weighted = lookup_join(features, model, [*matching, "feature"], "row_id")
-    scores = weighted.groupBy("row_id", *keep).agg(*[F.sum(label).alias(label) for label in LABELS])
+    scores = weighted.groupBy("row_id", "unnumbered", *keep).agg(*[F.sum(label).alias(label) for label in LABELS])
     odds = " + ".join(f"exp(({label} - greatest({', '.join(LABELS)})) / {WEIGHT_SCALE})" for label in LABELS)
     return scores.select("row_id", *keep, _best_label().alias("predicted"), F.expr(f"1 / ({odds}) AS confidence"))
 
