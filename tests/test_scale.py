@@ -10,11 +10,12 @@ from tests.support import brute_force
 from tests.support.expected import QUERIES, assert_is_result_of
 from tests.support.tables import assert_same_rows, frame, instant, write_folder
 from tickertalk.operators import graphs
-from tickertalk.operators.batch_text import text_segments
+from tickertalk.operators.batch_text import text_segments, whole_texts
 from tickertalk.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
 from tickertalk.operators.ordering import max_before, number_rows, sum_before
 from tickertalk.operators.repeats import spaced_deliveries
 from tickertalk.operators.terms import term_lists
+from tickertalk.operators.watchlist import basket_pairs, with_anchors
 from tickertalk.session import configured
 from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, spread
 
@@ -113,6 +114,24 @@ def test_segments_join_to_the_whole_text(spark, odd_data):
         assert " ".join(pieces) == batch.post_text
 
 
+def test_whole_texts_are_built_from_segments_and_refused_when_too_large(spark, odd_data):
+    posts = RAW_POSTS.load(spark, odd_data)
+    assert_is_result_of("concat_text", whole_texts(posts, "arrival_batch", segment_chars=100), odd_data)
+    with pytest.raises(ValueError, match="batch_text_segments"):
+        whole_texts(posts, "arrival_batch", max_bytes=100)
+
+
+def test_phrases_are_not_anchored_on_a_word_that_they_share(spark):
+    phrases = frame(spark, "needle string", [("the zq1",), ("the zq2",), ("zq3 the",), ("(!)",), ("a cashflow",)])
+    assert sorted(row.anchor for row in with_anchors(phrases).collect()) == ["(", "cashflow", "zq1", "zq2", "zq3"]
+
+
+def test_the_pairs_of_one_huge_basket_are_made_by_all_tasks(spark):
+    basket = spark.sql("SELECT sequence(1, 1000) AS stocks, 1 AS count")
+    by_task = [row["count"] for row in basket_pairs(basket).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 1000 * 999 // 2 and max(by_task) < sum(by_task) / 2
+
+
 @pytest.mark.parametrize("flood", [1, 20, 5_000])
 def test_a_flood_of_one_id_is_spaced_exactly_either_way(spark, flood):
     random = Random(flood)

@@ -1,17 +1,17 @@
 """Searching posts for a watch list of any length.
 
 Trying every term on every post would cost their product. Instead each term is reduced to an
-*anchor* that any text holding the term must hold as a token of its own: its first word, or its
-first character if it has no word. An equi-join on anchors finds the few candidates of a post, and
-only those are counted.
+*anchor* that any text holding the term must hold as a token of its own: the word of it that the
+fewest other terms have, or its first character if it has no word. An equi-join on anchors counts
+the single words outright, and finds the few phrases that a post has to be searched for.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.functions.arrays import occurrences, once
+from tickertalk.functions.arrays import once
 from tickertalk.functions.text import WORD, WORD_BEHIND, find_all, phrase_count
 from tickertalk.operators.entities import explode_with_firsts
 from tickertalk.operators.joins import LookupJoin, fits_broadcast, lookup_join, shuffle_partitions
@@ -19,42 +19,56 @@ from tickertalk.sources.scratch import materialize
 
 CASHTAG = rf"\$(?<!{WORD_BEHIND}.)([A-Z]{{1,5}})(?!{WORD})"
 
+# A task pairs at most so many tickers of one post with the tickers that follow them.
+PAIRING_BLOCK = 32
+
 
 def watched_tickers(watch_terms: DataFrame) -> DataFrame:
     """The distinct tickers of a watch list, as `needle`."""
     return watch_terms.where("kind = 'ticker' AND term != ''").selectExpr("term AS needle").distinct()
 
 
-def _token_pattern(needles: DataFrame) -> str:
-    """A pattern for the words and symbols of a text, less those whose ASCII initial no anchor has."""
-    codes = needles.selectExpr("collect_set(ascii(anchor)) FILTER (WHERE ascii(anchor) < 128)").first()[0]
-    initials = "".join(rf"\x{code:02x}" for code in sorted(codes))
-    return rf"(?s)[{initials}\x80-\x{{10ffff}}](?<!{WORD_BEHIND}.)(?:(?<={WORD_BEHIND}){WORD}*)?"
+def with_anchors(needles: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
+    """Add each needle's `anchor` and whether it `is_word`. Of equally rare words, the longest is the anchor."""
+    words = F.array_distinct(find_all("needle", f"{WORD}+"))
+    choices = needles.withColumn("anchor", F.explode(F.when(F.size(words) > 0, words).otherwise(F.array(F.left("needle", F.lit(1))))))
+    counted = choices.join(choices.groupBy("anchor").count(), "anchor")
+    rarest = F.expr("min(struct(count, -length(anchor), anchor)).anchor AS anchor")
+    return counted.groupBy(*matching, "needle").agg(rarest).withColumn("is_word", F.col("needle").rlike(rf"\A{WORD}+\z"))
+
+
+def _tokens(needles: DataFrame, matching: Sequence[str]) -> Column:
+    """The sorted words and symbols of a text, less those whose ASCII initial none of its anchors has."""
+    tokens = F.array().cast("array<string>")
+    ascii_initials = F.expr("collect_set(ascii(anchor)) FILTER (WHERE ascii(anchor) < 128)")
+    for *values, codes in needles.groupBy(*matching).agg(ascii_initials).collect():
+        initials = "".join(rf"\x{code:02x}" for code in sorted(codes))
+        found = find_all("text", rf"(?s)[{initials}\x80-\x{{10ffff}}](?<!{WORD_BEHIND}.)(?:(?<={WORD_BEHIND}){WORD}*)?")
+        tokens = F.when(F.array(*matching) == F.lit(values), found).otherwise(tokens) if matching else found
+    return F.sort_array(tokens)
 
 
 def find_needles(texts: DataFrame, needles: DataFrame, key: str, matching: Sequence[str] = ()) -> DataFrame:
-    """One row per text and `needle` in it, with its whole-word `mentions`; the other columns stay.
+    """The hits of each `needle` in each text; the text's other columns stay.
 
-    A text is tried only against the needles that agree with it in the `matching` columns. Those
-    and `key` identify a text. Needles are distinct, literal and not empty.
+    Their `mentions` add up to the needle's whole-word occurrences, and one of them is `first_in_text`. A
+    text is tried only against the needles that agree with it in the boolean `matching` columns. Those and
+    `key` identify a text. Needles are distinct, literal and not empty.
     """
-    first_word = F.regexp_substr("needle", F.lit(f"{WORD}+"))
-    needle = F.col("needle")
-    anchor = F.coalesce(first_word, F.substring(needle, 1, 1))
-    needles = materialize(needles.withColumns({"anchor": anchor, "is_word": needle == first_word}))
-    on = [*matching, "anchor"]
-    tokenized = texts.withColumn("tokens", find_all("text", _token_pattern(needles)))
-    anchored = tokenized.withColumn("anchor", F.explode(F.array_distinct("tokens")))
+    needles, on = materialize(with_anchors(needles, matching)), [*matching, "anchor"]
+    anchored = texts.withColumn("tokens", _tokens(needles, matching)).selectExpr("*", "posexplode(tokens) AS (pos, anchor)")
+    is_first = F.expr("pos = 0 OR get(tokens, pos - 1) != anchor")
+    is_hit = "first_in_text OR is_word"
     if fits_broadcast(needles):
-        candidates = anchored.join(F.broadcast(needles), on)
+        hits = anchored.join(F.broadcast(needles), on).withColumn("first_in_text", is_first).where(is_hit)
     else:
         # Only keys go through the shuffle by anchor; each text is fetched once, afterwards.
-        found = lookup_join(anchored.select(key, *on), needles, on, key)
-        candidates = tokenized.join(found, [key, *matching])
+        found = lookup_join(anchored.select(key, *on, is_first.alias("first_in_text")), needles, on, key)
+        hits = texts.join(found.where(is_hit), [key, *matching])
 
-    mentions = F.when(F.col("is_word"), occurrences("tokens", needle)).otherwise(phrase_count("text", needle))
-    counted = candidates.withColumn("mentions", once(mentions.cast("long")))
-    return counted.where("mentions > 0").drop("text", "tokens", "anchor", "is_word")
+    mentions = F.when(F.col("is_word"), 1).otherwise(phrase_count("text", F.col("needle")))
+    counted = hits.withColumn("mentions", once(mentions.cast("long")))
+    return counted.where("mentions > 0").drop("text", "tokens", "pos", "anchor")
 
 
 def term_counts(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
@@ -66,20 +80,33 @@ def term_counts(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     counts = (
         find_needles(texts, needles, "row_id", ["exact"])
         .groupBy("exact", "needle")
-        .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("posts"))
+        .agg(F.sum("mentions").alias("mentions"), F.count_if("first_in_text").alias("posts"))
     )
     counted = terms.join(counts, ["exact", "needle"], "left").fillna(0, ["mentions", "posts"])
     return counted.select(*watch_terms.columns, "mentions", "posts")
 
 
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """Every `stock_a` and later `stock_b` of the sorted arrays `stocks`, with the basket's `count`."""
+    return (
+        baskets.where("size(stocks) > 1")
+        .selectExpr("stocks", "count", f"explode(sequence(1, size(stocks) - 1, {PAIRING_BLOCK})) AS start")
+        .selectExpr("slice(stocks, start, size(stocks)) AS stocks", "count")
+        .repartition(shuffle_partitions(baskets), "stocks")
+        .selectExpr("stocks", "count", f"posexplode(slice(stocks, 1, {PAIRING_BLOCK})) AS (pos, stock_a)")
+        .selectExpr("stock_a", "explode(slice(stocks, pos + 2, size(stocks))) AS stock_b", "count")
+    )
+
+
 def co_mentions(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """The pairs of watched tickers that share posts, with their Jaccard similarity.
 
     Pairs are the result, so they have to be made; but posts are first collapsed into their distinct
-    sets of tickers, which are dealt out to all tasks. A list pasted a million times is expanded once.
+    sets of tickers, so a list pasted a million times is expanded once, and that in blocks on many tasks.
     """
     baskets = materialize(
         find_needles(posts.select("row_id", "text"), watched_tickers(watch_terms), "row_id")
+        .where("first_in_text")
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("needle")).alias("stocks"))
         .groupBy("stocks")
@@ -87,14 +114,7 @@ def co_mentions(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     )
     singles = baskets.select(F.explode("stocks").alias("stock"), "count").groupBy("stock")
     singles = singles.agg(F.sum("count").alias("count"))
-    pairs = (
-        baskets.where("size(stocks) > 1")
-        .repartition(shuffle_partitions(baskets), "stocks")
-        .selectExpr("stocks", "count", "posexplode(stocks) AS (pos, stock_a)")
-        .selectExpr("stock_a", "count", "explode(slice(stocks, pos + 2, size(stocks))) AS stock_b")
-        .groupBy("stock_a", "stock_b")
-        .agg(F.sum("count").alias("posts"))
-    )
+    pairs = basket_pairs(baskets).groupBy("stock_a", "stock_b").agg(F.sum("count").alias("posts"))
     join = LookupJoin(singles, ["stock"], singles)
     for side, other in (("a", "b"), ("b", "a")):
         totals = singles.withColumnRenamed("count", f"posts_{side}")

@@ -70,7 +70,9 @@ class WatchlistAlerts(FirstArrivalJob):
 
     def store(self, rows: DataFrame, load: int) -> None:
         with cached(rows):
-            self.table.commit(find_needles(rows, self.tickers, "id").withColumnRenamed("needle", "stock"), load)
+            hits = find_needles(rows, self.tickers, "id").withColumnRenamed("needle", "stock")
+            alerts = hits.groupBy("id", "stock", "community", "received_at").agg(F.sum("mentions").alias("mentions"))
+            self.table.commit(alerts, load)
 
 
 class ExpiringDedup(StreamJob):
