@@ -53,6 +53,14 @@ def test_keyed_rows_survive_folding(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"load=3", "load=4"}
 
 
+def test_a_long_run_keeps_few_loads_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], fold_every=16)
+    for load in range(100):
+        table.commit(spark.sql(f"SELECT '{load // 40}', {load}L").toDF(*table.columns), load)
+        assert len(table.loads()) <= 32
+    assert_same_rows(table.read(), [("0", 39), ("1", 79), ("2", 99)])
+
+
 def test_snapshots_of_earlier_runs_are_never_removed(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), SCHEMA).commit(frame(spark, SCHEMA, []), 0)
     table = SnapshotTable(spark, str(tmp_path), SCHEMA, keep=2)

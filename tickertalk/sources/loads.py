@@ -45,7 +45,7 @@ class AppendTable:
         if not target.exists():
             with target.staged() as draft:
                 rows.selectExpr(*self.columns).write.format(self.file_format).save(draft)
-            self._committed(target)
+            self._committed(load, target)
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         """The rows of the given loads, with the load number as column `load`."""
@@ -60,13 +60,16 @@ class AppendTable:
         return self.read_loads(self.loads(before)).drop("load")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add, as the next load, the rows whose key is not stored yet."""
-        self.commit(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"), self.next_load())
+        """Add, as the next load, the rows whose key is not stored yet. Without any, a started table stays as it is."""
+        load = self.next_load()
+        rows = rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
+        if not load or not rows.isEmpty():
+            self.commit(rows, load)
 
     def _name(self, load: int | str) -> str:
         return f"{self.numbered_by}={load}"
 
-    def _committed(self, load: Folder) -> None:
+    def _committed(self, load: int, folder: Folder) -> None:
         """Called with each load that this object has written."""
 
 
@@ -106,8 +109,8 @@ class SnapshotTable(AppendTable):
         self.keep = max(keep, 2)
         self._written: list[Folder] = []
 
-    def _committed(self, load: Folder) -> None:
-        self._written.append(load)
+    def _committed(self, load: int, folder: Folder) -> None:
+        self._written.append(folder)
         if len(self._written) > self.keep:
             self._written.pop(0).discard()
 
@@ -119,13 +122,22 @@ class KeyedTable(AppendTable):
     """Every load inserts or replaces rows by key and leaves the others alone.
 
     Every `fold_every`-th load also takes in the untouched rows, so a read never opens more loads
-    than that and older ones may be discarded.
+    than that. A running job removes its own loads once two such loads have superseded them, and leaves
+    those of earlier runs alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_every: int = 32):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.fold_every = fold_every
+        self._written: dict[int, Folder] = {}
+
+    def _committed(self, load: int, folder: Folder) -> None:
+        self._written[load] = folder
+        folds = sorted(number for number in self._written if number % self.fold_every == 0)
+        if len(folds) > 1:
+            for superseded in [number for number in self._written if number < folds[-2]]:
+                self._written.pop(superseded).discard()
 
     def commit(self, rows: DataFrame, load: int) -> None:
         if load and load % self.fold_every == 0:

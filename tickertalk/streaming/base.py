@@ -12,7 +12,7 @@ from tickertalk.operators.ordering import first_per_key
 from tickertalk.session import configured, is_single_machine
 from tickertalk.sources.files import Folder
 from tickertalk.sources.loads import AppendTable
-from tickertalk.sources.tables import Table, too_few_splits
+from tickertalk.sources.tables import Table
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -65,9 +65,6 @@ class StreamJob:
     source: Table
     table: AppendTable
 
-    # Whether the work on each row's text is worth dealing a small source out to all cores.
-    searches_text = False
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -103,10 +100,7 @@ class StreamJob:
     ) -> StreamingQuery:
         """Start on the files at the path."""
         source = replace(self.source, file_format=file_format or self.source.file_format)
-        stream = source.stream(self.spark, path, max_files)
-        if self.searches_text and too_few_splits(source.read(self.spark, path, missing_ok=True)):
-            stream = stream.repartition(self.spark.sparkContext.defaultParallelism, source.columns[0])
-        return self.start(stream, interval)
+        return self.start(source.stream(self.spark, path, max_files), interval)
 
     def catch_up(self, path: str, max_files: int | None = None) -> DataFrame:
         """Process the files at the path that are new, stop, and return the result."""

@@ -8,6 +8,7 @@ costs no more than the micro-batch.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
@@ -17,7 +18,7 @@ from tickertalk.operators.posts import by_post_day
 from tickertalk.operators.sentiment import daily_counts
 from tickertalk.operators.terms import most_frequent, token_counts, without_stop_words
 from tickertalk.sources.loads import SnapshotTable
-from tickertalk.sources.tables import RAW_POSTS, STORED_METRICS
+from tickertalk.sources.tables import RAW_POSTS, STORED_METRICS, spread
 from tickertalk.streaming.base import StreamJob, cached
 
 
@@ -30,7 +31,6 @@ class LiveSummary(StreamJob):
     """Publishes the plain `panels` over all metrics rows after every arrival."""
 
     source = STORED_METRICS
-    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, stop_words: DataFrame, tracked: Tracked = DEFAULT_TRACKED):
         super().__init__(spark, output)
@@ -39,11 +39,14 @@ class LiveSummary(StreamJob):
         self.table = SnapshotTable(spark, f"{output}/panels", PANEL_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return panel_counts(stream, self.tracked)
+        no_history = F.raise_error(F.lit("rows without a metric_id are no metrics history; a feed needs LiveDashboard"))
+        return panel_counts(stream.where(F.isnotnull("metric_id") | no_history.cast("boolean")), self.tracked)
 
     def store(self, rows: DataFrame, load: int) -> None:
         with cached(rows):
-            counts = _updated(self.table.read(before=load).where("panel != 'top_stock'"), rows, ["panel", "label"])
+            # The top stock is chosen anew. Only "No data", which has no stock row, must be carried over.
+            published = self.table.read(before=load).where("panel != 'top_stock' OR n = 0")
+            counts = _updated(published.replace("top_stock", "stock", "panel"), rows, ["panel", "label"])
             self.table.commit(select_panels(counts, self.stop_words, tracked=self.tracked), load)
 
 
@@ -51,7 +54,6 @@ class DailyTopWords(StreamJob):
     """Publishes the `ranking` of each day's most frequent words after every arrival."""
 
     source = RAW_POSTS
-    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, stop_words: DataFrame, count: int = 10):
         super().__init__(spark, output)
@@ -73,7 +75,6 @@ class SentimentScoring(StreamJob):
     """Publishes in `days` how many of each day's posts a saved model finds of each sentiment."""
 
     source = RAW_POSTS
-    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, model: SentimentModel):
         super().__init__(spark, output)
@@ -91,5 +92,5 @@ class SentimentScoring(StreamJob):
         return by_post_day(stream).select("row_id", "post_day", "title", "text")
 
     def store(self, rows: DataFrame, load: int) -> None:
-        arrived = self.model.predict(rows, ["post_day"]).groupBy("post_day", "predicted").count()
+        arrived = self.model.predict(spread(rows, "row_id"), ["post_day"]).groupBy("post_day", "predicted").count()
         self.table.commit(daily_counts(self.table.read(before=load).drop("day_posts").union(arrived)), load)

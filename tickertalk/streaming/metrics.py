@@ -11,7 +11,7 @@ from tickertalk.operators.metrics import REACTIONS, add_tallies, headline, metri
 from tickertalk.operators.posts import DEFAULT_COMMUNITY, feed_as_raw, in_community
 from tickertalk.sources.loads import AppendTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
-from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS, one_row
+from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS, one_row, spread
 from tickertalk.streaming.base import FirstArrivalJob, StreamJob, cached
 
 
@@ -19,7 +19,6 @@ class BatchMetrics(StreamJob):
     """Keeps one row per arrival batch in `metrics`, exact even if a batch is split over micro-batches."""
 
     source = RAW_POSTS
-    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str, tracked: Tracked = DEFAULT_TRACKED):
         super().__init__(spark, output)
@@ -27,10 +26,10 @@ class BatchMetrics(StreamJob):
         self.table = self.metrics.table
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("arrival_batch", "text")
+        return stream.select("row_id", "arrival_batch", "text")
 
     def store(self, rows: DataFrame, load: int) -> None:
-        self.metrics.add(rows, load)
+        self.metrics.add(spread(rows, "row_id"), load)
 
     def result(self) -> DataFrame:
         return self.metrics.read().drop("tickers")
@@ -45,7 +44,6 @@ class WindowMetrics(StreamJob):
     """
 
     source = RAW_POSTS
-    searches_text = True
 
     # The load that `finish` writes; no micro-batch will ever have this number.
     FINAL_LOAD = 2**62
@@ -72,7 +70,7 @@ class WindowMetrics(StreamJob):
     def store(self, rows: DataFrame, load: int) -> None:
         was_open_from = self.clock.read(before=load).first().open_from if load else None
         reason = F.expr("CASE WHEN hour_start IS NULL THEN 'undated' WHEN hour_start < open_from THEN 'late' END")
-        rows = rows.withColumn("open_from", F.greatest("open_from", F.lit(was_open_from)))
+        rows = spread(rows, "row_id").withColumn("open_from", F.greatest("open_from", F.lit(was_open_from)))
         with cached(rows.withColumn("reason", reason)) as judged:
             open_from = judged.agg(F.coalesce(F.max("open_from"), F.lit(was_open_from))).first()[0]
             self.set_aside.commit(judged.where("reason IS NOT NULL"), load)
@@ -113,6 +111,10 @@ class LiveApplication(FirstArrivalJob):
 
     def store(self, rows: DataFrame, load: int) -> None:
         with cached(feed_as_raw(rows)) as posts:
-            self.raw.commit(posts, load)
-            self.metrics.add(posts, load)
+            self.add_posts(posts, load)
         self.table.commit(headline(self.metrics.read(), self.tracked), load)
+
+    def add_posts(self, posts: DataFrame, load: int) -> None:
+        """Take a micro-batch's new posts into the tables."""
+        self.raw.commit(posts, load)
+        self.metrics.add(posts, load)

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.text import has_text
 from tickertalk.jobs.ingest import QUARANTINE_SCHEMA
-from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.lines import POST_FIELDS, assemble_lines, decode_lines, rejected_lines, valid_posts
+from tickertalk.operators.lines import (
+    POST_FIELDS,
+    assemble_lines,
+    decode_lines,
+    rejected_lines,
+    resume_chunks,
+    valid_posts,
+)
 from tickertalk.sources.loads import AppendTable, ArrivalTable, KeyedTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
-from tickertalk.sources.tables import JSON_LINES, WIRE_CHUNKS, WIRE_LINES
+from tickertalk.sources.tables import JSON_LINES, WIRE_CHUNKS, WIRE_LINES, spread
 from tickertalk.streaming.base import StreamJob, cached
 
 
@@ -30,21 +36,13 @@ class LineAssembly(StreamJob):
         self.set_aside = AppendTable(spark, f"{output}/set_aside", WIRE_CHUNKS.schema)
 
     def store(self, rows: DataFrame, load: int) -> None:
-        lines = materialize(assemble_lines(self._after_tails(rows, load) if load else rows))
+        if load:
+            rows, behind = resume_chunks(rows, self.tails.read(before=load))
+            self.set_aside.commit(behind, load)
+        lines = materialize(assemble_lines(rows))
         self.table.commit(lines.where("finished").where(has_text("line")), load)
         self.tails.commit(lines.where("NOT finished"), load)
 
-    def _after_tails(self, chunks: DataFrame, load: int) -> DataFrame:
-        """The chunks not seen before, and the tails of their connections as chunks of their own."""
-        active = chunks.select("connection_id").distinct()
-        tails = materialize(self.tails.read(before=load).join(active, "connection_id", "left_semi"))
-        positions = tails.selectExpr("connection_id", "chunk_id AS last_chunk")
-        placed = lookup_join(chunks, positions, ["connection_id"], "chunk_id", "left")
-        self.set_aside.commit(placed.where("chunk_id <= last_chunk"), load)
-        fresh = placed.where("last_chunk IS NULL OR chunk_id > last_chunk").drop("last_chunk")
-        carried = tails.selectExpr("chunk_id", "connection_id", "line AS payload", "line_no - 1 AS skipped_lines")
-        return fresh.unionByName(carried, allowMissingColumns=True)
-
 
 class Ingest(StreamJob):
     """Parses JSON lines into `raw_posts`, and sets those that are no post aside in `quarantine`.
@@ -54,20 +52,16 @@ class Ingest(StreamJob):
     """
 
     source = WIRE_LINES
-    searches_text = True
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = ArrivalTable(spark, f"{output}/raw_posts", f"row_id bigint, stored_at timestamp, {POST_FIELDS}")
         self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return decode_lines(stream)
-
     def store(self, rows: DataFrame, load: int) -> None:
-        with cached(rows):
-            self.quarantine.commit(rejected_lines(rows), load)
-            posts = valid_posts(rows).withColumnsRenamed({"line_id": "row_id", "received_at": "stored_at"})
+        with cached(decode_lines(spread(rows, "line_id"))) as decoded:
+            self.quarantine.commit(rejected_lines(decoded), load)
+            posts = valid_posts(decoded).withColumnsRenamed({"line_id": "row_id", "received_at": "stored_at"})
             self.table.commit(posts, load)
 
     def result(self) -> DataFrame:
@@ -85,7 +79,7 @@ class TextIngest(Ingest):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         arrival = {"connection_id": F.lit(None).cast("long"), "received_at": F.current_timestamp()}
-        return super().transform(stream.withColumns(arrival))
+        return stream.withColumns(arrival)
 
     def store(self, rows: DataFrame, load: int) -> None:
         first_id = self.next_id.read(before=load).first().line_id if load else 0
