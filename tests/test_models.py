@@ -120,6 +120,8 @@ def test_planted_topics_are_found_and_followed(spark):
     posts = by_post_day(frame(spark, "row_id bigint, created_utc bigint, text string", posts))
     settings = TopicSettings(topics=2, max_post_share=1.0, top_terms=4)
     result = daily_topics(posts, frame(spark, "word string", [("the",)]), settings).collect()
+    assert [(row.post_day.day, row.posts, row.top_terms) for row in result if row.topic is None] == [(1, 2, None)]
+    result = [row for row in result if row.topic is not None]
     found = {
         (row.post_day.day, min(row.top_terms.split())): (row.posts, pytest.approx(row.share, abs=0.05))
         for row in result
@@ -128,9 +130,24 @@ def test_planted_topics_are_found_and_followed(spark):
     assert found == {(1, "chip"): (150, 0.75), (1, "barrel"): (50, 0.25), (2, "chip"): (0, 0), (2, "barrel"): (200, 1)}
 
 
+def test_a_topic_of_words_that_rank_below_thousands_of_others_is_found(spark, nothing_fits):
+    random = Random(4)
+    common, rare = [f"common{n}" for n in range(5_200)], [f"rare{n}" for n in range(600)]
+    posts = [" ".join(common[n::4]) for n in range(4)] * 6 + [" ".join(random.sample(common, 2_600)) for _ in range(4)]
+    planted = [" ".join(random.sample(rare, 500)) for _ in range(5)]
+    rows = [(n, 86_400 * (n >= len(posts)), text) for n, text in enumerate(posts + planted)]
+    dated = by_post_day(frame(spark, "row_id bigint, created_utc bigint, text string", rows))
+    result = daily_topics(dated, frame(spark, "word string", []), TopicSettings(topics=3, max_post_share=1.0, steps=6))
+    leader = max(result.where("day(post_day) = 2").collect(), key=lambda row: row.posts)
+    assert leader.posts == 5 and set(leader.top_terms.split()) < set(rare)
+
+
 @pytest.mark.parametrize("data", ["odd_data", "sample_data"])
-def test_topic_shares_sum_to_one_each_day(spark, request, data):
-    days = defaultdict(list)
-    for row in QUERIES["post_topics"](spark, request.getfixturevalue(data)).collect():
-        days[row.post_day].append(row.share)
-    assert days and all(len(shares) == 10 and sum(shares) == pytest.approx(1) for shares in days.values())
+def test_topics_account_for_every_post_of_every_day(spark, request, data):
+    data_dir, days = request.getfixturevalue(data), defaultdict(list)
+    for row in QUERIES["post_topics"](spark, data_dir).collect():
+        days[row.post_day].append(row)
+    posts = dict(run_sql(f"SELECT {sql.POST_DAY}, count(*) FROM raw_posts GROUP BY ALL", data_dir)[1])
+    assert {day: sum(row.posts for row in rows) for day, rows in days.items()} == posts
+    for rows in days.values():
+        assert {row.topic for row in rows} >= set(range(10)) and sum(row.share for row in rows) == pytest.approx(1)

@@ -1,74 +1,104 @@
-"""Topics learned from the document-term counts, by online latent Dirichlet allocation."""
+"""Topics learned from the document-term counts: a mixture of multinomials, fitted by tempered EM.
+
+The model is a table with a row for each term and a column for each topic. Every step joins it to all
+posts and aggregates it anew, so its size has no limit, and only one total for each topic is collected.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.functions.text import tokens
-from tickertalk.operators.terms import term_frequencies
-from tickertalk.sources.scratch import materialize
-from tickertalk.sources.tables import empty_table
+from tickertalk.operators.joins import LookupJoin
+from tickertalk.operators.ordering import top_per_group
+from tickertalk.operators.terms import post_term_counts, term_frequencies
+from tickertalk.sources.scratch import materialize, materialize_step
 
-TOPIC_SCHEMA = "post_day date, topic int, top_terms string, posts bigint, share double"
+# Every topic is taken to have used every term this often, on top of what it has.
+PSEUDO_COUNT = 0.05
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """The model has `topics` times `vocabulary` weights, whatever the size of the corpus."""
-
     topics: int = 10
-    vocabulary: int = 5_000
     min_posts: int = 3
     # Words in more than this share of the posts belong to every topic and describe none.
     max_post_share: float = 0.05
-    steps: int = 20
-    # The steps' random mini-batches add up to the whole corpus; a small one is gone over more often.
-    min_posts_per_step: int = 5_000
+    steps: int = 10
+    # A longer post is as sure of its topic as one of this many words, or it would never leave its first guess.
+    telling_words: int = 8
     top_terms: int = 8
     seed: int = 1
 
 
-def topic_vocabulary(posts: DataFrame, stop_words: DataFrame, post_count: int, settings: TopicSettings) -> list[str]:
-    """The most widespread words that are neither rare nor everywhere, nor plain numbers."""
-    most = max(settings.max_post_share * post_count, settings.min_posts)
+def usable_terms(posts: DataFrame, stop_words: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Every `term` that is neither rare, everywhere nor a plain number, with the `count` of posts that hold it."""
+    most = max(settings.max_post_share * posts.count(), settings.min_posts)
     usable = term_frequencies(posts, stop_words).where(F.col("posts").between(settings.min_posts, most))
-    widespread = usable.where(F.col("term").rlike(r"\p{L}")).orderBy(F.desc("posts"), "term")
-    return [row.term for row in widespread.limit(settings.vocabulary).collect()]
+    return usable.where(F.col("term").rlike(r"\p{L}")).selectExpr("term", "posts AS count")
 
 
 def daily_topics(posts: DataFrame, stop_words: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Per `post_day` and `topic`, the topic's mean `share` of a post and the `posts` that it dominates.
+    """Per `post_day` and `topic`: its `top_terms`, the `posts` that it dominates and its mean `share` of a post.
 
-    Every post that holds a word of the vocabulary is scored, and a day's shares sum to 1.
+    Posts without a usable term are counted under a null topic, so a day's posts add up and its shares sum to 1.
     """
-    post_count = posts.count()
-    vocabulary = topic_vocabulary(posts, stop_words, post_count, settings)
-    if not vocabulary:
-        return empty_table(posts.sparkSession, TOPIC_SCHEMA)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    vectors = vectorizer.transform(posts.select("post_day", tokens("text").alias("tokens"))).drop("tokens")
-    vectors = materialize(vectors)
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.steps,
-        subsamplingRate=min(1.0, max(1 / settings.steps, settings.min_posts_per_step / post_count)),
-        learningOffset=4.0,
-        optimizeDocConcentration=False,
-        seed=settings.seed,
-    ).fit(vectors)
-    described = sorted(model.describeTopics(settings.top_terms).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-
-    mixtures = model.transform(vectors).select("post_day", vector_to_array(F.col("topicDistribution")).alias("mixture"))
+    topics = [f"topic_{number}" for number in range(settings.topics)]
+    terms = materialize(usable_terms(posts, stop_words, settings))
+    guesses = (F.expr(f"1 + pmod(xxhash64(term, '{name}', {settings.seed}), 1000) / 1000 AS {name}") for name in topics)
+    uses = terms.select("term", *guesses)
+    join = LookupJoin(uses, ["term"], terms)
+    numbered = posts.withColumn("post", F.monotonically_increasing_id())
+    cells = materialize(join(post_term_counts(numbered, ["post", "post_day"]), terms.select("term"), "post"))
+
+    def mixtures(model: DataFrame) -> DataFrame:
+        return _mixtures(join(cells, _log_chances(model, topics), "post"), topics, settings.telling_words)
+
+    for step in range(1, settings.steps + 1):
+        shared_out = cells.join(mixtures(uses).hint("shuffle_hash"), "post").groupBy("term")
+        uses = materialize_step(shared_out.agg(*(F.expr(f"sum(n * {name}) AS {name}") for name in topics)), step)
+    days = _by_day(mixtures(uses), posts.groupBy("post_day").count(), topics)
+    named = days.join(F.broadcast(_top_terms(uses, topics, settings.top_terms)), "topic", "left")
+    return named.select("post_day", "topic", "top_terms", "posts", "share")
+
+
+def _log_chances(uses: DataFrame, topics: list[str]) -> DataFrame:
+    """From how often each topic uses a term, the log of the chance that it does."""
+    totals = uses.selectExpr(*(f"ifnull(sum({name} + {PSEUDO_COUNT}D), 1)" for name in topics)).first()
+    chances = (f"ln(({name} + {PSEUDO_COUNT}D) / {total!r}D) AS {name}" for name, total in zip(topics, totals))
+    return uses.selectExpr("term", *chances)
+
+
+def _mixtures(weighed: DataFrame, topics: list[str], telling_words: int) -> DataFrame:
+    """Each `post` with its `post_day` and the chance that it is about each topic."""
+    evidence = (F.expr(f"sum(n * {name}) * least({telling_words} / sum(n), 1) AS {name}") for name in topics)
     return (
-        mixtures.selectExpr("post_day", "array_max(mixture) AS most", "posexplode_outer(mixture) AS (topic, part)")
-        .where("part > 0")
-        .groupBy("post_day", "topic")
-        .agg(F.expr("count_if(part = most) AS posts"), F.avg("part").alias("share"))
-        .select("post_day", "topic", F.get(F.lit(names), "topic").alias("top_terms"), "posts", "share")
+        weighed.groupBy("post")
+        .agg(F.max("post_day").alias("post_day"), *evidence)
+        .withColumn("most", F.array_max(F.array(*topics)))
+        .selectExpr("post", "post_day", *(f"exp({name} - most) AS {name}" for name in topics))
+        .withColumn("odds", F.expr(" + ".join(topics)))
+        .selectExpr("post", "post_day", *(f"{name} / odds AS {name}" for name in topics))
     )
+
+
+def _by_day(mixtures: DataFrame, day_posts: DataFrame, topics: list[str]) -> DataFrame:
+    mixture = f"array({', '.join(topics)})"
+    led = mixtures.withColumn("leader", F.expr(f"array_position({mixture}, array_max({mixture})) - 1"))
+    rows = [f"struct({number}, count_if(leader = {number}), ifnull(sum({name}), 0))" for number, name in enumerate(topics)]
+    rows.append("struct(int(NULL), sum(count) - count(post), double(sum(count) - count(post)))")
+    days = led.unionByName(day_posts, allowMissingColumns=True).groupBy("post_day")
+    return (
+        days.agg(F.sum("count").alias("day_posts"), F.expr(f"array({', '.join(rows)}) AS rows"))
+        .selectExpr("post_day", "day_posts", "inline(rows) AS (topic, posts, mass)")
+        .where("topic IS NOT NULL OR posts > 0")
+        .selectExpr("post_day", "topic", "posts", "mass / day_posts AS share")
+    )
+
+
+def _top_terms(uses: DataFrame, topics: list[str], count: int) -> DataFrame:
+    """One row for each `topic`."""
+    long_form = uses.select("term", F.posexplode(F.array(*topics)).alias("topic", "uses"))
+    ranked = top_per_group(long_form, ["topic"], count, F.desc("uses"), "term")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return ranked.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
