@@ -19,6 +19,7 @@ def required_arguments(options, data_dir, model):
         "stop_words": ["--stop-words", tables.STOP_WORDS.path(data_dir)],
         "watch_terms": ["--watch-terms", tables.WATCH_TERMS.path(data_dir)],
         "labels": ["--labels", tables.SENTIMENT_LABELS.path(data_dir)],
+        "feed": ["--feed", tables.SUBMISSIONS.path(data_dir)],
         "model": ["--model", model],
         "span": ["--since", "2025-03-17", "--until", "2025-03-18T06:00+02:00", "--load", "0"],
     }

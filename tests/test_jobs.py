@@ -1,5 +1,6 @@
 """Batch jobs can be repeated, resumed and interrupted."""
 
+import hashlib
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -17,7 +18,10 @@ from tickertalk.jobs.application import Application
 from tickertalk.jobs.dashboard import Dashboard
 from tickertalk.jobs.ingest import CaptureBackfill, quarantine_lines
 from tickertalk.jobs.metrics import PolledMetrics, UpsertedMetrics
+from tickertalk.jobs.restatement import Restatement
+from tickertalk.operators.batch_text import text_segments
 from tickertalk.operators.posts import by_post_hour
+from tickertalk.operators.sentiment import predict, train
 from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, WIRE_CHUNKS, WIRE_LINES
 
 
@@ -38,7 +42,21 @@ def test_backfill_adds_only_new_lines(spark, odd_data, tmp_path, monkeypatch):
     job.run(chunks)
     assert_is_result_of("capture_backfill", job.run(chunks), odd_data)
     rejects = [line for line in brute_force.captured_lines(odd_data) if isinstance(line[2], str)]
-    assert_same_rows(job.quarantine.read().drop("line"), rejects)
+    assert_same_rows(job.rejects().drop("line"), rejects)
+
+
+def test_a_capture_in_parts_continues_its_lines_and_refuses_a_gap(spark, tmp_path):
+    def chunk(chunk_id: int, payload: str):
+        return frame(spark, WIRE_CHUNKS.schema, [(chunk_id, 7, payload)])
+
+    job = CaptureBackfill(spark, str(tmp_path))
+    job.run(chunk(10, '{"text": "a"}\n{"text": "b"}\n{"te'))
+    assert rows_of(job.rejects()) == [(7, 3, "bad_json", '{"te')]
+    posts = job.run(chunk(20, 'xt": "c"}\n{"text": "d"}'))
+    assert_same_rows(posts.select("line_no", "text"), enumerate("abcd", 1))
+    assert job.rejects().isEmpty()
+    with pytest.raises(ValueError, match="chunk 15"):
+        job.run(chunk(15, "\n"))
 
 
 def test_lines_are_quarantined_once(spark, odd_data, tmp_path):
@@ -58,6 +76,28 @@ def test_merge_inserts_nothing_twice_and_leaves_stored_files_alone(spark, odd_da
     assert stored.items() <= files_in(tmp_path).items()
 
 
+def test_merged_posts_survive_the_jobs_that_follow(spark, odd_data, tmp_path):
+    merged = raw_table.RawMerge(spark, f"{tmp_path}/merged").merge(SUBMISSIONS.load(spark, odd_data))
+    posts = rows_of(merged.select("post_id", "title", "text"))
+    kept = raw_table.remove_repeats(spark, f"{tmp_path}/merged", f"{tmp_path}/kept")
+    assert_same_rows(kept.select("post_id", "title", "text"), posts)
+
+    segments = text_segments(merged, "arrival_batch", 300).collect()
+    assert sum(len(row.post_text) + 1 for row in segments) == sum(len(text or "") + 1 for *_, text in posts)
+    model = train(merged.withColumn("true_label", F.lit("neutral")))
+    assert predict(merged, model).count() == len(posts)
+
+
+def test_a_restatement_catches_up_and_then_changes_nothing(spark, odd_data, tmp_path, monkeypatch):
+    posts, feed = RAW_POSTS.load(spark, odd_data), SUBMISSIONS.load(spark, odd_data)
+    Restatement(spark, str(tmp_path)).run(posts.where("arrival_batch < 40"), feed)
+    days = run_through_crashes(monkeypatch, lambda: Restatement(spark, str(tmp_path)).run(posts, feed))
+    assert_is_result_of("metrics_restatement", days, odd_data)
+    stored = files_in(tmp_path)
+    Restatement(spark, str(tmp_path)).run(posts, feed)
+    assert files_in(tmp_path) == stored
+
+
 def test_merge_refuses_a_folder_whose_rows_it_would_not_see(spark, tmp_path):
     write_table(RAW_POSTS, tmp_path / "posts.parquet", [dated_post(1, 0, 0)])
     with pytest.raises(ValueError, match="seed"):
@@ -125,6 +165,27 @@ def test_polls_resume_from_the_stored_mark(spark, odd_data, tmp_path, monkeypatc
     assert_same_rows(PolledMetrics(spark, str(output)).accepted_texts().select("row_id"), rows_of(accepted))
 
 
+def test_a_plain_table_is_polled_as_it_grows(spark, tmp_path, monkeypatch):
+    raw, output = tmp_path / "raw", tmp_path / "job"
+
+    def poll_after(name: str, *posts: dict):
+        raw.mkdir(exist_ok=True)
+        pq.write_table(arrow_table("title string, created_utc bigint, text string, created_date string", posts), raw / name)
+        return run_through_crashes(monkeypatch, lambda: PolledMetrics(spark, str(output)).poll_plain(str(raw)))
+
+    job = PolledMetrics(spark, str(output))
+    assert job.poll_plain(str(raw)).isEmpty()
+    poll_after("1.parquet", dated_post(0, 0, 5, "/u/a"), dated_post(0, 0, 5, "/u/a"))
+    metrics = poll_after("2.parquet", dated_post(0, 0, 5, "same second"), dated_post(0, 0, 6, "/u/b /u/c"))
+    assert_same_rows(metrics.select("arrival_batch", "posts", "mentioned_users"), [(1, 2, 1), (2, 1, 2)])
+    assert_same_rows(job.accepted_texts().select("text"), [("/u/a",), ("/u/a",), ("/u/b /u/c",)])
+    stored = files_in(output)
+    job.poll_plain(str(raw))
+    assert files_in(output) == stored
+    with pytest.raises(Exception, match="plain"):
+        PolledMetrics(spark, f"{tmp_path}/other").poll(str(raw))
+
+
 def test_replay_replaces_rows_and_removes_those_that_no_longer_hold(spark, tmp_path):
     raw = tmp_path / "raw"
     job = PolledMetrics(spark, str(tmp_path / "job"), Tracked({"moon_count": "moon"}, ["XYZ"]))
@@ -164,7 +225,7 @@ def test_refresh_replaces_panels_and_cloud(spark, odd_data, tmp_path):
     stop_words = STOP_WORDS.load(spark, odd_data)
     board = Dashboard(spark, str(tmp_path))
     board.refresh(STORED_METRICS.load(spark, odd_data), stop_words)
-    assert_is_result_of("dashboard_cloud_weights", board.cloud(), odd_data)
+    assert_is_result_of("dashboard_cloud_weights", board.cloud().drop("spelling"), odd_data)
 
     blank = frame(spark, STORED_METRICS.schema, [{"metric_id": 1, "urls_shared": 2}])
     panels = {(panel, label): n for panel, label, n in board.refresh(blank, stop_words).collect()}
@@ -179,19 +240,17 @@ def test_refresh_replaces_panels_and_cloud(spark, odd_data, tmp_path):
     assert board.cloud().isEmpty()
 
 
-def test_segmented_history_gives_the_same_panels(spark, odd_data, tmp_path):
-    polls = PolledMetrics(spark, str(tmp_path))
-    polls.poll(RAW_POSTS.path(odd_data))
-    history = polls.history(segment_chars=200)
-    assert history.count() > polls.read().count()
-    segmented = Dashboard(spark, str(tmp_path)).refresh(history, STOP_WORDS.load(spark, odd_data))
-    whole = QUERIES["raw_to_dashboard"](spark, odd_data)
-
-    # The placeholder label hashes a batch's first segment, so only its total can be compared.
-    def comparable(panels):
-        return panels.groupBy("panel", F.expr("if(panel = 'sentiment', '', label)")).sum("n")
-
-    assert_same_rows(comparable(segmented), rows_of(comparable(whole)))
+def test_the_last_post_of_a_huge_batch_counts_in_its_label_and_cloud(spark, tmp_path):
+    texts = ["filler " * 700_000, "the GME squeeze"]
+    digests = [int(hashlib.md5(text.encode()).hexdigest()[:8], 16) for text in texts]
+    assert digests[-1] % 3
+    write_table(RAW_POSTS, tmp_path / "raw.parquet", [dated_post(n, 0, n, text) for n, text in enumerate(texts)])
+    polls, board = PolledMetrics(spark, str(tmp_path)), Dashboard(spark, str(tmp_path))
+    polls.poll(f"{tmp_path}/raw.parquet")
+    panels = board.refresh_polled(polls, frame(spark, STOP_WORDS.schema, [("filler",), ("the",)]))
+    label = ["positive", "negative", "neutral"][sum(digests) % 3]
+    assert rows_of(panels.where("panel = 'sentiment'")) == [("sentiment", label, 1)]
+    assert_same_rows(board.cloud(), [("gme", "GME", 1, 1.0), ("squeeze", "squeeze", 1, 1.0)])
 
 
 @pytest.mark.parametrize(

@@ -1,20 +1,41 @@
 """Every exact query against its plain SQL or its brute-force version."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.expected import EXACT_QUERIES, QUERIES, assert_is_result_of
 
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+@pytest.fixture
+def computed_frames(spark, monkeypatch) -> list:
+    """Every frame that a job saves or checkpoints on the way to its result."""
+    frames = []
+
+    def recording(method, frame_of):
+        def record(self, *args, **kwargs):
+            frames.append(frame_of(self))
+            return method(self, *args, **kwargs)
+
+        return record
+
+    frame_class = type(spark.range(0))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint, lambda frame: frame))
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
+    return frames
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 @pytest.mark.parametrize("data", ["odd_data", "sample_data"])
-def test_exact_result(spark, request, data, name):
+def test_exact_result(spark, request, computed_frames, data, name):
     data_dir = request.getfixturevalue(data)
     result = QUERIES[name](spark, data_dir)
     assert assert_is_result_of(name, result, data_dir) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    for frame in [result, *computed_frames]:
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)

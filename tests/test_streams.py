@@ -8,10 +8,10 @@ import pytest
 from tests.support import brute_force
 from tests.support.crashes import run_through_crashes
 from tests.support.expected import assert_is_result_of
-from tests.support.tables import assert_same_rows, instant, read_rows, rows_of, write_table
+from tests.support.tables import assert_same_rows, frame, instant, read_rows, rows_of, write_table
 from tickertalk.jobs.metrics import PolledMetrics
-from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, SUBMISSIONS, WATCH_TERMS, WIRE_LINES
-from tickertalk.streaming import dashboard, feed, mentions, metrics, wire
+from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, WATCH_TERMS, WIRE_LINES
+from tickertalk.streaming import dashboard, feed, live, mentions, metrics, wire
 
 # Each job, with the static tables that it takes, by the query that it answers.
 JOBS = {
@@ -25,6 +25,8 @@ JOBS = {
     "stream_window_metrics": (metrics.WindowMetrics,),
     "stream_feed_to_dashboard": (metrics.LiveApplication,),
     "live_summary": (dashboard.LiveSummary, STOP_WORDS),
+    "live_dashboard": (live.LiveDashboard, STOP_WORDS),
+    "live_word_cloud": (live.LiveWordCloud, STOP_WORDS),
     "stream_top_words": (dashboard.DailyTopWords, STOP_WORDS),
     "stream_first_seen_entities": (mentions.FirstSeenEntities,),
     "stream_sliding_ticker_counts": (mentions.SlidingTickerCounts,),
@@ -76,6 +78,32 @@ def test_cuts_restarts_and_crashes_change_nothing(spark, odd_data, tmp_path, mon
     assert_is_result_of(name, job().finish() if name == "stream_window_metrics" else result, odd_data)
 
 
+def test_the_summary_shows_no_data_until_a_ticker_comes_and_refuses_other_tables(spark, tmp_path):
+    job = dashboard.LiveSummary(spark, str(tmp_path / "job"), frame(spark, STOP_WORDS.schema, []))
+    landing = Landing(tmp_path, STORED_METRICS)
+
+    def stock_rows(*arrived: dict) -> list[tuple]:
+        return sorted(rows_of(job.catch_up(landing.add(arrived)).where("panel LIKE '%stock'")))
+
+    assert stock_rows({"metric_id": 1, "post_text": "calm"}) == stock_rows() == [("top_stock", "No data", 0)]
+    assert stock_rows({"metric_id": 2, "post_text": "GME"}) == [("stock", "GME", 1), ("top_stock", "GME", 1)]
+    with pytest.raises(Exception, match="no metrics history"):
+        stock_rows({"urls_shared": 1})
+
+
+@pytest.mark.parametrize("weight", [1, 3])
+def test_a_batch_that_grows_weighs_its_earlier_posts_anew(spark, tmp_path, weight):
+    def delivery(number: int, text: str) -> list[dict]:
+        return [dict(delivery_id=number, id=str(number), community="c", received_at=instant(number), selftext=text)]
+
+    job = live.LiveDashboard(spark, f"{tmp_path}/job", frame(spark, STOP_WORDS.schema, []), "c", weighted=weight > 1)
+    landing = Landing(tmp_path, SUBMISSIONS)
+    landing.add(delivery(1, "Rockets, Rockets!"))
+    panels = job.catch_up(landing.add(delivery(2, "GME GME GME rocket")), max_files=1)
+    assert ("word", "rockets", 2 * weight) in rows_of(panels)
+    assert_same_rows(job.cloud.read(), [("gme", "GME", 3 * weight, 1.0), ("rocket", "Rocket", 3 * weight, 1.0)])
+
+
 def test_ingest_quarantines_exactly_the_rejects(spark, odd_data, tmp_path):
     job = wire.Ingest(spark, str(tmp_path))
     job.catch_up(WIRE_LINES.path(odd_data))

@@ -15,13 +15,13 @@ from tickertalk.jobs.dashboard import Dashboard
 from tickertalk.jobs.ingest import CaptureBackfill
 from tickertalk.jobs.metrics import PolledMetrics, UpsertedMetrics
 from tickertalk.jobs.models import DailySketches, SentimentModel
+from tickertalk.jobs.restatement import Restatement
 from tickertalk.operators.posts import DEFAULT_COMMUNITY, by_post_hour
 from tickertalk.operators.terms import english_stop_words
 from tickertalk.plans import catalog
 from tickertalk.session import build_session
 from tickertalk.sources import tables
-from tickertalk.sources.scratch import materialize
-from tickertalk.streaming import dashboard, feed, mentions, metrics, wire
+from tickertalk.streaming import dashboard, feed, live, mentions, metrics, wire
 
 
 def application(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -63,6 +63,17 @@ def poll(spark: SparkSession, args: Namespace) -> DataFrame:
     return PolledMetrics(spark, args.output, _tracked(args)).poll(args.input, args.replay_from)
 
 
+def poll_plain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add one metrics row for the new posts of a raw table that has no ids or batch numbers."""
+    return PolledMetrics(spark, args.output, _tracked(args)).poll_plain(args.input)
+
+
+def restate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restate a raw table's daily metrics with a feed's missed posts merged in and repeats dropped."""
+    job = Restatement(spark, args.output)
+    return job.run(tables.RAW_POSTS.read(spark, args.input), tables.SUBMISSIONS.read(spark, args.feed))
+
+
 def hourly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the posts stored in a span of time into an hourly metrics table."""
     stored_at = F.col("stored_at")
@@ -74,12 +85,10 @@ def hourly(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's panels and word cloud from a metrics history."""
+    board, stop_words = Dashboard(spark, args.output, _tracked(args)), _stop_words(spark, args)
     if args.polled:
-        history = materialize(PolledMetrics(spark, args.input, _tracked(args)).history())
-    else:
-        history = tables.STORED_METRICS.read(spark, args.input, missing_ok=True)
-    board = Dashboard(spark, args.output, _tracked(args))
-    return board.refresh(history, _stop_words(spark, args), weighted=not args.plain)
+        return board.refresh_polled(PolledMetrics(spark, args.input, _tracked(args)), stop_words, not args.plain)
+    return board.refresh(tables.STORED_METRICS.read(spark, args.input, missing_ok=True), stop_words, not args.plain)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -105,13 +114,17 @@ BATCH_JOBS = {
     compact: (),
     upgrade: (),
     poll: ("replay_from", "tracked"),
+    poll_plain: ("tracked",),
+    restate: ("feed",),
     hourly: ("span", "tracked"),
-    refresh: ("stop_words", "view", "tracked"),
+    refresh: ("stop_words", "weighted", "polled", "tracked"),
     train: ("labels",),
     sketch: (),
 }
 STREAM_JOBS = {
     "application": (metrics.LiveApplication, ("community", "tracked")),
+    "dashboard": (live.LiveDashboard, ("stop_words", "community", "tracked", "weighted")),
+    "word-cloud": (live.LiveWordCloud, ("stop_words", "community")),
     "export": (feed.FeedExport, ("community",)),
     "dedup": (feed.FirstDeliveries, ()),
     "dedup-expiring": (feed.ExpiringDedup, ()),
@@ -153,6 +166,7 @@ OPTIONS = {
     "watch_terms": {"--watch-terms": dict(required=True, help="path of the watch list table")},
     "labels": {"--labels": dict(required=True, help="path of the table of hand labels")},
     "model": {"--model": dict(required=True, help="output folder of the train job")},
+    "feed": {"--feed": dict(required=True, help="path of the feed's table")},
     "seed": {"--seed": dict(help="a raw table from which to start a new target")},
     "replay_from": {"--replay-from": dict(type=int, help="load this arrival batch and all later ones again")},
     "span": {
@@ -160,8 +174,10 @@ OPTIONS = {
         "--until": dict(type=_instant, required=True, help="end of the span, excluded"),
         "--load": dict(type=int, required=True, help="the number of this load; a repeated number is ignored"),
     },
-    "view": {
+    "weighted": {
         "--plain": dict(action="store_true", help="count every metrics row once, not once per ticker mention"),
+    },
+    "polled": {
         "--polled": dict(action="store_true", help="the input is the output folder of the poll or application job"),
     },
 }
@@ -187,6 +203,7 @@ def _run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     arguments = {
         "community": lambda: args.community,
         "tracked": lambda: _tracked(args),
+        "weighted": lambda: not args.plain,
         "stop_words": lambda: _stop_words(spark, args),
         "watch_terms": lambda: tables.WATCH_TERMS.read(spark, args.watch_terms),
         "model": lambda: SentimentModel(spark, args.model),

@@ -9,10 +9,19 @@ from tickertalk.functions.text import or_empty
 SENTIMENTS = ("positive", "negative", "neutral")
 
 
+def text_digest(text: Column | str) -> Column:
+    """The first eight hex digits of the text's MD5, modulo the number of labels."""
+    return F.conv(F.substring(F.md5(or_empty(text)), 1, 8), 16, 10).cast("long") % len(SENTIMENTS)
+
+
+def digest_sentiment(digest: Column) -> Column:
+    """The label of one digest, or of the sum of a batch's digests."""
+    return F.get(F.lit(list(SENTIMENTS)), (digest % len(SENTIMENTS)).cast("int"))
+
+
 def placeholder_sentiment(text: Column | str) -> Column:
     """A label picked by the MD5 of the text: repeatable, but blind to what the text says.
 
     `tickertalk.operators.sentiment` learns a real classifier from hand labels.
     """
-    digest = F.conv(F.substring(F.md5(or_empty(text)), 1, 8), 16, 10).cast("long")
-    return F.get(F.lit(list(SENTIMENTS)), (digest % len(SENTIMENTS)).cast("int"))
+    return digest_sentiment(text_digest(text))

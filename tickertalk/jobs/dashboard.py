@@ -1,11 +1,22 @@
 """Publishing the dashboard's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
+from tickertalk.functions.labels import text_digest
 from tickertalk.functions.text import has_text
-from tickertalk.operators.cloud import WordCloud
-from tickertalk.operators.dashboard import PANEL_SCHEMA, panel_counts, select_panels, weighted_texts
+from tickertalk.jobs.metrics import PolledMetrics
+from tickertalk.operators.cloud import CLOUD_SCHEMA, WordCloud
+from tickertalk.operators.dashboard import (
+    PANEL_SCHEMA,
+    batch_panel_counts,
+    mention_weight,
+    panel_counts,
+    select_panels,
+    weighted_texts,
+)
+from tickertalk.operators.terms import token_counts
 from tickertalk.sources.loads import AppendTable, SnapshotTable
 
 
@@ -15,19 +26,30 @@ class Dashboard:
     def __init__(self, spark: SparkSession, output: str, tracked: Tracked = DEFAULT_TRACKED):
         self.tracked = tracked
         self._panels = SnapshotTable(spark, f"{output}/panels", PANEL_SCHEMA)
-        self._cloud = AppendTable(spark, f"{output}/cloud", "term string, n bigint, weight double")
+        self._cloud = AppendTable(spark, f"{output}/cloud", CLOUD_SCHEMA)
 
     def refresh(self, metrics: DataFrame, stop_words: DataFrame, weighted: bool = True) -> DataFrame:
-        """Recompute everything from the metrics history and return the panels.
+        """Recompute everything from a metrics history with joined texts, and return the panels."""
+        texts, counts = weighted_texts(metrics, self.tracked), panel_counts(metrics, self.tracked, weighted)
+        return self._publish(texts, counts, stop_words, weighted)
 
-        The panels are committed last and decide which cloud is current, so readers never see the
-        two from different refreshes.
+    def refresh_polled(self, polls: PolledMetrics, stop_words: DataFrame, weighted: bool = True) -> DataFrame:
+        """Recompute everything from the rows and posts that polls keep, and return the panels.
+
+        Every post counts with its batch's weight. Word pairs lie within a post, and a batch's placeholder
+        sentiment comes from the digests of all its posts.
         """
+        texts = polls.accepted_texts().withColumn("weight", mention_weight("ticker_mentions", weighted))
+        digests = texts.groupBy("arrival_batch").agg(F.sum(text_digest("text")).alias("digest"))
+        batches, terms = polls.read().join(digests, "arrival_batch"), token_counts(texts, weight="weight")
+        return self._publish(texts, batch_panel_counts(batches, terms, weighted), stop_words, weighted)
+
+    def _publish(self, texts: DataFrame, counts: DataFrame, stop_words: DataFrame, weighted: bool) -> DataFrame:
+        """The panels are committed last and decide which cloud is current, so the two are always of one refresh."""
         load = max(self._panels.next_load(), self._cloud.next_load())
-        if not metrics.where(has_text("post_text")).isEmpty():
-            texts = weighted_texts(metrics, self.tracked)
-            self._cloud.commit(WordCloud(texts, stop_words, "weight" if weighted else None).weights(), load)
-        counts = panel_counts(metrics, self.tracked, weighted)
+        if not texts.where(has_text("text")).isEmpty():
+            cloud = WordCloud.of_posts(texts, stop_words, "weight" if weighted else "1", spelled=True)
+            self._cloud.commit(cloud.spelled_weights(), load)
         self._panels.commit(select_panels(counts, stop_words, tracked=self.tracked), load)
         return self.panels()
 

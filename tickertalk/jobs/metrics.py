@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
-from tickertalk.operators.batch_text import SEGMENT_CHARS, text_segments
 from tickertalk.operators.high_water import INITIAL_MARK, accepted_posts, newer_than
 from tickertalk.operators.joins import lookup_join
-from tickertalk.operators.metrics import POST_ITEM, add_tallies, metric_columns, metric_fields, summarize, tally
+from tickertalk.operators.metrics import POST_ITEM, add_tallies, metric_fields, summarize, tally
 from tickertalk.sources.loads import AppendTable, KeyedTable
 from tickertalk.sources.tables import RAW_POSTS, spread
 
@@ -32,17 +31,30 @@ class PolledMetrics:
 
         With `replay_from`, that batch and all later ones are loaded again and replace their rows.
         """
-        load = self.table.next_load()
-        if self.texts.has(load):
-            # The last poll stopped between its two commits.
-            self._summarize(load)
-            load += 1
+        load = self._resume()
         posts, mark = self._pending(RAW_POSTS.read(self.spark, raw_path, missing_ok=True), replay_from)
         if not posts.isEmpty():
             self.texts.commit(accepted_posts(posts, mark), load)
             self._summarize(load)
         return self.read()
 
+    def poll_plain(self, raw_path: str, number: int | None = None) -> DataFrame:
+        """Poll a table that has only `title`, `created_utc`, `text` and `created_date`, and return the metrics table.
+
+        All posts after the mark are one batch. It gets the given `number`, or else the one after the last stored.
+        """
+        load = self._resume()
+        last, mark = self._current().agg(F.max("arrival_batch"), F.max("high_water")).first()
+        posts = newer_than(RAW_POSTS.read(self.spark, raw_path, missing_ok=True), mark or INITIAL_MARK)
+        if high_water := posts.agg(F.max("created_date")).first()[0]:
+            number = (last or 0) + 1 if number is None else number
+            if last is not None and number <= last:
+                raise ValueError(f"poll {number} finds new posts, but poll {last} is stored already")
+            batch = {"arrival_batch": F.lit(number).cast("long"), "high_water": F.lit(high_water)}
+            self.texts.commit(posts.withColumns(batch | {"row_id": F.monotonically_increasing_id()}), load)
+            self._summarize(load)
+        return self.read()
+
     def add(self, raw_posts: DataFrame, load: int, replay_from: int | None = None) -> None:
         """Like `poll`, for a caller that numbers the loads itself."""
         self.texts.commit(accepted_posts(*self._pending(raw_posts, replay_from)), load)
@@ -52,18 +64,18 @@ class PolledMetrics:
         return self._current().drop("texts_load")
 
     def accepted_texts(self) -> DataFrame:
-        """The posts behind the current metrics rows."""
-        current = self._current().selectExpr("arrival_batch", "texts_load AS load", "posts")
+        """The posts behind the current metrics rows, each with its batch's `ticker_mentions`."""
+        current = self._current().selectExpr("arrival_batch", "texts_load AS load", "posts", "ticker_mentions")
         texts = self.texts.read_loads(self.texts.loads())
         texts = lookup_join(texts, current, ["arrival_batch", "load"], "row_id", fact_count="posts")
         return texts.drop("load", "posts")
 
-    def history(self, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
-        """The metrics rows with their joined texts, as the dashboard reads them; long texts come in segments."""
-        segments = text_segments(self.accepted_texts(), "arrival_batch", segment_chars).drop("posts")
-        rows = lookup_join(segments, self.read().drop("tickers"), ["arrival_batch"], "segment", fact_count="posts")
-        counts = [f"if(segment = 0, {name}, 0) AS {name}" for name in metric_columns(self.tracked)]
-        return rows.selectExpr("arrival_batch AS metric_id", "segment", *counts, "ticker_mentions", "post_text")
+    def _resume(self) -> int:
+        """The number of the next load, after finishing a poll that stopped between its two commits."""
+        if self.texts.has(load := self.table.next_load()):
+            self._summarize(load)
+            return load + 1
+        return load
 
     def _current(self) -> DataFrame:
         return self.table.read().where("posts IS NOT NULL")

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertalk.functions.text import cloud_tokens
+from tickertalk.functions.text import cloud_tokens, quoted
 from tickertalk.operators.joins import LookupJoin
-from tickertalk.operators.terms import piece_counts, token_counts, without_stop_words
+from tickertalk.operators.terms import MAX_INLINE_STOP_WORDS, piece_counts, token_counts, without_stop_words
 from tickertalk.sources.scratch import materialize
 
 PHRASE_THRESHOLD = 30.0
 CLOUD_SIZE = 200
+CLOUD_SCHEMA = "term string, spelling string, n bigint, weight double"
 
 
 def _stem(word: str) -> Column:
@@ -56,25 +57,38 @@ def _association() -> Column:
     return F.expr(f"if(total IN (a, b), 0, 2 * ({apart[0]} + {apart[1]} - {alike[0]} - {alike[1]}))")
 
 
-class WordCloud:
-    """The folded words of a corpus and its scored pairs.
+def neighbour_counts(
+    posts: DataFrame, stop_words: DataFrame, group: Sequence[str] = (), weight: str = "1", spelled: bool = True
+) -> DataFrame:
+    """Per group, how often `n` the token `first` is followed by `second`, which is null at the end of a post.
 
-    `weight` names a column that tells how many times each text counts.
+    This one table gives the words as well as the pairs, and such tables can be added up. `weight` names a
+    column that tells how many times each text counts. Unless `spelled`, tokens are lower-cased.
     """
+    # Stop words are taken out early only to shrink the shuffle; `WordCloud` applies the whole list.
+    known = ", ".join(quoted(word) for word in ["", *(row.word for row in stop_words.take(MAX_INLINE_STOP_WORDS))])
+    first, second = ("lower(first)", "lower(second)") if spelled else ("first", "second")
+    words = cloud_tokens("text") if spelled else F.split(F.lower(F.array_join(cloud_tokens("text"), " ")), " ")
+    return (
+        posts.select(*group, F.expr(weight).alias("weight"), words.alias("first"))
+        .selectExpr(*group, "weight", "first", "slice(first, 2, size(first)) AS second")
+        .selectExpr(*group, "weight", "inline(arrays_zip(first, second))")
+        .where(f"{first} NOT IN ({known})")
+        .groupBy(*group, "first", F.expr(f"if({second} IN ({known}), NULL, second) AS second"))
+        .agg(F.sum("weight").alias("n"))
+    )
 
-    def __init__(self, posts: DataFrame, stop_words: DataFrame, weight: str | None = None):
-        # Every token is counted with its follower, null at the end of a post, so that this one
-        # table gives the words as well as the pairs.
-        words = F.split(F.lower(F.array_join(cloud_tokens("text"), " ")), " ")
-        neighbours = (
-            posts.select(F.expr(weight or "1").alias("weight"), words.alias("first"))
-            .selectExpr("weight", "first", "slice(first, 2, size(first)) AS second")
-            .selectExpr("weight", "inline(arrays_zip(first, second))")
-            .groupBy("first", "second")
-            .agg(F.sum("weight").alias("n"))
-            .where("first != ''")
-        )
-        neighbours = materialize(without_stop_words(neighbours, stop_words, "first"))
+
+class WordCloud:
+    """The folded words and scored pairs of a corpus, from its `neighbour_counts`."""
+
+    @classmethod
+    def of_posts(cls, posts: DataFrame, stop_words: DataFrame, weight: str = "1", spelled: bool = False) -> "WordCloud":
+        return cls(neighbour_counts(posts, stop_words, weight=weight, spelled=spelled), stop_words)
+
+    def __init__(self, counts: DataFrame, stop_words: DataFrame):
+        neighbours = counts.selectExpr("lower(first) AS first", "lower(second) AS second", "n", "struct(first, second) AS as_spelled")
+        self._words = neighbours = materialize(without_stop_words(neighbours, stop_words, "first"))
         self._pairs = without_stop_words(neighbours.where("second IS NOT NULL"), stop_words, "second")
 
         forms = neighbours.groupBy(F.col("first").alias("form")).agg(F.sum("n").alias("count"))
@@ -104,3 +118,19 @@ class WordCloud:
         counts = words.unionByName(moved).groupBy("term").agg(F.sum("n").alias("n")).where("n > 0")
         largest = counts.orderBy(F.desc("n"), "term").limit(size)
         return largest.withColumn("weight", F.expr("n / max(n) OVER ()"))
+
+    def spelled_weights(self, size: int = CLOUD_SIZE) -> DataFrame:
+        """`weights` with each term's most counted `spelling`; a folded plural counts without its s."""
+        largest = materialize(self.weights(size))
+        words = self._words.selectExpr("as_spelled.first AS spelling", "n")
+        uses = words.union(self._pairs.selectExpr("concat(as_spelled.first, ' ', as_spelled.second)", "n"))
+        readings = F.array_distinct(F.array("spelling", F.regexp_replace("spelling", r"(?<![sS])[sS]\z", "")))
+        return (
+            uses.select(F.explode(readings).alias("spelling"), F.col("n").alias("uses"))
+            .join(F.broadcast(largest), F.lower("spelling") == F.col("term"))
+            .groupBy("term", "n", "weight", "spelling")
+            .agg(F.sum("uses").alias("uses"))
+            .groupBy("term", "n", "weight")
+            .agg(F.expr("min_by(spelling, struct(-uses, spelling)) AS spelling"))
+            .select("term", "spelling", "n", "weight")
+        )

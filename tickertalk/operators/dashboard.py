@@ -3,9 +3,8 @@
 Figures are plain or *mention-weighted*. In the weighted view a metrics row counts once for every
 ticker mention in its text, and at least once. Rows are multiplied by that weight, never copied.
 
-For the panels and the cloud, a metrics row with much text may come as several rows. They then have
-two more columns: `segment`, which is 0 on the one that holds the counts, and `ticker_mentions`, the
-total of them all.
+A history that stores each batch's joined text gives its panels through `panel_counts`. Jobs that keep
+the posts themselves use `batch_panel_counts`, which never joins texts, however large a batch is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.arrays import occurrences, once
 from tickertalk.functions.entities import DEFAULT_TRACKED, NO_DATA, Tracked, top_stock
-from tickertalk.functions.labels import placeholder_sentiment
+from tickertalk.functions.labels import digest_sentiment, placeholder_sentiment
 from tickertalk.functions.text import tokens
 from tickertalk.operators.metrics import REACTIONS, TOTAL_REACTIONS
 from tickertalk.operators.ordering import sum_before, top_per_group
@@ -21,14 +20,14 @@ from tickertalk.operators.ordering import sum_before, top_per_group
 PANEL_SCHEMA = "panel string, label string, n bigint"
 
 
-def _weight(metrics: DataFrame, tickers: Column) -> Column:
-    """How many times a metrics row counts in the weighted view, given the tickers in its text."""
-    return F.greatest(F.col("ticker_mentions") if "segment" in metrics.columns else F.size(tickers), F.lit(1))
+def mention_weight(ticker_mentions: Column | str, weighted: bool = True) -> Column:
+    """How many times a metrics row with so many ticker mentions counts."""
+    return F.greatest(ticker_mentions, F.lit(1)) if weighted else F.lit(1)
 
 
 def weighted_texts(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED) -> DataFrame:
     """The metrics rows with their `text` and their `weight` in the weighted view."""
-    weight = _weight(metrics, tracked.ticker_mentions("post_text"))
+    weight = mention_weight(F.size(tracked.ticker_mentions("post_text")))
     return metrics.withColumn("weight", once(weight)).withColumnRenamed("post_text", "text")
 
 
@@ -80,13 +79,13 @@ def panel_counts(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED, weighte
     fixed = [
         *[("kpi", F.lit(name), count) for name, count in zip(REACTIONS, counts)],
         ("kpi", F.lit("total_reactions"), " + ".join(counts)),
-        ("sentiment", placeholder_sentiment("post_text"), "int(segment = 0)" if "segment" in metrics.columns else "1"),
+        ("sentiment", placeholder_sentiment("post_text"), "1"),
         ("stock", F.lit(NO_DATA), "0"),
     ]
     panels, labels, amounts = zip(*fixed)
     laid_out = metrics.withColumn("found", tracked.ticker_mentions("post_text")).select(
         F.size("found").alias("stocks"),
-        (_weight(metrics, F.col("found")) if weighted else F.lit(1)).alias("weight"),
+        mention_weight(F.size("found"), weighted).alias("weight"),
         F.expr(f"array({', '.join(amounts)}) AS amounts"),
         F.posexplode(F.concat(F.array(*labels), "found", tokens("post_text"))).alias("pos", "label"),
     )
@@ -97,6 +96,26 @@ def panel_counts(metrics: DataFrame, tracked: Tracked = DEFAULT_TRACKED, weighte
     return laid_out.groupBy(panel.alias("panel"), "label").agg(F.sum(amount).alias("n"))
 
 
+def batch_panel_counts(batches: DataFrame, terms: DataFrame, weighted: bool) -> DataFrame:
+    """`panel_counts` from metrics rows with `tickers` and a `digest`, and from counts `n` of every `term`.
+
+    A batch's digest is the sum of its posts' `text_digest`. The terms must be weighted already.
+    """
+    weight = mention_weight("ticker_mentions", weighted)
+
+    def figure(panel: str, label: Column | str, amount: Column) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), F.lit(label).alias("label"), amount.cast("long").alias("n"))
+
+    fixed = F.array(
+        *(figure("kpi", name, F.col(name) * weight) for name in (*REACTIONS, "total_reactions")),
+        figure("sentiment", digest_sentiment(F.col("digest")), weight),
+        figure("stock", NO_DATA, F.lit(0)),
+    )
+    stocks = F.transform(F.map_entries("tickers"), lambda entry: figure("stock", entry["key"], entry["value"]))
+    figures = batches.selectExpr("*", TOTAL_REACTIONS).select(F.inline(F.concat(fixed, stocks)))
+    return figures.groupBy("panel", "label").agg(F.sum("n").alias("n")).union(terms.selectExpr("'word'", "term", "n"))
+
+
 def select_panels(
     counts: DataFrame, stop_words: DataFrame, top_words: int = 10, tracked: Tracked = DEFAULT_TRACKED
 ) -> DataFrame:

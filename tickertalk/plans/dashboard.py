@@ -9,16 +9,17 @@ from tickertalk.operators import batch_text, dashboard, quality
 from tickertalk.operators.posts import DEFAULT_COMMUNITY
 from tickertalk.plans import sql
 from tickertalk.plans.inputs import metrics_history
-from tickertalk.sources.scratch import materialize, scratch_path
+from tickertalk.sources.scratch import scratch_path
 from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, spread
 from tickertalk.streaming.dashboard import LiveSummary
+from tickertalk.streaming.live import LiveDashboard
 from tickertalk.streaming.metrics import LiveApplication
 
 _TICKERS = sql.tickers("post_text")
 _WEIGHT = f"greatest(len({_TICKERS}), 1)"
 
 
-def _panels_sql(weight: str, metrics: str = "stored_metrics") -> str:
+def _panels_sql(weight: str, metrics: str = "stored_metrics", sentiment: str = sql.sentiment("post_text")) -> str:
     return f"""
         WITH weighed AS (SELECT *, {weight} AS weight FROM {metrics}),
         kpi AS (
@@ -34,10 +35,17 @@ def _panels_sql(weight: str, metrics: str = "stored_metrics") -> str:
                        ORDER BY n DESC, label LIMIT 1)
             UNION ALL (SELECT 'word', term, sum(weight) AS n FROM {sql.terms("weighed", "post_text")}
                        GROUP BY term ORDER BY n DESC, term LIMIT 10)
-            UNION ALL SELECT 'sentiment', {sql.sentiment("post_text")}, sum(weight) FROM weighed GROUP BY ALL)
+            UNION ALL SELECT 'sentiment', {sentiment}, sum(weight) FROM weighed GROUP BY ALL)
         WHERE EXISTS (FROM weighed)"""
 
 
+def _batch_panels_sql(posts: str, batch: str) -> str:
+    batches = f"""(
+        SELECT {sql.METRICS}, string_agg(coalesce(text, ''), ' ') AS post_text, sum({sql.digest("text")}) AS digest
+        FROM {posts} GROUP BY {batch})"""
+    return _panels_sql(_WEIGHT, batches, f"{sql.SENTIMENTS}[(digest % 3)::INT + 1]")
+
+
 def _headline_sql(posts: str, weight: str, columns: str) -> str:
     return f"""
         WITH kept AS {posts},
@@ -68,14 +76,21 @@ def raw_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "polled_dashboard")
     polls = PolledMetrics(spark, output)
     polls.poll(RAW_POSTS.path(data_dir))
-    return Dashboard(spark, output).refresh(materialize(polls.history()), STOP_WORDS.load(spark, data_dir))
+    return Dashboard(spark, output).refresh_polled(polls, STOP_WORDS.load(spark, data_dir))
 
 
-RAW_TO_DASHBOARD_SQL = _panels_sql(
-    _WEIGHT,
-    f"""(
-        SELECT {sql.METRICS}, string_agg(coalesce(text, ''), ' ' ORDER BY created_utc NULLS FIRST, row_id) AS post_text
-        FROM {sql.MARKED_POSTS} WHERE created_date > mark GROUP BY arrival_batch)""",
+RAW_TO_DASHBOARD_SQL = _batch_panels_sql(f"(FROM {sql.MARKED_POSTS} WHERE created_date > mark)", "arrival_batch")
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every mention-weighted panel and the word cloud current from the feed, in one restartable stream."""
+    job = LiveDashboard(spark, scratch_path(spark, "live_dashboard"), STOP_WORDS.load(spark, data_dir))
+    return job.catch_up(SUBMISSIONS.path(data_dir))
+
+
+LIVE_DASHBOARD_SQL = _batch_panels_sql(
+    f"""(SELECT *, selftext AS text FROM {sql.first_deliveries("id", "community = 'wallstreetbets'")})""",
+    "floor(epoch(received_at) / 3600)",
 )
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tickertalk.functions.entities import KEYWORDS
 from tickertalk.jobs.metrics import PolledMetrics, UpsertedMetrics
+from tickertalk.jobs.restatement import Restatement
 from tickertalk.operators import batch_text
 from tickertalk.operators.metrics import REACTIONS, community_day_rollup, enrich, metrics_by
 from tickertalk.operators.posts import by_post_day, by_post_hour
 from tickertalk.plans import sql
 from tickertalk.plans.inputs import spread_posts
 from tickertalk.sources.scratch import scratch_path
-from tickertalk.sources.tables import RAW_POSTS
+from tickertalk.sources.tables import RAW_POSTS, SUBMISSIONS
 from tickertalk.streaming.metrics import BatchMetrics, WindowMetrics
 
 SECOND_LOAD_FROM = datetime(2025, 3, 17, 18, 30, tzinfo=timezone.utc)
@@ -81,6 +82,23 @@ HOURLY_METRICS_UPSERT_SQL = f"""
     FROM {sql.HOURLY_POSTS} GROUP BY hour_start"""
 
 
+def metrics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate each day's metrics with missed posts merged in and repeats dropped, beside those of the polls."""
+    job = Restatement(spark, scratch_path(spark, "restatement"))
+    return job.run(RAW_POSTS.load(spark, data_dir), SUBMISSIONS.load(spark, data_dir))
+
+
+METRICS_RESTATEMENT_SQL = f"""
+    SELECT * EXCLUDE (nvidia_count, aapl_count, elon_count) FROM (
+        SELECT basis, post_day, {sql.METRICS} FROM (
+            SELECT 'polled' AS basis, {sql.POST_DAY} AS post_day, text FROM {sql.MARKED_POSTS} WHERE created_date > mark
+            UNION ALL SELECT 'restated', {sql.POST_DAY}, text FROM raw_posts
+                QUALIFY post_id IS NULL OR row_id = min(row_id) OVER (PARTITION BY post_id)
+            UNION ALL SELECT 'restated', {sql.POST_DAY}, selftext FROM {sql.first_deliveries("id")}
+                WHERE NOT EXISTS (FROM raw_posts WHERE post_id = id))
+        GROUP BY basis, post_day)"""
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw table into one metrics row per arrival batch, late and same-second posts included."""
     return BatchMetrics(spark, scratch_path(spark, "batch_metrics")).catch_up(RAW_POSTS.path(data_dir))

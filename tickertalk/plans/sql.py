@@ -6,6 +6,7 @@ tests run both and compare them; nothing else in the library uses the statements
 
 W = r"[\p{L}\p{N}_]"
 TICKER_LIST = "['GME', 'AMC', 'TSLA', 'AAPL', 'MSFT', 'AMZN', 'NFLX', 'FB']"
+SENTIMENTS = "['positive', 'negative', 'neutral']"
 
 VALID_TIME = "(created_utc > -1 AND created_utc < 253402300800)"
 SECONDS = f"CASE WHEN {VALID_TIME} THEN trunc(created_utc)::BIGINT END"
@@ -56,9 +57,12 @@ def tokens(text: str) -> str:
     return f"regexp_extract_all({lower(text)}, '{W}{{2,}}')"
 
 
+def digest(text: str) -> str:
+    return f"('0x' || md5(coalesce({text}, ''))[:8])::BIGINT"
+
+
 def sentiment(text: str) -> str:
-    digest = f"('0x' || md5(coalesce({text}, ''))[:8])::BIGINT"
-    return f"['positive', 'negative', 'neutral'][{digest} % 3 + 1]"
+    return f"{SENTIMENTS}[{digest(text)} % 3 + 1]"
 
 
 def first_deliveries(key: str, condition: str = "true") -> str:

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertalk.functions.times import epoch_day
 from tickertalk.operators import cloud, sketches, terms, topics
 from tickertalk.operators.dashboard import weighted_texts
 from tickertalk.operators.posts import by_post_day
 from tickertalk.plans import sql
 from tickertalk.plans.inputs import metrics_history, spread_posts
 from tickertalk.sources.scratch import scratch_path
-from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, spread
+from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, SUBMISSIONS, spread
 from tickertalk.streaming.dashboard import DailyTopWords
+from tickertalk.streaming.live import LiveWordCloud
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +114,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn topics from the posts and follow each topic's daily share."""
-    return topics.daily_topics(*_dated_corpus(spark, data_dir))
+    posts, stop_words = _corpus(spark, data_dir)
+    return topics.daily_topics(posts.withColumn("post_day", epoch_day("created_utc")), stop_words)
 
 
 def _cloud_tokens_sql(texts: str) -> str:
@@ -188,7 +191,7 @@ CLOUD_WORD_COUNTS_SQL = f"""
 
 def cloud_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word pairs that go together strongly enough to be phrases of the cloud."""
-    return cloud.WordCloud(*_corpus(spark, data_dir)).phrases().select("phrase", "n", "score")
+    return cloud.WordCloud.of_posts(*_corpus(spark, data_dir)).phrases().select("phrase", "n", "score")
 
 
 CLOUD_COLLOCATIONS_SQL = f"{_phrases_sql(_PLAIN_TEXTS)} SELECT phrase, n, score FROM phrases"
@@ -196,7 +199,7 @@ CLOUD_COLLOCATIONS_SQL = f"{_phrases_sql(_PLAIN_TEXTS)} SELECT phrase, n, score
 
 def cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 words and phrases of the cloud, with their relative sizes."""
-    return cloud.WordCloud(*_corpus(spark, data_dir)).weights()
+    return cloud.WordCloud.of_posts(*_corpus(spark, data_dir)).weights()
 
 
 CLOUD_WEIGHTS_SQL = _cloud_weights_sql(_PLAIN_TEXTS)
@@ -205,7 +208,7 @@ CLOUD_WEIGHTS_SQL = _cloud_weights_sql(_PLAIN_TEXTS)
 def dashboard_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud as the dashboard shows it: over the metrics history, weighted by ticker mentions."""
     texts = weighted_texts(spread(metrics_history(spark, data_dir), "metric_id"))
-    return cloud.WordCloud(texts, STOP_WORDS.load(spark, data_dir), "weight").weights()
+    return cloud.WordCloud.of_posts(texts, STOP_WORDS.load(spark, data_dir), "weight").weights()
 
 
 DASHBOARD_CLOUD_WEIGHTS_SQL = _cloud_weights_sql(
@@ -213,3 +216,27 @@ DASHBOARD_CLOUD_WEIGHTS_SQL = _cloud_weights_sql(
         SELECT metric_id AS row_id, post_text AS text, greatest(len({sql.tickers("post_text")}), 1) AS weight
         FROM stored_metrics)"""
 )
+
+
+def live_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the followed community's word cloud, with phrases and usual spelling, current as the feed arrives."""
+    job = LiveWordCloud(spark, scratch_path(spark, "live_cloud"), STOP_WORDS.load(spark, data_dir))
+    return job.catch_up(SUBMISSIONS.path(data_dir))
+
+
+_FOLLOWED_TEXTS = f"""(
+    SELECT delivery_id AS row_id, selftext AS text, 1 AS weight
+    FROM {sql.first_deliveries("id", "community = 'wallstreetbets'")})"""
+LIVE_WORD_CLOUD_SQL = f"""
+    WITH cloud AS ({_cloud_weights_sql(_FOLLOWED_TEXTS)}),
+    {_cloud_tokens_sql(_FOLLOWED_TEXTS)},
+    written AS (
+        SELECT form, spelling FROM kept
+        UNION ALL SELECT form || ' ' || lead(form) OVER post, spelling || ' ' || lead(spelling) OVER post FROM tokens
+        WINDOW post AS (PARTITION BY row_id ORDER BY pos)
+        QUALIFY form IN (SELECT form FROM kept) AND lead(form) OVER post IN (SELECT form FROM kept))
+    SELECT term, first(shown ORDER BY uses DESC, shown) AS spelling, n, weight
+    FROM (
+        SELECT term, n, weight, if(form = term, spelling, spelling[:-2]) AS shown, count(*) AS uses
+        FROM cloud JOIN written ON form = term OR (form = term || 's' AND term NOT LIKE '%s') GROUP BY ALL)
+    GROUP BY ALL"""
