@@ -15,7 +15,8 @@ SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "
 
 
 def vectors(spark, rows):
-    return with_clashes(spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)))
+    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
+    return with_clashes(spark.createDataFrame(table))
 
 
 def clustered(count: int, dimension: int) -> np.ndarray:
@@ -52,7 +53,8 @@ def test_no_rows(spark):
 
 def test_estimates_are_unbiased_over_rotations():
     units = unit_vectors(np.array([[1.0, 0, 0], [1, 1, 0], [0, 0, 1], [-3, 1, 1]]))
-    estimates = [estimate_cosines(encode(units @ random_rotation(3, seed), np.arange(4) + seed)) for seed in range(1500)]
+    codes = (encode(units @ random_rotation(3, seed), np.arange(4) + seed) for seed in range(1500))
+    estimates = list(map(estimate_cosines, codes))
     assert np.mean(estimates, axis=0) == pytest.approx(units @ units.T, abs=0.01)
 
 

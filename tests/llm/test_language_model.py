@@ -47,7 +47,8 @@ def test_the_chain_averages_to_the_exact_posterior_prediction(spark):
 
     # So strong a root stays near a third for each of "a", the end and the unknown word.
     tables = np.arange(copies + 1)
-    law = exact_table_law(copies, 1 / 3, contexts.discount) * np.cumprod(contexts.strength + contexts.discount * (tables - 1))
+    openings = np.cumprod(contexts.strength + contexts.discount * (tables - 1))
+    law = exact_table_law(copies, 1 / 3, contexts.discount) * openings
     backed_off = (contexts.strength + contexts.discount * law @ tables / law.sum()) / (contexts.strength + copies)
     start_of_chain = (contexts.strength + contexts.discount) / (contexts.strength + copies)
     found = 3 * 10 ** scores.where("held_out").first().score

@@ -51,7 +51,8 @@ def test_articles_of_three_layouts_and_awkward_rows(spark):
     rows = []
     for layout in (nameless_layout, named_layout, table_layout):
         for seed in range(12):
-            lines = [prose(seed + 50, 5), *(f"{prose(seed * 20 + place, 1 + 15 * seed)} <&>" for place in range(1 + seed % 4))]
+            lines = [prose(seed + 50, 5)]
+            lines += [f"{prose(seed * 20 + place, 1 + 15 * seed)} <&>" for place in range(1 + seed % 4)]
             title, *paragraphs = (html.escape(line).replace(" ", " \n<i></i> ", 2) for line in lines)
             url = f"https://{layout.__name__.upper() if seed % 2 else layout.__name__}.example.org/{seed}"
             rows.append((len(rows), url, layout(seed, title, paragraphs), "\n".join(lines)))

@@ -84,7 +84,8 @@ def test_plans_match_or_beat_best_fit(low, high):
 
 
 def test_the_knapsack_finds_the_dearest_configuration():
-    fitting = [sizes for count in range(9) for sizes in combinations_with_replacement(range(1, 9), count) if sum(sizes) <= 8]
+    multisets = (sizes for count in range(9) for sizes in combinations_with_replacement(range(1, 9), count))
+    fitting = [sizes for sizes in multisets if sum(sizes) <= 8]
     for prices in np.random.default_rng(0).integers(0, 4, (50, 9)) * np.arange(9.0):
         sizes = dearest_configuration(prices)
         assert sum(sizes) <= 8 and prices[list(sizes)].sum() == max(prices[list(other)].sum() for other in fitting)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import awkward_rows, documents, prose
 from tests.support.tables import frame
@@ -15,7 +16,8 @@ LABELS = "doc_id bigint, quality bigint"
 def junk(seed: int) -> str:
     """Text that is deliberately spoiled for the test, in one of three ways."""
     words = prose(seed, 60 + seed % 200).split()
-    return " ".join([[f"{word.upper()}!!" for word in words], [f"{word}###" for word in words], words[:3] * 40][seed % 3])
+    ways = [f"{word.upper()}!!" for word in words], [f"{word}###" for word in words], words[:3] * 40
+    return " ".join(ways[seed % 3])
 
 
 def measured(spark, rows):
@@ -24,7 +26,7 @@ def measured(spark, rows):
 
 def test_held_out_accuracy_on_the_sample_tables(spark, larger_data):
     scores = quality_scores(spark, larger_data).join(load(spark, larger_data, "labels"), "doc_id").where("held_out")
-    recalls = dict(scores.selectExpr("quality", "int(predicted = quality) AS right").groupBy("quality").avg("right").collect())
+    recalls = dict(scores.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert min(recalls[0], recalls[1]) > 0.97
 
 
@@ -38,7 +40,9 @@ def test_the_filter_keeps_unlabelled_prose_and_all_columns(spark):
     assert {row.doc_id for row in kept.collect()} == {seed for seed in range(240) if seed % 4}
 
 
-@pytest.mark.parametrize("labels, expected", [([], 0.5), ([(9003, 1), (9007, 1)], 0.75), ([(9003, 1), (9007, 0)], None)])
+@pytest.mark.parametrize(
+    "labels, expected", [([], 0.5), ([(9003, 1), (9007, 1)], 0.75), ([(9003, 1), (9007, 0)], None)]
+)
 def test_every_awkward_row_is_scored_however_few_the_labels(spark, labels, expected):
     rows = measured(spark, awkward_rows())
     model = quality.fit(rows, frame(spark, LABELS, labels))

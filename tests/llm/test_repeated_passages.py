@@ -62,7 +62,7 @@ def test_merging_leaves_each_string_its_earliest_place():
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 4000])
 def test_copies_hot_passages_and_awkward_rows(spark, shard_bytes):
     passage, edge = prose(1, 60), "".join(random.Random(0).choices("abcdefgh", k=100))
-    rows = [(seed, f"{prose(seed + 5, seed % 30)} {passage} {prose(seed + 500, seed % 7)}") for seed in range(150, 0, -1)]
+    rows = [(n, f"{prose(n + 5, n % 30)} {passage} {prose(n + 500, n % 7)}") for n in range(150, 0, -1)]
     rows += [(200 + seed, edited(prose(2, 900), seed, seed % 4)) for seed in range(12)]
     rows += [(300, edge), (301, f"<{edge}>"), (302, edge[:99]), (303, edge[50:]), (304, "é" * 51), (305, "ab " * 4000)]
     expected = brute_force(rows + awkward_rows(), 100)

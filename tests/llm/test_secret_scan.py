@@ -37,11 +37,13 @@ def applied(spark, texts, column) -> list:
 
 def test_known_shapes_are_found_at_their_code_points(spark):
     chance = random.Random(0)
-    pieces = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', "'", " ", "\n", "😀", "é", "AKIA", "Z9Y8X7W6", HEX]
+    pieces = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', "'", " ", "\n", "😀", "é"]
+    pieces += ["AKIA", "Z9Y8X7W6", HEX]
     texts = ["".join(chance.choices([*pieces, HEX[:16], "abc"], k=chance.randrange(40))) for _ in range(400)]
     texts += ["token=secret: abcdefghij", f"{HEX} " * 1500, *(text for _, text in awkward_rows())]
     found = applied(spark, texts, find_secrets("text"))
-    assert [[tuple(span) for span in spans if span.kind != "entropy"] for spans in found] == list(map(known_shapes, texts))
+    known = [[tuple(span) for span in spans if span.kind != "entropy"] for spans in found]
+    assert known == list(map(known_shapes, texts))
     assert {span.kind for spans in found for span in spans} == {"assign", "access", "hex", "entropy"}
 
 

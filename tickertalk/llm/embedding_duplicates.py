@@ -62,7 +62,8 @@ def group_embeddings(vectors: DataFrame, rule: Closeness = Closeness()) -> DataF
     an id is left out, of rows that share an id the greatest label and vector count, other columns are ignored,
     and no rows give no rows.
     """
-    rows = one_per_id(vectors.select(F.col("vec_id").cast("long"), "label", "embedding"), "vec_id", "label", "embedding")
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
+    rows = one_per_id(rows, "vec_id", "label", "embedding")
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda x: x != 0)
     halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("low", "high"))

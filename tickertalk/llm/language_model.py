@@ -32,7 +32,9 @@ BASE_PSEUDO_COUNT = 0.1
 
 # One token both ends a text and is the context of the next text's first word.
 _BOUNDARY_HASH = 0
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)

@@ -122,7 +122,7 @@ class Page:
             self._begin(tag, _attributes(source))
         elif tag in ("br", "hr"):
             self._flush()
-        elif tag in self._hidden[:1] or (tag in ("span", "a") and _may_hide(source) and _is_hidden(_attributes(source))):
+        elif tag in self._hidden[:1] or (tag in ("span", "a") and _hides(source)):
             self._hidden.append(tag)
         elif tag == "a":
             self._in_link = "href" in source.lower()
@@ -193,8 +193,9 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)} if source else {}
 
 
-def _may_hide(source: str) -> bool:
-    return "hidden" in source or "none" in source
+def _hides(source: str) -> bool:
+    """`_is_hidden` for the many inline tags, most of which are not worth parsing."""
+    return ("hidden" in source or "none" in source) and _is_hidden(_attributes(source))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

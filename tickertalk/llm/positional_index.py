@@ -137,7 +137,8 @@ class _Segment:
 
     def __init__(self, rows: pa.Table):
         directory, lists = rows.filter(pc.is_null(rows["term"])), rows.filter(pc.is_valid(rows["term"]))
-        self.doc_ids, self.doc_starts = list_parts(directory["doc_ids"])[0], offsets_of(list_parts(directory["lengths"])[0])
+        self.doc_ids = list_parts(directory["doc_ids"])[0]
+        self.doc_starts = offsets_of(list_parts(directory["lengths"])[0])
         self.terms, self.counts = lists["term"].combine_chunks(), lists["count"].to_numpy()
         self.offsets = offsets_of(self.counts)
         sums = offsets_of(text_bytes(lists["gaps"])[0].view("<u4"))

@@ -38,7 +38,10 @@ _PRIOR_WORDS = 30
 
 
 def statistics(text: Column | str) -> Column:
-    """The `STATISTICS` of a whole text as an array. Null counts as empty, and every value is finite."""
+    """The `STATISTICS` of a whole text as an array. Every value is finite.
+
+    Null counts as empty, and an empty text measures as the shortest unremarkable prose.
+    """
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:

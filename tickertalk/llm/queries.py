@@ -121,7 +121,8 @@ WITH words AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
 widths AS (SELECT DISTINCT least(len(w), 10) AS width FROM words WHERE is_item AND len(w) > 0),
 windows AS (
     SELECT is_item, id, width, unnest(range(1, len(w) - width + 2)) AS place,
@@ -155,7 +156,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 EMBEDDING_DUPLICATES_SQL = """
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x != 0 FOR x IN embedding])),
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+        AND list_bool_or([x != 0 FOR x IN embedding])),
 pairs AS MATERIALIZED (
     SELECT a.vec_id AS a, b.vec_id AS b, a.v AS u, b.v FROM usable a JOIN usable b
     ON a.label = b.label AND len(a.v) = len(b.v) AND a.vec_id != b.vec_id),
@@ -178,7 +180,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS original
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS original
     FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to

@@ -74,7 +74,8 @@ def _shards(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         "doc_id", "home", "start + skipped AS start", f"least(count - skipped, {most}) + {length - 1} AS size"
     )
     loads = stored(passages.groupBy("home").agg(F.sum("size").alias("load")), "loads")
-    pooled = 2 * loads.where(f"load <= {shard_bytes}").selectExpr("coalesce(sum(load), 0)").first()[0] // shard_bytes + 1
+    small = loads.where(F.col("load") <= shard_bytes).selectExpr("coalesce(sum(load), 0)").first()[0]
+    pooled = 2 * small // shard_bytes + 1
 
     shards, is_large = F.ceil(F.col("load") / shard_bytes), F.col("load") > shard_bytes
     shard = F.when(is_large, share_of(shards, "doc_id", "start")).otherwise(share_of(pooled, "home"))
@@ -83,7 +84,7 @@ def _shards(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     routes = stored(passages.join(loads, "home").groupBy("doc_id").agg(F.collect_list(route).alias("routes")), "routes")
 
     def cut(text: Column) -> Column:
-        return F.transform("routes", lambda each: each.withField("text", F.substr(text, each["start"] + 1, each["size"])))
+        return F.transform("routes", lambda each: each.withField("text", F.substr(text, each.start + 1, each.size)))
 
     return join_by_id(texts, routes).select("doc_id", F.inline(let(F.col("text"), cut))).drop("size")
 
@@ -145,7 +146,8 @@ def _maximal(spans: DataFrame) -> DataFrame:
     """Each document's spans as the sorted array `removed`, with those that touch joined."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("is_apart", F.col("start") > reach).withColumn("run", F.count_if("is_apart").over(in_order))
+    marked = spans.withColumn("is_apart", F.col("start") > reach)
+    marked = marked.withColumn("run", F.count_if("is_apart").over(in_order))
     joined = marked.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 

@@ -66,7 +66,7 @@ def one_per_id(frame: DataFrame, key: str, *order: str) -> DataFrame:
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """`doc_id` and a `text` that is never null, with one row per id."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     return one_per_id(texts, "doc_id", "text")
 
 

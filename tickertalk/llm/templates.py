@@ -22,6 +22,7 @@ from tickertalk.llm.markup import CONTAINERS, Block, Page, token_of
 from tickertalk.llm.tables import stored
 from tickertalk.operators.joins import fits_broadcast
 
+_OUTLINES = "host string, page long, tokens array<long>, marks array<long>"
 # What a token of an outline is. Text is marked by its number of prose characters instead.
 _OPENS, _CLOSES, _OTHER_TAG = -1, -2, -3
 # The share of its pages on which a class must be in order and nested; the rest may be broken pages.
@@ -37,7 +38,7 @@ class Template(NamedTuple):
     @classmethod
     def parse(cls, text: str | None) -> "Template":
         entries = json.loads(text or "[]")
-        return cls({each["token"]: each["class"] for each in entries}, {each["token"]: each["weight"] for each in entries})
+        return cls(*({each["token"]: each[name] for each in entries} for name in ("class", "weight")))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
@@ -51,12 +52,12 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     outlines = stored(outlines.select("host", "page", "outline.*"), "outlines")
     candidates = stored(_frequent_classes(outlines, min_pages, min_share), "classes")
 
-    votes = _tally(outlines, candidates.withColumn("weight", F.lit(0.0)), _votes).toDF("host", "class", "order", "pages")
+    votes = _tally(outlines, candidates, _votes).toDF("host", "class", "order", "pages")
     agreeing = F.max(F.when(F.col("order") != 0, F.col("pages")))
     verdicts = votes.groupBy("host", "class").agg((agreeing >= _AGREEMENT * F.sum("pages")).alias("is_valid"))
     valid = stored(candidates.join(verdicts.where("is_valid"), ["host", "class"], "left_semi"), "template")
 
-    slots = _tally(outlines, valid.withColumn("weight", F.lit(0.0)), _slot_prose).toDF("host", "class", "token", "prose")
+    slots = _tally(outlines, valid, _slot_prose).toDF("host", "class", "token", "prose")
     weight = F.coalesce(F.col("prose") / F.col("occurrences"), F.lit(0.0))
     return _by_host(valid.join(slots, ["host", "class", "token"], "left").withColumn("weight", weight))
 
@@ -72,9 +73,6 @@ def parse_all(column: pa.Array) -> list[Template]:
     return [distinct[code] for code in encoded.indices.to_numpy()]
 
 
-_OUTLINES = "host string, page long, tokens array<long>, marks array<long>"
-
-
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages, tokens, marks = zip(*(outline(Page(source.as_py() or "")) for source in batch["html"]), strict=True)
@@ -130,7 +128,7 @@ def _tally(outlines: DataFrame, tokens: DataFrame, measure: Callable[..., Iterab
                 columns = [*zip(*totals, strict=True), totals.values()]
                 yield pa.record_batch(list(map(list, columns)), ["host", "first", "second", "amount"])
 
-    laid = with_template(outlines, _by_host(tokens)).where("template IS NOT NULL")
+    laid = with_template(outlines, _by_host(tokens.withColumn("weight", F.lit(0.0)))).where("template IS NOT NULL")
     partial = laid.mapInArrow(tally, "host string, first long, second long, amount long")
     return partial.groupBy("host", "first", "second").sum("amount")
 
@@ -145,7 +143,7 @@ def _votes(classes: dict[int, int], tokens: list[int], marks: list[int]) -> Iter
 
 
 def class_orders(classes: dict[int, int], tokens: list[int]) -> dict[int, list[int]]:
-    """The order of each class whose tokens come in whole rounds of one order."""
+    """The order of each class whose tokens come in whole repetitions of one order."""
     sequences = defaultdict(list)
     for token in tokens:
         sequences[classes[token]].append(token)

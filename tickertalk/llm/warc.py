@@ -64,7 +64,8 @@ def write_archive(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLa
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     with (folder / "manifest").staged() as draft:
         pages = one_per_id(pages.select(F.col("page_id").cast("long"), "url", payload), "page_id", "payload", "url")
-        sizes = stored(pages.selectExpr("page_id", "url", "length(payload) AS size", "sha2(payload, 256) AS hash"), "sizes")
+        sizes = pages.selectExpr("page_id", "url", "length(payload) AS size", "sha2(payload, 256) AS hash")
+        sizes = stored(sizes, "sizes")
         starts = _shard_starts(sizes, layout)
         ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="page_id", outputCol="shard")
 
@@ -83,8 +84,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """A row for each page of the files in the manifest, with the fields of `Capture`. Damage raises an error."""
-    files = read_manifest(spark, path)
-    return files.repartition(max(files.count(), 1)).mapInArrow(partial(_read_files, Folder(spark, path).uri()), _CAPTURES)
+    files, read = read_manifest(spark, path), partial(_read_files, Folder(spark, path).uri())
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, _CAPTURES)
 
 
 def _shard_starts(sizes: DataFrame, layout: ArchiveLayout) -> list[float]:
