@@ -34,8 +34,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring `n_chars` up to date."""
-    return docs.withColumn("text", mask_secrets("text")).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret and bring that document's `n_chars` up to date. Other documents stay as they are."""
+    rows = docs.select(F.struct("*").alias("row"), mask_secrets("text").alias("masked"))
+    n_chars = F.expr("if(masked <=> row.text, row.n_chars, length(masked))")
+    return rows.select(F.inline(F.array(F.col("row").withField("text", F.col("masked")).withField("n_chars", n_chars))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
