@@ -20,6 +20,7 @@ from tickertalk.jobs.ingest import CaptureBackfill, quarantine_lines
 from tickertalk.jobs.metrics import PolledMetrics, UpsertedMetrics
 from tickertalk.jobs.restatement import Restatement
 from tickertalk.operators.batch_text import text_segments
+from tickertalk.operators.lines import POST_FIELDS
 from tickertalk.operators.posts import by_post_hour
 from tickertalk.operators.sentiment import predict, train
 from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, WIRE_CHUNKS, WIRE_LINES
@@ -170,7 +171,7 @@ def test_a_plain_table_is_polled_as_it_grows(spark, tmp_path, monkeypatch):
 
     def poll_after(name: str, *posts: dict):
         raw.mkdir(exist_ok=True)
-        pq.write_table(arrow_table("title string, created_utc bigint, text string, created_date string", posts), raw / name)
+        pq.write_table(arrow_table(POST_FIELDS, posts), raw / name)
         return run_through_crashes(monkeypatch, lambda: PolledMetrics(spark, str(output)).poll_plain(str(raw)))
 
     job = PolledMetrics(spark, str(output))

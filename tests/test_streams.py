@@ -104,6 +104,12 @@ def test_a_batch_that_grows_weighs_its_earlier_posts_anew(spark, tmp_path, weigh
     assert_same_rows(job.cloud.read(), [("gme", "GME", 3 * weight, 1.0), ("rocket", "Rocket", 3 * weight, 1.0)])
 
 
+def test_new_entities_are_found_in_one_read_of_the_posts(spark, odd_data, tmp_path):
+    query = mentions.FirstSeenEntities(spark, str(tmp_path)).follow(RAW_POSTS.path(odd_data))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(read_rows(RAW_POSTS, odd_data))
+
+
 def test_ingest_quarantines_exactly_the_rejects(spark, odd_data, tmp_path):
     job = wire.Ingest(spark, str(tmp_path))
     job.catch_up(WIRE_LINES.path(odd_data))

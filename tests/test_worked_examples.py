@@ -67,7 +67,8 @@ def test_the_score_of_a_pair_that_is_never_apart(spark):
 
 
 def test_unusual_lines_keep_their_values_and_meet_no_limit(spark):
-    titles = {f'{{"title": {number}}}': number for number in ("12345678901234567890.5", "1e400", "12345678.5", "1.50", "-0")}
+    numbers = ("12345678901234567890.5", "1e400", "12345678.5", "1.50", "-0")
+    titles = {f'{{"title": {number}}}': number for number in numbers}
     titles |= {
         '{"title": {"a": [1.0e2, "\\u00e9 x"]}}': '{"a":[1.0e2,"\\u00e9 x"]}',
         '{"title": "a", "x": ' + "[" * 1200 + "]" * 1200 + "}": "a",

@@ -38,7 +38,7 @@ def decoded_string(token: str) -> str:
 
 def members(line: str, names: Sequence[str]) -> str:
     """A struct of `is_valid` and, by name, the JSON text of the last such top-level member without spacing."""
-    pushed = """seen.stack || CASE WHEN token LIKE '"%' THEN 's' WHEN contains('[]{}:,', token) THEN token ELSE 'v' END"""
+    pushed = """seen.stack || if(token LIKE '"%', 's', if(contains('[]{}:,', token), token, 'v'))"""
     for pattern, symbol in _REDUCTIONS.items():
         pushed = f"regexp_replace({pushed}, {quoted(pattern)}, '{symbol}')"
     at_key = """seen.stack IN ('{', '<') AND token LIKE '"%'"""

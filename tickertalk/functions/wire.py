@@ -58,7 +58,8 @@ def judge_post(line: str, quick: Column) -> Column:
         quick["text"].alias("text"),
         F.lit(None).cast("string").alias("reason"),
     )
-    return F.when(is_plain & F.col(line).rlike(r"^\s*\{") & is_one_json_value(line), post).otherwise(_judge_exactly(line))
+    is_one_object = F.col(line).rlike(r"^\s*\{") & is_one_json_value(line)
+    return F.when(is_plain & is_one_object, post).otherwise(_judge_exactly(line))
 
 
 def _judge_exactly(line: str) -> Column:

@@ -26,7 +26,8 @@ class Restatement:
     def __init__(self, spark: SparkSession, output: str):
         self.merged = RawMerge(spark, f"{output}/merged")
         self.posts = SnapshotTable(spark, f"{output}/posts", RAW_POSTS.schema, keep=2)
-        self.days = SnapshotTable(spark, f"{output}/days", f"basis string, post_day date, {metric_fields(_NO_KEYWORDS)}")
+        figures = f"basis string, post_day date, {metric_fields(_NO_KEYWORDS)}"
+        self.days = SnapshotTable(spark, f"{output}/days", figures)
 
     def run(self, raw_posts: DataFrame, feed: DataFrame) -> DataFrame:
         """Return the figures per `post_day`, null included, for the `basis` "polled" and for "restated"."""

@@ -87,11 +87,13 @@ class WordCloud:
         return cls(neighbour_counts(posts, stop_words, weight=weight, spelled=spelled), stop_words)
 
     def __init__(self, counts: DataFrame, stop_words: DataFrame):
-        neighbours = counts.selectExpr("lower(first) AS first", "lower(second) AS second", "n", "struct(first, second) AS as_spelled")
-        self._words = neighbours = materialize(without_stop_words(neighbours, stop_words, "first"))
-        self._pairs = without_stop_words(neighbours.where("second IS NOT NULL"), stop_words, "second")
+        neighbours = counts.selectExpr(
+            "lower(first) AS first", "lower(second) AS second", "n", "struct(first, second) AS as_spelled"
+        )
+        self._words = materialize(without_stop_words(neighbours, stop_words, "first"))
+        self._pairs = without_stop_words(self._words.where("second IS NOT NULL"), stop_words, "second")
 
-        forms = neighbours.groupBy(F.col("first").alias("form")).agg(F.sum("n").alias("count"))
+        forms = self._words.groupBy(F.col("first").alias("form")).agg(F.sum("n").alias("count"))
         folded_count = F.sum("count").over(Window.partitionBy("stem"))
         self._forms = materialize(_fold_plurals(forms, "form").withColumn("folded_count", folded_count).drop("stem"))
 

@@ -19,7 +19,7 @@ def newer_than(posts: DataFrame, mark: str) -> DataFrame:
 def with_marks(posts: DataFrame, initial_mark: str = INITIAL_MARK) -> DataFrame:
     """Add to each post the mark before and after its `arrival_batch`. A post without one is an error."""
     batches = posts.groupBy("arrival_batch").agg(F.count("*").alias("rows"), F.max("created_date").alias("newest"))
-    unnumbered = F.raise_error(F.lit("posts without an arrival_batch cannot be replayed; poll the table as a plain one"))
+    unnumbered = F.raise_error(F.lit("some posts have no arrival_batch; poll the table as a plain one"))
     batches = batches.withColumn("arrival_batch", F.coalesce("arrival_batch", unnumbered))
     marks = (
         max_before(batches, "arrival_batch", {"mark_before": "newest"})

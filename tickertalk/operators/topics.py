@@ -85,7 +85,7 @@ def _mixtures(weighed: DataFrame, topics: list[str], telling_words: int) -> Data
 def _by_day(mixtures: DataFrame, day_posts: DataFrame, topics: list[str]) -> DataFrame:
     mixture = f"array({', '.join(topics)})"
     led = mixtures.withColumn("leader", F.expr(f"array_position({mixture}, array_max({mixture})) - 1"))
-    rows = [f"struct({number}, count_if(leader = {number}), ifnull(sum({name}), 0))" for number, name in enumerate(topics)]
+    rows = [f"struct({n}, count_if(leader = {n}), ifnull(sum({name}), 0))" for n, name in enumerate(topics)]
     rows.append("struct(int(NULL), sum(count) - count(post), double(sum(count) - count(post)))")
     days = led.unionByName(day_posts, allowMissingColumns=True).groupBy("post_day")
     return (

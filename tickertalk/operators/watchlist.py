@@ -31,10 +31,12 @@ def watched_tickers(watch_terms: DataFrame) -> DataFrame:
 def with_anchors(needles: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
     """Add each needle's `anchor` and whether it `is_word`. Of equally rare words, the longest is the anchor."""
     words = F.array_distinct(find_all("needle", f"{WORD}+"))
-    choices = needles.withColumn("anchor", F.explode(F.when(F.size(words) > 0, words).otherwise(F.array(F.left("needle", F.lit(1))))))
+    choices = needles.withColumn("anchor", F.explode_outer(words))
+    choices = choices.withColumn("anchor", F.expr("coalesce(anchor, left(needle, 1))"))
     counted = choices.join(choices.groupBy("anchor").count(), "anchor")
     rarest = F.expr("min(struct(count, -length(anchor), anchor)).anchor AS anchor")
-    return counted.groupBy(*matching, "needle").agg(rarest).withColumn("is_word", F.col("needle").rlike(rf"\A{WORD}+\z"))
+    is_word = F.col("needle").rlike(rf"\A{WORD}+\z")
+    return counted.groupBy(*matching, "needle").agg(rarest).withColumn("is_word", is_word)
 
 
 def _tokens(needles: DataFrame, matching: Sequence[str]) -> Column:
@@ -56,7 +58,8 @@ def find_needles(texts: DataFrame, needles: DataFrame, key: str, matching: Seque
     `key` identify a text. Needles are distinct, literal and not empty.
     """
     needles, on = materialize(with_anchors(needles, matching)), [*matching, "anchor"]
-    anchored = texts.withColumn("tokens", _tokens(needles, matching)).selectExpr("*", "posexplode(tokens) AS (pos, anchor)")
+    tokenized = texts.withColumn("tokens", _tokens(needles, matching))
+    anchored = tokenized.selectExpr("*", "posexplode(tokens) AS (pos, anchor)")
     is_first = F.expr("pos = 0 OR get(tokens, pos - 1) != anchor")
     is_hit = "first_in_text OR is_word"
     if fits_broadcast(needles):

@@ -102,16 +102,17 @@ class LiveDashboard(LiveApplication):
         return self.panels.read()
 
     def _counts(self, posts: DataFrame) -> DataFrame:
-        terms = token_counts(posts, ["arrival_batch"]).selectExpr("arrival_batch", "true AS is_term", "term AS first", "n")
+        terms = token_counts(posts, ["arrival_batch"]).withColumnRenamed("term", "first")
         pairs = neighbour_counts(posts, self.stop_words, ["arrival_batch"]).withColumn("is_term", F.lit(False))
-        return pairs.unionByName(terms, allowMissingColumns=True)
+        return pairs.unionByName(terms.withColumn("is_term", F.lit(True)), allowMissingColumns=True)
 
     def _gains(self, load: int) -> DataFrame:
         """What a load adds: its own counts at their batches' weight, and older ones at the weight's rise."""
         weight = mention_weight("ticker_mentions", self.weighted)
         now = self.metrics.table.read_loads([load]).where(F.array_contains("loads", load))
         before = self.metrics.table.read(before=load).select("arrival_batch", weight.alias("earlier_weight"))
-        touched = materialize(now.select("arrival_batch", "loads", weight.alias("weight")).join(before, "arrival_batch", "left"))
+        touched = now.select("arrival_batch", "loads", weight.alias("weight"))
+        touched = materialize(touched.join(before, "arrival_batch", "left"))
         risen = touched.where("weight > earlier_weight").select(F.explode("loads")).distinct()
         counts = self.counts.read_loads(sorted({load, *(row[0] for row in risen.collect())}))
         weighed = lookup_join(counts, touched.drop("loads"), ["arrival_batch"], "first")

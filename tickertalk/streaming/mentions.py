@@ -4,6 +4,7 @@ Posts count however late they come, so none of these jobs has a watermark.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.times import HOUR
@@ -12,23 +13,31 @@ from tickertalk.operators.sketches import entity_sketches, estimates
 from tickertalk.operators.tickers import SESSION_KEY, session_slots, sessions, sliding_counts
 from tickertalk.sources.loads import AppendTable, KeyedTable
 from tickertalk.sources.tables import RAW_POSTS
-from tickertalk.streaming.base import FirstArrivalJob, StreamJob
+from tickertalk.streaming.base import StreamJob
 
 
-class FirstSeenEntities(FirstArrivalJob):
-    """Appends every user, community and link to `entities` when a post first mentions it."""
+class FirstSeenEntities(StreamJob):
+    """Appends every user, community and link to `entities` when a post first mentions it.
+
+    The state holds an entity's first mention and the times of its first and latest micro-batch. It is
+    new while those two are the same, so the posts are read and searched only once.
+    """
 
     source = RAW_POSTS
-    key = ("kind", "entity")
-    order = "row_id"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "kind string, entity string, row_id bigint, stored_at timestamp"
         self.table = AppendTable(spark, f"{output}/entities", schema)
 
-    def candidates(self, stream: DataFrame) -> DataFrame:
-        return entity_rows(stream, ["row_id", "stored_at"])
+    def transform(self, stream: DataFrame) -> DataFrame:
+        mentions = entity_rows(stream, ["row_id", "stored_at"]).withColumn("batch_time", F.current_timestamp())
+        entities = mentions.groupBy("kind", "entity").agg(
+            F.min("row_id").alias("row_id"),
+            F.expr("coalesce(min_by(stored_at, row_id), min(stored_at)) AS stored_at"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        return entities.where("is_new")
 
 
 class DistinctEntityEstimates(StreamJob):
