@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickertalk.llm.arrays import list_array, list_parts, offsets_of
 from tickertalk.llm.bottom_k import Resemblance, link_sets, shingle_sets
 from tickertalk.llm.components import smallest_reachable, with_component
-from tickertalk.llm.tables import look_up, one_per_id, per_group, share_of, stored, texts_by_id
+from tickertalk.llm.tables import join_by_id, look_up, one_per_id, per_group, share_of, stored, texts_by_id
 from tickertalk.llm.text import bounded_batches
 
 TILE_SHINGLES = 60_000
@@ -47,14 +47,14 @@ def group_near_duplicates(
     sketches = stored(_sketches(docs, rule), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "classes")
-    distinct = sketches.join(classes.selectExpr("first_id AS doc_id"), "doc_id", "left_semi")
+    distinct = join_by_id(sketches, classes.selectExpr("first_id AS doc_id"), "left_semi")
 
     needed = F.least(_exact_overlap(rule), F.lit(rule.sketch_overlap()))
     members = _neighbourhoods(_rarest_postings(distinct, "sketch", needed), tile_shingles)
-    sets = stored(_sets(docs.join(members, "doc_id", "left_semi"), rule), "sets")
+    sets = stored(_sets(join_by_id(docs, members, "left_semi"), rule), "sets")
     roots = smallest_reachable(_link_tiles(_tiles_around_hubs(members), sets, rule))
 
-    unsettled = stored(_unsettled(members, roots).join(sets, "doc_id"), "unsettled")
+    unsettled = stored(join_by_id(sets, _unsettled(members, roots)), "unsettled")
     if not unsettled.isEmpty():
         tiles = _tiles_for_strays(unsettled, rule, tile_shingles * _LARGE_TILE_FACTOR)
         roots = smallest_reachable(_link_tiles(tiles, unsettled.drop("component_id"), rule).union(roots))
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """The row with the smallest id of every group, with all its columns."""
     docs = one_per_id(docs, "doc_id", "text")
     kept = group_near_duplicates(docs, rule).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").to(docs.schema)
+    return join_by_id(docs, kept, "left_semi").to(docs.schema)
 
 
 def _sketches(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -204,5 +204,5 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFra
         after = link_sets(*list_parts(tile["shingles"]), before, hub_first, rule)
         return pa.table({"node": before[before != after], "other": after[before != after]})
 
-    filled = tiles.join(sets.select("doc_id", "shingles"), "doc_id")
+    filled = join_by_id(sets.select("doc_id", "shingles"), tiles)
     return per_group(filled, ["hub", "tile"], link, "node long, other long")
