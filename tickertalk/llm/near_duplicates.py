@@ -29,8 +29,6 @@ TILE_SHINGLES = 60_000
 _BATCH_BYTES = 1 << 20
 # What a document weighs in a tile besides its shingles, so that short ones do not crowd it.
 _ROW_SHINGLES = 100
-# The last pass sends each document to several tiles, so it uses fewer and larger ones.
-_LARGE_TILE_FACTOR = 8
 
 
 def group_near_duplicates(
@@ -56,7 +54,7 @@ def group_near_duplicates(
 
     unsettled = stored(join_by_id(sets, _unsettled(members, roots)), "unsettled")
     if not unsettled.isEmpty():
-        tiles = _tiles_for_strays(unsettled, rule, tile_shingles * _LARGE_TILE_FACTOR)
+        tiles = _tiles_for_strays(unsettled, rule, tile_shingles)
         roots = smallest_reachable(_link_tiles(tiles, unsettled.drop("component_id"), rule).union(roots))
 
     classed = sketches.drop("sketch").join(classes, "fingerprint", "left")
@@ -106,8 +104,10 @@ def _exact_overlap(rule: Resemblance) -> Column:
     return F.expr(f"({rule.percent} * n_shingles + 99) div 100")
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + _ROW_SHINGLES
+def _tiles_needed(n_shingles: Column, tile_shingles: int) -> Column:
+    """How many tiles a group of documents fills. Very long ones still come two to a tile."""
+    by_weight = F.ceil(F.sum(n_shingles + _ROW_SHINGLES) / tile_shingles)
+    return F.least(by_weight, F.ceil(F.count(n_shingles) / 2))
 
 
 def _rarest_postings(docs: DataFrame, values: str, needed: Column) -> DataFrame:
@@ -140,7 +140,7 @@ def _neighbourhoods(postings: DataFrame, tile_shingles: int) -> DataFrame:
     lists = postings.groupBy("value").agg(_most_typical("doc_id").alias("hub"), F.count("*").alias("length"))
     entries = look_up(postings, lists.where("length > 1").drop("length"), "value")
     members = stored(entries.select("hub", "doc_id", "n_shingles").distinct(), "members")
-    tiles = members.groupBy("hub").agg(F.ceil(F.sum(_weight()) / tile_shingles).alias("tiles"))
+    tiles = members.groupBy("hub").agg(_tiles_needed(F.col("n_shingles"), tile_shingles).alias("tiles"))
     return stored(look_up(members.drop("n_shingles"), tiles, "hub"), "neighbourhoods")
 
 
@@ -174,7 +174,9 @@ def _tiles_for_strays(unsettled: DataFrame, rule: Resemblance, tile_shingles: in
     """
     postings = _rarest_postings(unsettled, "shingles", _exact_overlap(rule))
     postings = postings.join(unsettled.select("doc_id", "component_id"), "doc_id")
-    lists = postings.groupBy("value").agg(_most_typical("component_id").alias("hub"), F.min("n_shingles").alias("least"))
+    hub, least = _most_typical("component_id").alias("hub"), F.min("n_shingles").alias("least")
+    lists = postings.groupBy("value").agg(hub, least)
+    # Two documents that first meet in a list share at most the values that remain of each.
     in_reach = f"{100 + rule.percent}L * remaining >= {rule.percent} * (n_shingles + least)"
     entries = stored(look_up(postings, lists, "value").where(in_reach), "entries")
     members = look_up(entries, _spanning(entries, "value"), "value")
@@ -182,8 +184,8 @@ def _tiles_for_strays(unsettled: DataFrame, rule: Resemblance, tile_shingles: in
 
     is_stray = F.col("component_id") != F.col("hub")
     grid = members.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(is_stray, _weight())) / tile_shingles).alias("height"),
-        F.ceil(F.sum(_weight()) / tile_shingles).alias("width"),
+        _tiles_needed(F.when(is_stray, F.col("n_shingles")), tile_shingles).alias("height"),
+        _tiles_needed(F.col("n_shingles"), tile_shingles).alias("width"),
     )
     row, column, width = share_of("height", "doc_id"), share_of("width", "doc_id"), F.col("width")
     own_column = F.transform(_every("height"), lambda other_row: other_row * width + column)
