@@ -106,21 +106,23 @@ def _gibbs(
 ) -> Iterator[tuple[_Root, DataFrame, DataFrame]]:
     """The seatings after the burn-in: the root's totals, its tables, and those of the contexts.
 
-    The chain starts with one table for each dish, which is the Kneser-Ney model.
+    The chain starts with one table for each dish, which is the Kneser-Ney model. The root's weights are
+    many and do not compress, so they are not stored but drawn again, from the same seeds, when needed.
     """
     random, contexts, root_tables = sampler.random(0), pairs, corpus.types
     sweeps = sampler.burn_in + sampler.samples
     for sweep in range(1, sweeps + 1):
         rate = sampler.root.draw_openness(root_tables, random) * corpus.uniform
         seat_root = partial(_seat_root, sampler, sweep, rate)
-        seated = store(regroup(seat_root, of_kind(words, "counts"), of_kind(contexts, "sharers")))
+        drawn = regroup(seat_root, of_kind(words, "counts"), of_kind(contexts, "sharers"))
+        seated = store(of_kind(drawn, "seating", "summary"))
         root = _Root(*_summed(seated, 3))
         if sweep > sampler.burn_in:
             yield root, of_kind(seated, "seating"), of_kind(contexts, "tables")
         if sweep < sweeps:
             unseated = random.gamma(sampler.root.strength + sampler.root.discount * root.tables)
             seat_contexts = partial(_seat_contexts, sampler, sweep, unseated * corpus.uniform, unseated + root.weight)
-            contexts = store(regroup(seat_contexts, of_kind(pairs, "pairs"), of_kind(seated, "weights")))
+            contexts = store(regroup(seat_contexts, of_kind(pairs, "pairs"), of_kind(drawn, "weights")))
             root_tables = root.tables
 
 
@@ -203,10 +205,10 @@ def _count_pairs(buckets: int, shard: Group) -> Iterator[Block]:
     totals, examples = group_sums(codes, counts, len(distinct)), np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
     repeated = np.flatnonzero(totals > 1)
-    repeated = repeated[np.argsort(distinct[repeated])]
+    repeated = repeated[np.lexsort((contexts[examples[repeated]], -totals[repeated]))]
 
-    ids, places = factorize(np.concatenate([contexts[examples[repeated]], dishes[examples[repeated]]]))
-    pairs = _RepeatedPairs(totals[repeated], *np.split(places, 2), ids % buckets, ids // buckets)
+    ids, places = np.unique([contexts[examples[repeated]], dishes[examples[repeated]]], return_inverse=True)
+    pairs = _RepeatedPairs(totals[repeated], *np.split(places.ravel(), 2), ids % buckets, ids // buckets)
     totals[repeated] = 2 + np.arange(len(repeated))
     yield keep("askers", shard.number, parts, totals[codes])
     yield keep("pairs", shard.number, *pairs)
