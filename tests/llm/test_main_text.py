@@ -43,13 +43,26 @@ def table_layout(seed: int, title: str, paragraphs: list[str]) -> str:
     return f"<TABLE><TR><TD>{prose(seed, 8)}<TD>{'<BR>'.join([title, *paragraphs])}<TR><TD>Since 1999</TABLE>"
 
 
+def generated_layout(seed: int, title: str, paragraphs: list[str]) -> str:
+    """Names differ only in digits or look like hashes, a notice is on some pages, and each paragraph has a box."""
+    notice = f"<div class=c1><p>{prose(seed, 20)}</p></div>" * (seed % 2)
+    body = "".join(f"<div class=x-9ad41f><p>{text}</p></div>" for text in paragraphs)
+    remarks = "".join(f"<div class=c4>{prose(seed * 9 + place, 50)}</div>" for place in range(seed % 5))
+    return f"{notice}<div class=c2 id=story-{1000 + seed}><h1>{title}</h1>{body}</div><div class=c3>{remarks}</div>"
+
+
+def bare_layout(seed: int, title: str, paragraphs: list[str]) -> str:
+    body = "".join(f"<div>{text}</div>" for text in paragraphs)
+    return f"<div id=left>{prose(seed, 60)}</div><div id=right><h1>{title}</h1>{body}</div>"
+
+
 def pages(spark, rows):
     return with_clashes(frame(spark, "page_id bigint, url string, html string", rows))
 
 
-def test_articles_of_three_layouts_and_awkward_rows(spark):
+def test_articles_of_five_layouts_and_awkward_rows(spark):
     rows = []
-    for layout in (nameless_layout, named_layout, table_layout):
+    for layout in (nameless_layout, named_layout, table_layout, generated_layout, bare_layout):
         for seed in range(12):
             lines = [prose(seed + 50, 5)]
             lines += [f"{prose(seed * 20 + place, 1 + 15 * seed)} <&>" for place in range(1 + seed % 4)]

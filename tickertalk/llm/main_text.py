@@ -1,7 +1,7 @@
 """The main text of web pages: what is left in the article's slot once the host's template is taken away."""
 
-from collections import Counter
-from collections.abc import Iterator
+import math
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,29 +45,29 @@ def article_text(page: Page, template: Template) -> str:
         # The host serves one article again and again, which makes it look like a part of the template.
         data = shown
 
-    slot = _main_slot(page, scope, data, template)
-    first, end = _extent(page, slot, template)
-    kept = {place for place in data if first <= place < end}
-    if scope.tag == "article":
-        kept |= {place for place, block in data.items() if _is_own_part(block.element.container, scope)}
-    headlines = [place for place in range(min(kept, default=first) + 1) if _is_headline(page, place, scope, template)]
-    return "\n".join(page.blocks[place].text for place in sorted(kept.union(headlines[-1:])))
+    headlines = {place for place in range(len(page.blocks)) if _is_headline(page, place, scope, template)}
+    parts = _article_parts(_slot_weights(page, scope, data, template), template, headlines)
+    kept = {place for place in data if parts[0].first <= place < parts[-1].end}
+    whole = scope if scope.tag == "article" else parts[0].parent if len(parts) > 1 else None
+    if whole and whole.tag not in ("html", "body"):
+        kept |= {place for place, block in data.items() if _is_own_part(block.element.container, whole)}
+    start = min(kept, default=parts[0].first)
+    kept.update([place for place in headlines if place <= start][-1:])
+    return "\n".join(page.blocks[place].text for place in sorted(kept))
 
 
 def _declared_article(page: Page) -> Element:
     """What the markup calls the content: the only article, one with a headline, the main element, or else all."""
-    shown = [element for element in page.elements if not element.furniture]
-    articles = [element for element in shown if element.tag == "article"]
-    titled = next((element for element in page.elements if element.tag == "h1" and _article_of(element)), None)
-    if titled or len(articles) == 1:
-        return _article_of(titled) if titled else articles[0]
-    return next((element for element in shown if element.tag == "main"), page.root)
-
-
-def _article_of(element: Element | None) -> Element | None:
-    while element and (element.tag != "article" or element.furniture):
-        element = element.parent
-    return element
+    articles, article_of = [], {}
+    for element in page.elements:
+        if element.tag == "article" and not element.furniture:
+            articles.append(element)
+        article_of[element] = element if element in articles[-1:] else article_of.get(element.parent)
+        if element.tag == "h1" and article_of[element]:
+            return article_of[element]
+    if len(articles) == 1:
+        return articles[0]
+    return next((element for element in page.elements if element.tag == "main" and not element.furniture), page.root)
 
 
 def _without_link_lists(blocks: dict[int, Block]) -> dict[int, Block]:
@@ -77,16 +77,17 @@ def _without_link_lists(blocks: dict[int, Block]) -> dict[int, Block]:
     return {place: block for place, block in blocks.items() if surplus[block.element.token] >= 0}
 
 
-def _main_slot(page: Page, scope: Element, data: dict[int, Block], template: Template) -> Element:
-    """The template container whose slot holds the most prose across the host.
+def _slot_weights(page: Page, scope: Element, data: dict[int, Block], template: Template) -> dict[Element, float]:
+    """The template's containers on this page, with the weight that their slots have across the host.
 
-    Where that is the whole scope, the template does not know this layout, and the page's own richest
-    container is taken.
+    Where the whole scope weighs most, the template does not know this layout, and the page's own
+    containers are weighed by their prose instead.
     """
+    known_kinds = {element.kind for element in page.elements if element.token in template.classes}
     slot_of = {scope: scope}
     for element in page.elements:
         if element.parent in slot_of and not element.furniture:
-            is_slot = element.container is element and element.token in template.classes and element.tag != "body"
+            is_slot = element.container is element and element.kind in known_kinds and element.tag != "body"
             slot_of[element] = element if is_slot else slot_of[element.parent]
 
     weights = {slot: template.weights.get(slot.token, 0.0) for slot in slot_of.values()}
@@ -97,18 +98,31 @@ def _main_slot(page: Page, scope: Element, data: dict[int, Block], template: Tem
             weights[slot_of[container]] += block.prose
         if slot_of[container] is scope:
             unplaced[container] += block.prose
-    slot = max(weights, key=weights.get)
-    return max(unplaced, key=unplaced.get, default=scope) if slot is scope else slot
+    return unplaced if unplaced and max(weights, key=weights.get) is scope else weights
+
+
+def _article_parts(weights: dict[Element, float], template: Template, headlines: set[int]) -> list[Element]:
+    """The weightiest slot, or run of sibling slots of one kind. Starting with a headline counts double."""
+    siblings = defaultdict(list)
+    for slot in weights:
+        siblings[slot.parent, slot.kind].append(slot)
+
+    def belonging_together(peers: list[Element]) -> list[Element]:
+        """Nameless siblings are the columns of a layout, unless they are single paragraphs of varying number."""
+        classes = {template.classes.get(peer.token) for peer in peers}
+        are_paragraphs = all(peer.end - peer.first <= 1 for peer in peers) and (len(classes) > 1 or None in classes)
+        if are_paragraphs or peers[0].token == peers[-1].token:
+            return peers
+        most = max(weights[peer] for peer in peers)
+        return [peer for peer in peers if 2 * weights[peer] >= most]
 
+    def weight(parts: list[Element]) -> float:
+        """A weight from the template already stands for all parts in its role."""
+        own = {part.token if part.token in template.classes else part: weights[part] for part in parts}
+        is_titled = not {parts[0].first - 1, parts[0].first}.isdisjoint(headlines)
+        return sum(own.values()) / math.sqrt(len(own)) * (1 + is_titled)
 
-def _extent(page: Page, slot: Element, template: Template) -> tuple[int, int]:
-    """The slot's blocks, with those of siblings of its kind unless the template gives each a role of its own."""
-    peers = [element for element in page.elements if element.parent is slot.parent and element.kind == slot.kind]
-    classes = {template.classes.get(peer.token) for peer in peers}
-    if len({peer.token for peer in peers}) == len(peers) and len(classes) == 1 and None not in classes:
-        weight = template.weights[slot.token]
-        peers = [peer for peer in peers if 2 * template.weights[peer.token] >= weight]
-    return peers[0].first, peers[-1].end
+    return max(map(belonging_together, siblings.values()), key=weight)
 
 
 def _is_own_part(container: Element, article: Element) -> bool:
@@ -117,7 +131,7 @@ def _is_own_part(container: Element, article: Element) -> bool:
 
 def _is_headline(page: Page, place: int, scope: Element, template: Template) -> bool:
     """A first-rank heading that changes from page to page. Without a template, one in the site's header is not."""
-    if place >= len(page.blocks) or (block := page.blocks[place]).element.tag != "h1":
+    if (block := page.blocks[place]).element.tag != "h1":
         return False
     if block.element.token in template.classes:
         return block.token not in template.classes

@@ -22,10 +22,10 @@ _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td
 # ARIA roles, and words in a class or id, that mark what is not the article.
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs byline comment comments
-    consent cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+    """ad adbox ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs byline comment
+    commentlist comments consent cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
+    share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar topnav widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -34,7 +34,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{3,}(?![A-Za-z0-9])|(?<=post-)[0-9]+")
+# Letters that follow a digit belong to a generated name, and are no word.
+_WORD = re.compile(r"[0-9][A-Za-z0-9]*|([A-Z]?[a-z]+|[A-Z]+)(?![a-z]|[0-9]+[A-Za-z])")
 _LONG_NUMBER = re.compile(r"&#(?:0{20,}+(?=[0-9])|([0-9]{20,}+))")
 
 
@@ -144,8 +146,10 @@ class Page:
         self._flush()
         names = _STATE_CLASS.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}") if attributes else ""
         words, role = [word.lower() for word in _WORD.findall(names)], attributes.get("role")
-        token = kind = token_of(" ".join(["<", tag, *words]), self._open.token)
-        if tag in ("div", "table", "tr", "td") and not words:
+        # What differs from page to page is no part of a role: serial numbers, and the names of the body.
+        lasting = _SERIAL_NUMBER.sub("", names).split() if names and tag != "body" else []
+        token = kind = token_of(" ".join(["<", tag, *lasting]), self._open.token)
+        if tag in ("div", "table", "tr", "td") and not lasting:
             self._siblings[self._open, kind] += 1
             token = token_of(f"<{self._siblings[self._open, kind]}", kind)
         element = Element(tag, self._open, kind, token, len(self.blocks))

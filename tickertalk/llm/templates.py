@@ -30,7 +30,11 @@ _AGREEMENT = 0.9
 
 
 class Template(NamedTuple):
-    """The class of each template token, and the mean prose in the slot that a container's token opens."""
+    """The class of each template token, and the weight of the slot that a container's token opens.
+
+    A weight is the geometric mean of the slot's prose on a page and in one occurrence, so that many short
+    comments do not outweigh an article, while an article in many parts still counts for much.
+    """
 
     classes: dict[int, int]
     weights: dict[int, float]
@@ -58,7 +62,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     valid = stored(candidates.join(verdicts.where("is_valid"), ["host", "class"], "left_semi"), "template")
 
     slots = _tally(outlines, valid, _slot_prose).toDF("host", "class", "token", "prose")
-    weight = F.coalesce(F.col("prose") / F.col("occurrences"), F.lit(0.0))
+    weight = F.coalesce(F.expr("prose / sqrt(double(occurrences) * support)"), F.lit(0.0))
     return _by_host(valid.join(slots, ["host", "class", "token"], "left").withColumn("weight", weight))
 
 
@@ -94,7 +98,7 @@ def outline(page: Page) -> tuple[int, list[int], list[int]]:
 
 
 def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """`host`, `token`, its `occurrences` and its `class`. Text that goes with no tag is only a popular passage."""
+    """`host`, `token`, `support`, `occurrences` and `class`. Text that goes with no tag is only a popular passage."""
     seen = outlines.select("host", "page", F.inline(F.arrays_zip("tokens", "marks")))
     counted = seen.groupBy("host", "page", F.col("tokens").alias("token"), (F.col("marks") < 0).alias("is_tag")).count()
     vectors = counted.groupBy("host", "token", "is_tag").agg(
@@ -106,7 +110,7 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
     frequent = frequent.join(stored(outlines.groupBy("host").count(), "hosts"), "host")
     frequent = frequent.where(F.col("support") >= min_share * F.col("count"))
     with_tags = frequent.where("is_tag").select("host", "class")
-    return frequent.join(with_tags, ["host", "class"], "left_semi").select("host", "class", "token", "occurrences")
+    return frequent.join(with_tags, ["host", "class"], "left_semi").drop("is_tag", "count")
 
 
 def _by_host(tokens: DataFrame) -> DataFrame:
