@@ -1,5 +1,7 @@
 """Small helpers on arrays."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def once(costly: Column) -> Column:
     generator. Like any generator, this must stand at the top of a selected column.
     """
     return F.explode(F.array(costly))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often the body uses it. Unlike `once`, this may stand anywhere."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
