@@ -21,11 +21,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertalk.functions.arrays import let
 from tickertalk.llm.anchors import homed_passages
 from tickertalk.llm.arrays import mix, ranges, run_offsets, run_starts
 from tickertalk.llm.blocks import pack, unpack
 from tickertalk.llm.suffix_arrays import Run, common_prefixes, eight_bytes, merge_runs, suffix_array
-from tickertalk.llm.tables import join_by_id, let, per_group, share_of, stored, texts_by_id
+from tickertalk.llm.tables import join_by_id, per_group, share_of, stored, texts_by_id
 from tickertalk.llm.text import text_bytes
 
 REPEAT_BYTES = 100

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertalk.llm.tables import let
+from tickertalk.functions.arrays import let
 
 # The well-known shapes: a value assigned to a telling name, a cloud access key id, and a long hex string.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -73,8 +73,3 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 def share_of(count: Column | str | int, *key: Column | str) -> Column:
     """Which of `count` equal shares a row falls in, by the hash of its key."""
     return F.pmod(F.xxhash64(*key), F.lit(count) if isinstance(count, int) else count)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
