@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.llm.arrays import list_array, list_parts, mix, owners, range_sums, run_offsets, run_starts
+from tickertalk.llm.tables import stored
 from tickertalk.llm.text import Words, small_slices, split_words, text_bytes
 
 # The shares of a text's words that are measured, each with a value that is unremarkable in prose.
@@ -186,5 +187,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame
     repeated rows and rows without an id stay or go like any other. Texts are measured a second time
     for this, which spares shuffling them.
     """
-    model = fit(docs.select("doc_id", statistics("text").alias("statistics")), labels)
+    # Storing the statistics keeps measuring and summing apart, so that no task needs two Python workers.
+    model = fit(stored(docs.select("doc_id", statistics("text").alias("statistics")), "statistics"), labels)
     return docs.where(model.score(statistics("text")) >= threshold)

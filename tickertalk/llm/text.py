@@ -50,6 +50,8 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterat
     """Cut batches so that the `text` of each exceeds `max_bytes` by one row at most."""
     for batch in batches:
         yield from (batch[rows] for rows in even_slices(_sizes(batch["text"]), max_bytes))
+        # A worker lives on after its task, and would hold on to what Arrow has set aside.
+        pa.default_memory_pool().release_unused()
 
 
 def small_slices(texts: pa.Array | pa.ChunkedArray) -> list[pa.Array | pa.ChunkedArray]:
