@@ -4,9 +4,11 @@ import os
 from collections.abc import Iterator
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickertalk.llm.arrays import offsets_of, ranges
@@ -16,6 +18,9 @@ _WORDS_PER_CALL = 256
 _WORDS_PER_SLICE = 1 << 17
 # A rare word that is one token. It is put between the words of a call to tell their ids apart.
 _DIVIDER = "^"
+# A plain word is made of these letters, and may end in these marks.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?)*#$%&"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -30,15 +35,19 @@ class Encoder:
     """Encodes texts without adding special tokens.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked
-    only once about each distinct word of a batch. Any other gets the texts as they are.
+    only once about each distinct word of a batch. If it also ignores case and splits off punctuation,
+    "Word," and "word." share the asking too. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str):
+        # A Spark task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider = self._ids([_DIVIDER])[0]
         self._by_word = len(self._divider) == 1 and self._drops_white_space()
+        self._by_stem = self._splits_and_folds_plain_words()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of the texts after the other: all their ids, and the offsets. Null is empty."""
@@ -46,16 +55,26 @@ class Encoder:
             yield from (_flatten(self._ids(part.fill_null("").to_pylist())) for part in small_slices(texts))
             return
         words = split_words(texts, fold_case=False)
-        spellings = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in small_slices(words.spellings()))
-        encoded = [self._encode_words(call) for call in batched(spellings, _WORDS_PER_CALL)] or [_flatten([])]
-        ids = np.concatenate([ids for ids, _ in encoded])
-        lengths = np.concatenate([np.diff(offsets) for _, offsets in encoded])
-        starts = offsets_of(lengths)
+        vocabulary = self._encode_vocabulary(words.spellings())
         for rows in even_slices(np.diff(words.offsets), _WORDS_PER_SLICE):
             bounds = words.offsets[rows.start : rows.stop + 1]
-            codes = words.codes[bounds[0] : bounds[-1]]
-            counts = lengths[codes]
-            yield ids[ranges(starts[codes], counts)], offsets_of(counts)[bounds - bounds[0]]
+            ids, offsets = _gather(*vocabulary, words.codes[bounds[0] : bounds[-1]])
+            yield ids, offsets[bounds - bounds[0]]
+
+    def _encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_stem:
+            return self._encode_all(words)
+        plain = pc.extract_regex(words, rf"\A(?P<stem>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)\z")
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "stem")), words)
+        halves = pa.concat_arrays([stems, pc.struct_field(plain, "marks").fill_null("")]).dictionary_encode()
+        ids, offsets = _gather(*self._encode_all(halves.dictionary), halves.indices.to_numpy().reshape(2, -1).T.ravel())
+        return ids, offsets[::2].copy()
+
+    def _encode_all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spellings = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in small_slices(words))
+        encoded = [self._encode_words(call) for call in batched(spellings, _WORDS_PER_CALL)] or [_flatten([])]
+        lengths = np.concatenate([np.diff(offsets) for _, offsets in encoded])
+        return np.concatenate([ids for ids, _ in encoded]), offsets_of(lengths)
 
     def _encode_words(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids([f" {_DIVIDER} ".join([*words, ""])])[0], np.uint32)
@@ -69,9 +88,21 @@ class Encoder:
         apart = list(chain.from_iterable(self._ids(words)))
         return all(ids == apart for ids in self._ids([chr(space).join(words) for space in WHITE_SPACE]))
 
+    def _splits_and_folds_plain_words(self) -> bool:
+        whole = [f"{letter}o{letter}{mark}{mark}" for letter in _LETTERS for mark in _MARKS]
+        apart = [f"{word[:3].lower()} {word[3:]}" for word in whole]
+        return self._ids([" ".join(whole)]) == self._ids([" ".join(apart)])
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _gather(ids: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the entries with these codes, one after the other, and their offsets."""
+    starts = offsets[codes]
+    lengths = offsets[codes + 1] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)
+
+
 def _flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of([len(ids) for ids in lists])
