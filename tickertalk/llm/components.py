@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.llm.tables import look_up, stored
+from tickertalk.llm.tables import look_up, one_task_per_core, stored_narrow
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root").where("node != root")
     while True:
-        edges = stored(edges.distinct(), "edges")
+        edges = stored_narrow(edges.distinct(), "edges")
         if _are_stars(edges):
             return edges
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
@@ -27,7 +27,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every id that points to a root points to one only, and is no root itself."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)").groupBy("id")
-    return ends.agg(F.expr("bool_or(points) AND count(*) > 1").alias("unsettled")).where("unsettled").isEmpty()
+    ids = ends.agg(F.expr("bool_or(points) AND count(*) > 1").alias("unsettled"))
+    return one_task_per_core(ids.where("unsettled")).count() == 0
 
 
 def with_component(frame: DataFrame, key: str, roots: DataFrame) -> DataFrame:

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from tickertalk.llm.arrays import list_array, list_parts, offsets_of
 from tickertalk.llm.bottom_k import Resemblance, link_sets, shingle_sets
 from tickertalk.llm.components import smallest_reachable, with_component
-from tickertalk.llm.tables import join_by_id, look_up, one_per_id, per_group, share_of, stored, texts_by_id
+from tickertalk.llm.tables import (
+    join_by_id,
+    look_up,
+    one_per_id,
+    per_group,
+    share_of,
+    stored,
+    stored_narrow,
+    texts_by_id,
+)
 from tickertalk.llm.text import bounded_batches
 
 TILE_SHINGLES = 60_000
@@ -44,7 +53,7 @@ def group_near_duplicates(
     docs = texts_by_id(docs)
     sketches = stored(_sketches(docs, rule), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    classes = stored(classes, "classes")
+    classes = stored_narrow(classes, "classes")
     distinct = join_by_id(sketches, classes.selectExpr("first_id AS doc_id"), "left_semi")
 
     needed = F.least(_exact_overlap(rule), F.lit(rule.sketch_overlap()))
@@ -128,7 +137,7 @@ def _rarest_postings(docs: DataFrame, values: str, needed: Column) -> DataFrame:
         F.row_number().over(frequent_first).alias("remaining"),
         (F.sum(F.log("count")).over(whole) / F.col("size")).alias("typicality"),
     )
-    return stored(ranked.where(F.col("remaining") >= needed), "postings")
+    return stored_narrow(ranked.where(F.col("remaining") >= needed), "postings")
 
 
 def _most_typical(column: str) -> Column:
@@ -139,9 +148,9 @@ def _neighbourhoods(postings: DataFrame, tile_shingles: int) -> DataFrame:
     """Every `doc_id` with each `hub` of its lists, and the number of `tiles` that the hub's members fill."""
     lists = postings.groupBy("value").agg(_most_typical("doc_id").alias("hub"), F.count("*").alias("length"))
     entries = look_up(postings, lists.where("length > 1").drop("length"), "value")
-    members = stored(entries.select("hub", "doc_id", "n_shingles").distinct(), "members")
+    members = stored_narrow(entries.select("hub", "doc_id", "n_shingles").distinct(), "members")
     tiles = members.groupBy("hub").agg(_tiles_needed(F.col("n_shingles"), tile_shingles).alias("tiles"))
-    return stored(look_up(members.drop("n_shingles"), tiles, "hub"), "neighbourhoods")
+    return stored_narrow(look_up(members.drop("n_shingles"), tiles, "hub"), "neighbourhoods")
 
 
 def _every(count: str) -> Column:
@@ -178,9 +187,9 @@ def _tiles_for_strays(unsettled: DataFrame, rule: Resemblance, tile_shingles: in
     lists = postings.groupBy("value").agg(hub, least)
     # Two documents that first meet in a list share at most the values that remain of each.
     in_reach = f"{100 + rule.percent}L * remaining >= {rule.percent} * (n_shingles + least)"
-    entries = stored(look_up(postings, lists, "value").where(in_reach), "entries")
+    entries = stored_narrow(look_up(postings, lists, "value").where(in_reach), "entries")
     members = look_up(entries, _spanning(entries, "value"), "value")
-    members = stored(members.select("hub", "doc_id", "component_id", "n_shingles").distinct(), "members")
+    members = stored_narrow(members.select("hub", "doc_id", "component_id", "n_shingles").distinct(), "members")
 
     is_stray = F.col("component_id") != F.col("hub")
     grid = members.groupBy("hub").agg(

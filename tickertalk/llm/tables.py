@@ -27,13 +27,23 @@ def stored(frame: DataFrame, name: str, partition_by: str | None = None) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def one_task_per_core(narrow: DataFrame) -> DataFrame:
+    """For tables of a few ids, whose many small partitions would each cost more than their rows."""
+    return narrow.coalesce(narrow.sparkSession.sparkContext.defaultParallelism)
+
+
+def stored_narrow(narrow: DataFrame, name: str) -> DataFrame:
+    """`stored`, in few files."""
+    return stored(one_task_per_core(narrow), name)
+
+
 def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with one row per key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     An aggregate on the key does not, so the lookup is stored first.
     """
-    return facts.join(stored(lookup, "lookup"), on if isinstance(on, str) else list(on), how)
+    return facts.join(stored_narrow(lookup, "lookup"), on if isinstance(on, str) else list(on), how)
 
 
 def join_by_id(wide: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
