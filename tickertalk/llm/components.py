@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.llm.tables import look_up, one_task_per_core, stored_narrow
+from tickertalk.llm.tables import in_fewer_tasks, look_up, stored_narrow
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every id that points to a root points to one only, and is no root itself."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)").groupBy("id")
     ids = ends.agg(F.expr("bool_or(points) AND count(*) > 1").alias("unsettled"))
-    return one_task_per_core(ids.where("unsettled")).count() == 0
+    return in_fewer_tasks(ids.where("unsettled")).count() == 0
 
 
 def with_component(frame: DataFrame, key: str, roots: DataFrame) -> DataFrame:

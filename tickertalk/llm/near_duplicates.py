@@ -127,7 +127,7 @@ def _rarest_postings(docs: DataFrame, values: str, needed: Column) -> DataFrame:
     `typicality` is high for a document with little that is its own.
     """
     postings = docs.select("doc_id", "n_shingles", F.size(values).alias("size"), F.explode(values).alias("value"))
-    shared = look_up(postings, postings.groupBy("value").count().where("count > 1"), "value")
+    shared = postings.join(stored(postings.groupBy("value").count().where("count > 1"), "counts"), "value")
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("value"))
     whole = frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = shared.select(
@@ -137,7 +137,7 @@ def _rarest_postings(docs: DataFrame, values: str, needed: Column) -> DataFrame:
         F.row_number().over(frequent_first).alias("remaining"),
         (F.sum(F.log("count")).over(whole) / F.col("size")).alias("typicality"),
     )
-    return stored_narrow(ranked.where(F.col("remaining") >= needed), "postings")
+    return stored(ranked.where(F.col("remaining") >= needed), "postings")
 
 
 def _most_typical(column: str) -> Column:

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertalk.operators.joins import shuffle_partitions
 from tickertalk.session import configured
 from tickertalk.sources.scratch import scratch_path
 
@@ -27,14 +28,14 @@ def stored(frame: DataFrame, name: str, partition_by: str | None = None) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def one_task_per_core(narrow: DataFrame) -> DataFrame:
+def in_fewer_tasks(narrow: DataFrame) -> DataFrame:
     """For tables of a few ids, whose many small partitions would each cost more than their rows."""
-    return narrow.coalesce(narrow.sparkSession.sparkContext.defaultParallelism)
+    return narrow.coalesce(max(narrow.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(narrow) // 16))
 
 
 def stored_narrow(narrow: DataFrame, name: str) -> DataFrame:
     """`stored`, in few files."""
-    return stored(one_task_per_core(narrow), name)
+    return stored(in_fewer_tasks(narrow), name)
 
 
 def look_up(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
