@@ -161,6 +161,20 @@ def test_reach_has_no_depth_limit(spark):
     assert_same_rows(reached, [(f"n{i}", i, f"n{i - 1}" if i else None) for i in range(26)])
 
 
+def test_a_hop_writes_only_the_nodes_that_it_finds(spark, monkeypatch):
+    written, materialize = [], graphs.materialize
+
+    def recording(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    edges = [("a", "c"), ("a", "b"), ("b", "c"), ("c", "d"), ("b", "d"), ("d", "a")]
+    reached = graphs.breadth_first(frame(spark, "source string, target string", edges), "a")
+    assert_same_rows(reached, [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b")])
+    assert [rows.count() for rows in written if "hops" in rows.columns] == [1, 2, 1, 0]
+
+
 def test_page_rank_converges_on_closed_cycles(spark):
     edges = {("a", "b"): 1, ("b", "a"): 1, ("c", "a"): 3, ("c", "d"): 1, ("d", "e"): 1, ("e", "d"): 9, ("c", "f"): 1}
     table = frame(spark, "source string, target string, weight bigint", [(*edge, n) for edge, n in edges.items()])

@@ -13,6 +13,8 @@ from tickertalk.operators.joins import LookupJoin, lookup_join
 from tickertalk.sources.scratch import materialize, materialize_step
 from tickertalk.sources.tables import one_row
 
+_HOPS_PER_MERGE = 8
+
 
 def _nodes(links: DataFrame) -> DataFrame:
     """Both ends of the links, with the `count` and `out_weight` of outgoing ones and the `in_degree`."""
@@ -53,20 +55,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
-    """Every `node` reachable from the start, with its fewest `hops` and its lowest predecessor `via`."""
+    """Every `node` reachable from the start, with its fewest `hops` and its lowest predecessor `via`.
+
+    A hop writes only the nodes that it finds. A deep search merges these tables now and then, to keep its plans short.
+    """
     links = materialize(edges.selectExpr("source AS node", "target", "1 AS weight"))
     nodes = _nodes(links)
     join = LookupJoin(nodes, ["node"], nodes)
-    shortest = F.min(F.struct("hops", "via")).alias("path")
 
     origin = one_row(edges.sparkSession, F.lit(start).alias("node"))
-    reached = materialize(origin.selectExpr("node", "0 AS hops", "string(NULL) AS via"))
-    for hops in count():
-        frontier = reached.where(f"hops = {hops}").select("node")
+    reached = frontier = materialize(origin.selectExpr("node", "0 AS hops", "string(NULL) AS via"))
+    for hops in count(1):
+        steps = join(links, frontier.select("node"), "target").groupBy("target").agg(F.min("node").alias("via"))
+        found = steps.selectExpr("target AS node", f"{hops} AS hops", "via")
+        frontier = materialize(found.join(reached.select("node"), "node", "left_anti"))
         if frontier.isEmpty():
             return reached
-        steps = join(links, frontier, "target").selectExpr("target", f"{hops + 1}", "node")
-        reached = materialize(reached.union(steps).groupBy("node").agg(shortest).select("node", "path.*"))
+        reached = reached.union(frontier)
+        if hops % _HOPS_PER_MERGE == 0:
+            reached = materialize(reached.hint("rebalance"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
