@@ -86,9 +86,12 @@ def hourly(spark: SparkSession, args: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's panels and word cloud from a metrics history."""
     board, stop_words = Dashboard(spark, args.output, _tracked(args)), _stop_words(spark, args)
+    if args.polled and args.appended:
+        raise ValueError("--appended is for a history with joined texts, and cannot be combined with --polled")
     if args.polled:
         return board.refresh_polled(PolledMetrics(spark, args.input, _tracked(args)), stop_words, not args.plain)
-    return board.refresh(tables.STORED_METRICS.read(spark, args.input, missing_ok=True), stop_words, not args.plain)
+    publish = board.refresh_appended if args.appended else board.refresh
+    return publish(tables.STORED_METRICS.read(spark, args.input, missing_ok=True), stop_words, not args.plain)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,7 +120,7 @@ BATCH_JOBS = {
     poll_plain: ("tracked",),
     restate: ("feed",),
     hourly: ("span", "tracked"),
-    refresh: ("stop_words", "weighted", "polled", "tracked"),
+    refresh: ("stop_words", "weighted", "history", "tracked"),
     train: ("labels",),
     sketch: (),
 }
@@ -177,7 +180,8 @@ OPTIONS = {
     "weighted": {
         "--plain": dict(action="store_true", help="count every metrics row once, not once per ticker mention"),
     },
-    "polled": {
+    "history": {
+        "--appended": dict(action="store_true", help="stored rows never change, so read only those that are new"),
         "--polled": dict(action="store_true", help="the input is the output folder of the poll or application job"),
     },
 }

@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.labels import text_digest
 from tickertalk.functions.text import has_text
+from tickertalk.jobs.history_totals import HistoryTotals, history_counts
 from tickertalk.jobs.metrics import PolledMetrics
-from tickertalk.operators.cloud import CLOUD_SCHEMA, WordCloud
-from tickertalk.operators.dashboard import (
-    PANEL_SCHEMA,
-    batch_panel_counts,
-    mention_weight,
-    panel_counts,
-    select_panels,
-    weighted_texts,
-)
+from tickertalk.operators.cloud import CLOUD_SCHEMA, WordCloud, neighbour_counts
+from tickertalk.operators.dashboard import PANEL_SCHEMA, batch_panel_counts, mention_weight, select_panels
 from tickertalk.operators.terms import token_counts
 from tickertalk.sources.loads import AppendTable, SnapshotTable
 
@@ -27,11 +21,17 @@ class Dashboard:
         self.tracked = tracked
         self._panels = SnapshotTable(spark, f"{output}/panels", PANEL_SCHEMA)
         self._cloud = AppendTable(spark, f"{output}/cloud", CLOUD_SCHEMA)
+        self._totals = HistoryTotals(spark, f"{output}/history_totals", tracked)
 
     def refresh(self, metrics: DataFrame, stop_words: DataFrame, weighted: bool = True) -> DataFrame:
         """Recompute everything from a metrics history with joined texts, and return the panels."""
-        texts, counts = weighted_texts(metrics, self.tracked), panel_counts(metrics, self.tracked, weighted)
-        return self._publish(texts, counts, stop_words, weighted)
+        counts, neighbours = history_counts(metrics, stop_words, self.tracked, weighted)
+        return self._publish(counts, neighbours, stop_words, blank=metrics.where(has_text("post_text")).isEmpty())
+
+    def refresh_appended(self, metrics: DataFrame, stop_words: DataFrame, weighted: bool = True) -> DataFrame:
+        """`refresh` for a history whose stored rows never change: only new rows are read, and added to totals."""
+        counts, neighbours = self._totals.update(metrics, stop_words, weighted)
+        return self._publish(counts, neighbours, stop_words, blank=neighbours.isEmpty())
 
     def refresh_polled(self, polls: PolledMetrics, stop_words: DataFrame, weighted: bool = True) -> DataFrame:
         """Recompute everything from the rows and posts that polls keep, and return the panels.
@@ -42,14 +42,15 @@ class Dashboard:
         texts = polls.accepted_texts().withColumn("weight", mention_weight("ticker_mentions", weighted))
         digests = texts.groupBy("arrival_batch").agg(F.sum(text_digest("text")).alias("digest"))
         batches, terms = polls.read().join(digests, "arrival_batch"), token_counts(texts, weight="weight")
-        return self._publish(texts, batch_panel_counts(batches, terms, weighted), stop_words, weighted)
+        counts = batch_panel_counts(batches, terms, weighted)
+        neighbours = neighbour_counts(texts, stop_words, weight="weight")
+        return self._publish(counts, neighbours, stop_words, blank=texts.where(has_text("text")).isEmpty())
 
-    def _publish(self, texts: DataFrame, counts: DataFrame, stop_words: DataFrame, weighted: bool) -> DataFrame:
+    def _publish(self, counts: DataFrame, neighbours: DataFrame, stop_words: DataFrame, blank: bool) -> DataFrame:
         """The panels are committed last and decide which cloud is current, so the two are always of one refresh."""
         load = max(self._panels.next_load(), self._cloud.next_load())
-        if not texts.where(has_text("text")).isEmpty():
-            cloud = WordCloud.of_posts(texts, stop_words, "weight" if weighted else "1", spelled=True)
-            self._cloud.commit(cloud.spelled_weights(), load)
+        if not blank:
+            self._cloud.commit(WordCloud(neighbours, stop_words).spelled_weights(), load)
         self._panels.commit(select_panels(counts, stop_words, tracked=self.tracked), load)
         return self.panels()
 

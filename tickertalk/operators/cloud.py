@@ -83,8 +83,9 @@ class WordCloud:
     """The folded words and scored pairs of a corpus, from its `neighbour_counts`."""
 
     @classmethod
-    def of_posts(cls, posts: DataFrame, stop_words: DataFrame, weight: str = "1", spelled: bool = False) -> "WordCloud":
-        return cls(neighbour_counts(posts, stop_words, weight=weight, spelled=spelled), stop_words)
+    def of_posts(cls, posts: DataFrame, stop_words: DataFrame, weight: str = "1") -> "WordCloud":
+        """The cloud of the posts in lower case, which is cheaper to count than with spellings."""
+        return cls(neighbour_counts(posts, stop_words, weight=weight, spelled=False), stop_words)
 
     def __init__(self, counts: DataFrame, stop_words: DataFrame):
         neighbours = counts.selectExpr(
