@@ -79,6 +79,39 @@ def test_articles_of_five_layouts_and_awkward_rows(spark):
     assert article_text(Page(rows[3][2]), Template.parse(None)) != rows[3][3]
 
 
+def story(host: str, layout, seed: int, around: str = "{}") -> tuple[str, str, str]:
+    """The address, markup and text of a short article."""
+    lines = [prose(seed + 50, 5), *(prose(seed * 20 + place, 45) for place in range(2 + seed % 3))]
+    return f"https://{host}.example.org/{seed}", around.format(layout(seed, lines[0], lines[1:])), "\n".join(lines)
+
+
+def assert_stories_come_back(spark, stories):
+    found = extract_main_text(pages(spark, [(place, url, source) for place, (url, source, _) in enumerate(stories)]))
+    assert_same_rows(found, [(place, url, text) for place, (url, _, text) in enumerate(stories)])
+
+
+def test_every_layout_of_a_host_has_a_template_whatever_its_share(spark):
+    shares = {nameless_layout: 6, named_layout: 90, table_layout: 30, generated_layout: 12, bare_layout: 8}
+    layouts = [layout for layout, count in shares.items() for _ in range(count)]
+    stories = [story("mixed", layout, seed) for seed, layout in enumerate(layouts)]
+    wrapper = "<div id=app><div class=frame><div class=inner>{}</div></div></div>"
+    stories += [story("wrapped", layout, seed, wrapper) for seed, layout in enumerate(layouts)]
+    stories += [story("tagged", layout, seed, f"<div id=v{seed}></div>{{}}") for seed, layout in enumerate(layouts)]
+    stories += [story("six", nameless_layout, seed, f"<div class=skin{seed // 8}>{{}}</div>") for seed in range(48)]
+    assert_stories_come_back(spark, stories)
+
+
+def test_optional_boxes_and_versions_of_one_story_cost_no_text(spark):
+    boxes = ["".join(f"<div class=b{bit}></div>" for bit in range(4) if seed >> bit & 1) for seed in range(16)]
+    stories = [story("varied", nameless_layout, seed, own + "{}") for seed, own in enumerate(boxes)]
+    stories += [story("revised", nameless_layout, seed) for seed in range(30)]
+    for version in range(5):
+        lines = [prose(1, 5), prose(2, 60), prose(900 + version, 8)]
+        source = f"<div class=chart></div>{nameless_layout(0, lines[0], lines[1:])}"
+        stories.append((f"https://revised.example.org/v{version}", source, "\n".join(lines)))
+    assert_stories_come_back(spark, stories)
+
+
 def test_the_sample_pages_without_any_broadcast(spark, nothing_fits, sample_data):
     expected = []
     for page_id, url, source in load(spark, sample_data, "pages").collect():

@@ -1,4 +1,4 @@
-"""The main text of web pages: what is left in the article's slot once the host's template is taken away."""
+"""The main text of web pages: what is left in the article's slot once the layout's template is taken away."""
 
 import math
 from collections import Counter, defaultdict
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertalk.llm.markup import Block, Element, Page
-from tickertalk.llm.templates import Template, deduce_templates, parse_all, with_template
+from tickertalk.llm.templates import Template, parse_all, with_template
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:]*+)"
 # Blocks in one role are a list of links, not prose, if less than this share of their text is outside links.
@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
         pairs = zip(sources, parse_all(templates), strict=True)
         return pa.array([article_text(Page(source.as_py() or ""), template) for source, template in pairs], pa.string())
 
-    laid = with_template(pages, deduce_templates(pages, min_pages, min_share))
+    laid = with_template(pages, min_pages, min_share)
     return laid.select("page_id", "url", article("html", "template").alias("text"))
 
 

@@ -10,9 +10,9 @@ import xxhash
 
 # Tag names by how they affect the text.
 CONTAINERS = frozenset("html body main article section div center td header footer nav aside form dialog".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = "p pre blockquote address ul ol li dl dt dd menu table caption tr th figure figcaption details summary"
-_BLOCKS = CONTAINERS | _HEADINGS | frozenset(f"{_PARAGRAPHS} fieldset hgroup".split())
+_BLOCKS = CONTAINERS | HEADINGS | frozenset(f"{_PARAGRAPHS} fieldset hgroup".split())
 _UNSEEN = frozenset("script style title textarea noscript iframe template svg select button object canvas".split())
 _RAW_TEXT = frozenset("script style textarea".split())
 _FURNITURE_TAGS = frozenset("header footer nav aside menu dialog".split())
@@ -54,6 +54,7 @@ class Element:
     """
 
     tag: str
+    name: str
     parent: "Element | None"
     kind: int
     token: int
@@ -83,7 +84,7 @@ class Page:
     """A page's `elements` and `blocks`, and its `outline`: both in page order, each element at its start and end."""
 
     def __init__(self, source: str):
-        self.root = Element("html", None, 0, 0, 0)
+        self.root = Element("html", "< html", None, 0, 0, 0)
         self.elements, self.blocks, self.outline = [self.root], [], [self.root]
         self._open, self._open_tags, self._siblings = self.root, Counter(), Counter()
         self._pieces, self._link_chars, self._in_link, self._hidden = [], 0, False, []
@@ -119,7 +120,7 @@ class Page:
     def _start_tag(self, tag: str, source: str) -> None:
         if tag in _BLOCKS and tag != "html":
             ended = _ENDED_BY.get(tag, "").split()
-            while self._open.tag == "p" or self._open.tag in _HEADINGS or self._open.tag in ended:
+            while self._open.tag == "p" or self._open.tag in HEADINGS or self._open.tag in ended:
                 self._close()
             self._begin(tag, _attributes(source))
         elif tag in ("br", "hr"):
@@ -130,7 +131,7 @@ class Page:
             self._in_link = "href" in source.lower()
 
     def _end_tag(self, tag: str) -> None:
-        if tag in _HEADINGS and self._open.tag in _HEADINGS:
+        if tag in HEADINGS and self._open.tag in HEADINGS:
             self._close()
         elif self._open_tags[tag]:
             while self._close() != tag:
@@ -148,13 +149,14 @@ class Page:
         words, role = [word.lower() for word in _WORD.findall(names)], attributes.get("role")
         # What differs from page to page is no part of a role: serial numbers, and the names of the body.
         lasting = _SERIAL_NUMBER.sub("", names).split() if names and tag != "body" else []
-        token = kind = token_of(" ".join(["<", tag, *lasting]), self._open.token)
+        name = " ".join(["<", tag, *lasting])
+        token = kind = token_of(name, self._open.token)
         if tag in ("div", "table", "tr", "td") and not lasting:
             self._siblings[self._open, kind] += 1
             token = token_of(f"<{self._siblings[self._open, kind]}", kind)
-        element = Element(tag, self._open, kind, token, len(self.blocks))
+        element = Element(tag, name, self._open, kind, token, len(self.blocks))
         element.furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _is_hidden(attributes)
-        element.suspect = tag == "form" or (tag not in _HEADINGS and not _FURNITURE_WORDS.isdisjoint(words))
+        element.suspect = tag == "form" or (tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words))
         self._open = element
         self._open_tags[tag] += 1
         self.elements.append(element)

@@ -1,4 +1,4 @@
-"""Deducing each host's page template from equivalence classes of tokens.
+"""Deducing the page template of each of a host's layouts from equivalence classes of tokens.
 
 After Arasu and Garcia-Molina (2003), "Extracting structured data from web pages". A token is a start tag,
 an end tag or a block of text, in the role that its path gives it. Tokens that one piece of a template emits
@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertalk.llm.layouts import assign_layouts, skeleton_parts, story_of
 from tickertalk.llm.markup import CONTAINERS, Block, Page, token_of
 from tickertalk.llm.tables import stored
 from tickertalk.operators.joins import fits_broadcast
 
-_OUTLINES = "host string, page long, tokens array<long>, marks array<long>"
+_OUTLINES = "host string, page long, tokens array<long>, marks array<long>, parts array<long>, story long"
 # What a token of an outline is. Text is marked by its number of prose characters instead.
 _OPENS, _CLOSES, _OTHER_TAG = -1, -2, -3
 # The share of its pages on which a class must be in order and nested; the rest may be broken pages.
@@ -45,30 +46,45 @@ class Template(NamedTuple):
         return cls(*({each["token"]: each[name] for each in entries} for name in ("class", "weight")))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
-    """For `host` and `html`: each `host` that has a template, with the `template` as text for `Template.parse`.
+def with_template(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
+    """To rows of `host` and `html`, add the `template` of the page's layout as text for `Template.parse`, or null."""
 
-    A class must occur on `min_pages` pages and on `min_share` of its host's, which also bounds a template
+    @F.arrow_udf("array<long>")
+    def parts(sources: pa.Array) -> pa.Array:
+        return pa.array([skeleton_parts(Page(source.as_py() or "")) for source in sources], pa.list_(pa.int64()))
+
+    outlines = pages.where("host != ''").select("host", "html").mapInArrow(_outlines, _OUTLINES)
+    outlines = outlines.withColumns({"skeleton": F.xxhash64("host", "parts"), "story": F.coalesce("story", "page")})
+    outlines = stored(outlines, "pages")
+    layouts, taught = assign_layouts(outlines, min_pages)
+    templates = deduce_templates(_attach(outlines, taught, "skeleton"), min_pages, min_share)
+    pages = pages.withColumn("skeleton", F.xxhash64("host", parts("html")))
+    return _attach(_attach(pages, layouts, "skeleton"), templates, "layout").drop("skeleton", "layout")
+
+
+def deduce_templates(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """From the outlines of its pages: each `layout` that has a template, with the `template`.
+
+    A class must occur on `min_pages` pages and on `min_share` of its layout's, which also bounds a template
     by `1 / min_share` times the size of an average page. Pages with the same prose count once.
     """
-    outlines = pages.where("host != ''").select("host", "html").mapInArrow(_outlines, _OUTLINES)
-    outlines = outlines.groupBy("host", "page").agg(F.min(F.struct("tokens", "marks")).alias("outline"))
-    outlines = stored(outlines.select("host", "page", "outline.*"), "outlines")
+    outlines = outlines.groupBy("layout", "page").agg(F.min(F.struct("tokens", "marks")).alias("outline"))
+    outlines = stored(outlines.select("layout", "page", "outline.*"), "outlines")
     candidates = stored(_frequent_classes(outlines, min_pages, min_share), "classes")
 
-    votes = _tally(outlines, candidates, _votes).toDF("host", "class", "order", "pages")
+    votes = _tally(outlines, candidates, _votes).toDF("layout", "class", "order", "pages")
     agreeing = F.max(F.when(F.col("order") != 0, F.col("pages")))
-    verdicts = votes.groupBy("host", "class").agg((agreeing >= _AGREEMENT * F.sum("pages")).alias("is_valid"))
-    valid = stored(candidates.join(verdicts.where("is_valid"), ["host", "class"], "left_semi"), "template")
+    verdicts = votes.groupBy("layout", "class").agg((agreeing >= _AGREEMENT * F.sum("pages")).alias("is_valid"))
+    valid = stored(candidates.join(verdicts.where("is_valid"), ["layout", "class"], "left_semi"), "template")
 
-    slots = _tally(outlines, valid, _slot_prose).toDF("host", "class", "token", "prose")
+    slots = _tally(outlines, valid, _slot_prose).toDF("layout", "class", "token", "prose")
     weight = F.coalesce(F.expr("prose / sqrt(double(occurrences) * support)"), F.lit(0.0))
-    return _by_host(valid.join(slots, ["host", "class", "token"], "left").withColumn("weight", weight))
+    return _by_layout(valid.join(slots, ["layout", "class", "token"], "left").withColumn("weight", weight))
 
 
-def with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add the `template` of each row's `host`, or null. Beyond the broadcast limit, Spark splits a hot host."""
-    return rows.join(F.broadcast(templates) if fits_broadcast(templates) else templates, "host", "left")
+def _attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Add the lookup's columns, or nulls. Beyond the broadcast limit, Spark splits a hot key."""
+    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, key, "left")
 
 
 def parse_all(column: pa.Array) -> list[Template]:
@@ -79,8 +95,11 @@ def parse_all(column: pa.Array) -> list[Template]:
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages, tokens, marks = zip(*(outline(Page(source.as_py() or "")) for source in batch["html"]), strict=True)
-        yield pa.record_batch({"host": batch["host"], "page": pages, "tokens": tokens, "marks": marks})
+        pages = (Page(source.as_py() or "") for source in batch["html"])
+        rows = [(*outline(page), skeleton_parts(page), story_of(page)) for page in pages]
+        *columns, stories = zip(*rows, strict=True)
+        columns = [batch["host"], *map(list, columns), pa.array(stories, pa.int64())]
+        yield pa.record_batch(columns, ["host", "page", "tokens", "marks", "parts", "story"])
 
 
 def outline(page: Page) -> tuple[int, list[int], list[int]]:
@@ -98,43 +117,45 @@ def outline(page: Page) -> tuple[int, list[int], list[int]]:
 
 
 def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """`host`, `token`, `support`, `occurrences` and `class`. Text that goes with no tag is only a popular passage."""
-    seen = outlines.select("host", "page", F.inline(F.arrays_zip("tokens", "marks")))
-    counted = seen.groupBy("host", "page", F.col("tokens").alias("token"), (F.col("marks") < 0).alias("is_tag")).count()
-    vectors = counted.groupBy("host", "token", "is_tag").agg(
+    """`layout`, `token`, `support`, `occurrences` and `class`. Text that goes with no tag is only a popular passage."""
+    seen = outlines.select("layout", "page", F.inline(F.arrays_zip("tokens", "marks")))
+    is_tag = (F.col("marks") < 0).alias("is_tag")
+    counted = seen.groupBy("layout", "page", F.col("tokens").alias("token"), is_tag).count()
+    vectors = counted.groupBy("layout", "token", "is_tag").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("class"),
         F.count("*").alias("support"),
         F.sum("count").alias("occurrences"),
     )
     frequent = stored(vectors.where(F.col("support") >= min_pages), "vectors")
-    frequent = frequent.join(stored(outlines.groupBy("host").count(), "hosts"), "host")
+    frequent = frequent.join(stored(outlines.groupBy("layout").count(), "sizes"), "layout")
     frequent = frequent.where(F.col("support") >= min_share * F.col("count"))
-    with_tags = frequent.where("is_tag").select("host", "class")
-    return frequent.join(with_tags, ["host", "class"], "left_semi").drop("is_tag", "count")
+    with_tags = frequent.where("is_tag").select("layout", "class")
+    return frequent.join(with_tags, ["layout", "class"], "left_semi").drop("is_tag", "count")
 
 
-def _by_host(tokens: DataFrame) -> DataFrame:
+def _by_layout(tokens: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("token", "class", "weight")))
-    return stored(tokens.groupBy("host").agg(F.to_json(entries).alias("template")), "templates")
+    return stored(tokens.groupBy("layout").agg(F.to_json(entries).alias("template")), "templates")
 
 
 def _tally(outlines: DataFrame, tokens: DataFrame, measure: Callable[..., Iterable[tuple[int, int, int]]]) -> DataFrame:
-    """Lay the classes over every outline, and sum up by host what `measure` yields: two keys and an amount."""
+    """Lay the classes over every outline, and sum up by layout what `measure` yields: two keys and an amount."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals = Counter()
-            lists = (batch[name].to_numpy(zero_copy_only=False) for name in ("host", "tokens", "marks"))
-            for template, host, own, marks in zip(parse_all(batch["template"]), *lists, strict=True):
+            lists = (batch[name].to_numpy(zero_copy_only=False) for name in ("layout", "tokens", "marks"))
+            for template, layout, own, marks in zip(parse_all(batch["template"]), *lists, strict=True):
                 for first, second, amount in measure(template.classes, own.tolist(), marks.tolist()):
-                    totals[host, first, second] += amount
+                    totals[layout, first, second] += amount
             if totals:
                 columns = [*zip(*totals, strict=True), totals.values()]
-                yield pa.record_batch(list(map(list, columns)), ["host", "first", "second", "amount"])
+                yield pa.record_batch(list(map(list, columns)), ["layout", "first", "second", "amount"])
 
-    laid = with_template(outlines, _by_host(tokens.withColumn("weight", F.lit(0.0)))).where("template IS NOT NULL")
-    partial = laid.mapInArrow(tally, "host string, first long, second long, amount long")
-    return partial.groupBy("host", "first", "second").sum("amount")
+    templates = _by_layout(tokens.withColumn("weight", F.lit(0.0)))
+    laid = _attach(outlines, templates, "layout").where("template IS NOT NULL")
+    partial = laid.mapInArrow(tally, "layout long, first long, second long, amount long")
+    return partial.groupBy("layout", "first", "second").sum("amount")
 
 
 def _votes(classes: dict[int, int], tokens: list[int], marks: list[int]) -> Iterator[tuple[int, int, int]]:
