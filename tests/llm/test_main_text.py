@@ -141,6 +141,37 @@ def test_a_lone_page(source, text):
     assert article_text(Page(source), Template.parse(None)) == text
 
 
+def test_a_declared_article_keeps_its_light_boxes_and_its_links():
+    body = [prose(seed, 80) for seed in range(3)]
+    source = (
+        f"<article><h1>Title</h1><div>Intro</div><div><p>{'<p>'.join(body)}</div>"
+        "<h2><a href=#end>Sources</a></h2><ul><li><a href=/1>A report</a></ul><div>Closing</div></article>"
+    )
+    lines = ["Title", "Intro", *body, "Sources", "A report", "Closing"]
+    assert article_text(Page(source), Template.parse(None)).split("\n") == lines
+
+
+def test_a_linked_subheading_stays_while_a_list_of_teasers_goes():
+    source = "<div><h1>Title</h1><p>one<h2><a href=#b>Part</a></h2><p>two<ul><li><h3><a href=/1>Next</a></ul></div>"
+    assert article_text(Page(source), Template.parse(None)) == "Title\none\nPart\ntwo"
+
+
+def test_a_declared_article_loses_only_template_furniture_and_comments(spark):
+    def boxed_layout(seed: int, title: str, paragraphs: list[str]) -> str:
+        intro, *body, closing = paragraphs
+        remarks = "".join(f"<div class=k9>{prose(seed * 9 + place, 25)}</div>" for place in range(seed % 4))
+        return (
+            f"<article><h1>{title}</h1><div>{intro}</div><div><p>{'<p>'.join(body)}</div><div>{closing}</div>"
+            f"<aside>{prose(seed, 9)}</aside><div><h3>Readers say</h3>{remarks}</div></article>"
+        )
+
+    stories = []
+    for seed in range(12):
+        lines = [prose(seed * 20 + place, length) for place, length in enumerate([5, 8, 90, 90, 90, 6])]
+        stories.append((f"https://boxed.example.org/{seed}", boxed_layout(seed, lines[0], lines[1:]), "\n".join(lines)))
+    assert_stories_come_back(spark, stories)
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = {1: 10, 2: 10, 3: 10, 4: 20, 5: 20, 6: 30, 7: 30, 8: 40, 9: 40}
     tokens = [1, 4, 5, 4, 5, 6, 2, 7, 8, 9, 9, 8, 3]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.llm.markup import Block, Element, Page
+from tickertalk.llm.markup import HEADINGS, Block, Element, Page
 from tickertalk.llm.templates import Template, parse_all, with_template
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:]*+)"
@@ -36,21 +36,29 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
 
 
 def article_text(page: Page, template: Template) -> str:
-    """The blocks of the main slot that are neither template, furniture nor lists of links, after their headline."""
+    """The article's blocks that are neither template nor furniture, after their headline.
+
+    A declared article is kept whole, but for a thread of comments after its body. Elsewhere the article
+    is the main slot, without its lists of links.
+    """
     scope = _declared_article(page)
     shown = {place: page.blocks[place] for place in range(scope.first, scope.end)}
-    shown = _without_link_lists({place: block for place, block in shown.items() if not block.element.furniture})
-    data = {place: block for place, block in shown.items() if block.token not in template.classes}
-    if not data and scope.tag == "article":
+    shown = {place: block for place, block in shown.items() if not block.element.furniture}
+    prose = _without_link_lists(shown)
+    fixed = {place for place, block in shown.items() if block.token in template.classes}
+    if scope.tag == "article" and fixed.issuperset(prose):
         # The host serves one article again and again, which makes it look like a part of the template.
-        data = shown
+        fixed -= prose.keys()
+    data = {place: block for place, block in prose.items() if place not in fixed}
 
     headlines = {place for place in range(len(page.blocks)) if _is_headline(page, place, scope, template)}
     parts = _article_parts(_slot_weights(page, scope, data, template), template, headlines)
-    kept = {place for place in data if parts[0].first <= place < parts[-1].end}
-    whole = scope if scope.tag == "article" else parts[0].parent if len(parts) > 1 else None
-    if whole and whole.tag not in ("html", "body"):
-        kept |= {place for place, block in data.items() if _is_own_part(block.element.container, whole)}
+    if scope.tag == "article":
+        kept = shown.keys() - fixed - _comments(page, scope, parts[-1].end, template)
+    else:
+        kept = {place for place in data if parts[0].first <= place < parts[-1].end}
+        if len(parts) > 1 and (whole := parts[0].parent).tag not in ("html", "body"):
+            kept |= {place for place, block in data.items() if _is_own_part(block.element.container, whole)}
     start = min(kept, default=parts[0].first)
     kept.update([place for place in headlines if place <= start][-1:])
     return "\n".join(page.blocks[place].text for place in sorted(kept))
@@ -71,10 +79,30 @@ def _declared_article(page: Page) -> Element:
 
 
 def _without_link_lists(blocks: dict[int, Block]) -> dict[int, Block]:
+    """A heading stays even if it is a link, unless it is an item of a list, as teasers are."""
     surplus = Counter()
     for block in blocks.values():
         surplus[block.element.token] += block.prose - _LEAST_PROSE * len(block.text)
-    return {place: block for place, block in blocks.items() if surplus[block.element.token] >= 0}
+
+    def stays(element: Element) -> bool:
+        return surplus[element.token] >= 0 or (element.tag in HEADINGS and element.parent.tag != "li")
+
+    return {place: block for place, block in blocks.items() if stays(block.element)}
+
+
+def _comments(page: Page, article: Element, body_end: int, template: Template) -> set[int]:
+    """The places in a repeated slot that has a box of its own after the body, and a name that the body does not use."""
+    inside = [element for element in page.elements if article.holds(element.first) and element is not article]
+    counts = Counter(element.token for element in inside)
+    repeated = template.repeated | {token for token, count in counts.items() if count > 1}
+    body_names = {element.name for element in inside if element.first < body_end}
+    places = set()
+    for element in inside:
+        if element.tag in ("div", "article") and element.token in repeated and element.name not in body_names:
+            thread = element.parent.container
+            if thread.first >= body_end and thread.token not in repeated:
+                places.update(range(element.first, element.end))
+    return places
 
 
 def _slot_weights(page: Page, scope: Element, data: dict[int, Block], template: Template) -> dict[Element, float]:

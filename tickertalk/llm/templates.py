@@ -35,15 +35,18 @@ class Template(NamedTuple):
 
     A weight is the geometric mean of the slot's prose on a page and in one occurrence, so that many short
     comments do not outweigh an article, while an article in many parts still counts for much.
+    The `repeated` tokens occur more than once on some page.
     """
 
     classes: dict[int, int]
     weights: dict[int, float]
+    repeated: set[int]
 
     @classmethod
     def parse(cls, text: str | None) -> "Template":
         entries = json.loads(text or "[]")
-        return cls(*({each["token"]: each[name] for each in entries} for name in ("class", "weight")))
+        classes, weights = ({each["token"]: each[name] for each in entries} for name in ("class", "weight"))
+        return cls(classes, weights, {each["token"] for each in entries if each["repeats"]})
 
 
 def with_template(pages: DataFrame, min_pages: int = 4, min_share: float = 0.2) -> DataFrame:
@@ -134,7 +137,8 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
 
 
 def _by_layout(tokens: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("token", "class", "weight")))
+    repeats = (F.col("occurrences") > F.col("support")).alias("repeats")
+    entries = F.sort_array(F.collect_list(F.struct("token", "class", "weight", repeats)))
     return stored(tokens.groupBy("layout").agg(F.to_json(entries).alias("template")), "templates")
 
 
