@@ -72,6 +72,18 @@ def test_entropy_finds_unnamed_keys_and_the_allow_list_spares_harmless_strings(s
     assert all(applied(spark, harmless, find_secrets("text", EntropyRule(allow_list=()))))
 
 
+def test_random_keys_of_every_class_are_found(spark):
+    # The keys are made up for the test.
+    letters = ["abcdef", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters + "+/_-"]
+    least_recall, each, chance = {20: 0.93, 24: 0.97, 32: 0.99}, 1000, random.Random(2)
+    cases = [(own + string.digits, length) for own in letters for length in least_recall] * each
+    keys = ["".join(chance.choices(alphabet, k=length)) for alphabet, length in cases]
+    found = Counter()
+    for (alphabet, length), spans in zip(cases, applied(spark, keys, find_secrets("text")), strict=True):
+        found[alphabet, length] += ("entropy", 0, length) in map(tuple, spans)
+    assert {case: count / each for case, count in found.items() if count / each < least_recall[case[1]]} == {}
+
+
 def test_masking_covers_overlapping_spans_once_and_changes_nothing_else(spark):
     clean = [text for _, text in awkward_rows()]
     texts = [f'😀 token = "{HEX}" and {RANDOM}', HEX, f"password: ab.{HEX}.cd é", *clean]

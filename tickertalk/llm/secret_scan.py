@@ -46,6 +46,7 @@ class CharacterClass:
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, 3.0),
     CharacterClass(string.ascii_uppercase + string.digits, 3.5),
+    CharacterClass(string.ascii_lowercase + string.digits, 3.5),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 3.8),
 )
 
