@@ -5,6 +5,7 @@ import random
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -47,6 +48,23 @@ def test_known_shapes_are_found_at_their_code_points(spark):
     assert {span.kind for spans in found for span in spans} == {"assign", "access", "hex", "entropy"}
 
 
+def test_the_report_lists_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (f'😀 Token = "{HEX}"', (1, 0, 1), "assign:2:51,hex:11:51", ",entropy:11:51"),
+        ("my_API_KEY: AKIAZ9Y8X7W6Z9Y8", (1, 1, 0), "assign:3:28,access:12:28", ""),
+        ("password=1234567 secret=12345678", (1, 0, 0), "assign:17:32", ""),
+        ("0" * 31 + "apikey=12345678", (1, 0, 1), "hex:0:32,assign:31:46", ""),
+        ("token=secret: abcdefghij", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, secret_spans(spark, str(tmp_path)).collect())) == [
+        (doc_id, *counts, sha256(known.encode()).hexdigest(), known + added)
+        for doc_id, (_, counts, known, added) in enumerate(cases)
+    ]
+
+
 def test_incremental_entropy_equals_a_recount_of_every_window(spark):
     def entropy(window: str) -> float:
         return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())

@@ -94,7 +94,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    scanned = load(spark, data_dir, "documents").select("doc_id", find_secrets("text").alias("found"))
+    found = find_secrets("text", whole_assignments=True)
+    scanned = load(spark, data_dir, "documents").select("doc_id", found.alias("found"))
     return scanned.select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),

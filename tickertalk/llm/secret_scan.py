@@ -60,15 +60,17 @@ class EntropyRule:
     allow_list: Sequence[str] = ALLOW_LIST
 
 
-def find_secrets(text: Column | str, rule: EntropyRule = EntropyRule()) -> Column:
+def find_secrets(text: Column | str, rule: EntropyRule = EntropyRule(), whole_assignments: bool = False) -> Column:
     """All secrets of a whole text, as an array of `kind`, `start` and `end` in code points, end exclusive.
 
     The kinds are `assign` (the assigned value), `access`, `hex` and `entropy`. Spans are ordered by start
     and then by kind in that order, and those of different kinds may overlap. The allow-list suppresses
     `entropy` spans only. Null and empty texts have none, and no other column or row has any say.
+
+    With `whole_assignments`, an `assign` span starts at the telling name instead of at its value.
     """
     text = F.coalesce(text, F.lit(""))
-    assigned = F.filter(_matches(text, ASSIGNMENT, 2), lambda match: F.length(match["value"]) >= SHORTEST_ASSIGNED)
+    assigned = _assignments(text, whole_assignments)
 
     def by_kind(candidates: Column) -> Column:
         unlisted = F.filter(candidates, lambda candidate: ~_is_allowed(candidate["value"], rule))
@@ -136,6 +138,14 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - let(codes, slide) / window
 
 
+def _assignments(text: Column, whole: bool) -> Column:
+    def has_long_value(match: Column) -> Column:
+        value = F.regexp_extract(match["value"], ASSIGNMENT, 2) if whole else match["value"]
+        return F.length(value) >= SHORTEST_ASSIGNED
+
+    return F.filter(_matches(text, ASSIGNMENT, 0 if whole else 2), has_long_value)
+
+
 def _random_runs(candidates: Column, rule: EntropyRule) -> Column:
     def of_class(characters: CharacterClass) -> Column:
         def looks_random(run: Column) -> Column:
