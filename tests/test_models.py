@@ -1,5 +1,6 @@
 """The sentiment classifier and the topic model. Posts built here are made up for the tests."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -9,11 +10,14 @@ from tests.support.crashes import run_through_crashes
 from tests.support.expected import QUERIES
 from tests.support.tables import assert_same_rows, frame, read_rows, rows_of, run_sql, write_folder, write_table
 from tickertalk.jobs.models import SentimentModel
+from tickertalk.operators.joins import BROADCAST_SETTING
 from tickertalk.operators.posts import by_post_day
 from tickertalk.operators.sentiment import cross_validate, predict, train
 from tickertalk.operators.topics import TopicSettings, daily_topics
 from tickertalk.plans import sql
 from tickertalk.plans.sentiment import HELD_OUT_FROM
+from tickertalk.session import configured
+from tickertalk.sources.scratch import materialize_step
 from tickertalk.sources.tables import RAW_POSTS, SENTIMENT_LABELS
 from tickertalk.streaming.dashboard import SentimentScoring
 
@@ -142,6 +146,34 @@ def test_a_topic_of_words_that_rank_below_thousands_of_others_is_found(spark, no
     assert leader.posts == 5 and set(leader.top_terms.split()) < set(rare)
 
 
+def topics_of_skewed_words(spark):
+    random = Random(5)
+    words, weights = [f"word{n}" for n in range(200)], [1 / (n + 1) for n in range(200)]
+    rows = [(n, 86_400 * (n % 2), " ".join(random.choices(words, weights, k=n % 15))) for n in range(600)]
+    posts = by_post_day(frame(spark, "row_id bigint, created_utc bigint, text string", rows))
+    return daily_topics(posts, frame(spark, "word string", []), TopicSettings(topics=2, max_post_share=1.0, steps=2))
+
+
+def test_a_step_of_topic_fitting_shuffles_sums_by_term_but_no_posts(spark, monkeypatch):
+    shuffle_keys = []
+
+    def recording(uses, step):
+        plan = uses._jdf.queryExecution().executedPlan().toString()
+        shuffle_keys.append(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+        return materialize_step(uses, step)
+
+    monkeypatch.setattr("tickertalk.operators.topics.materialize_step", recording)
+    topics_of_skewed_words(spark)
+    assert shuffle_keys == [["term_id"], ["term_id"]]
+
+
+def test_topics_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
+    expected = rows_of(topics_of_skewed_words(spark))
+    for limit in ("4000", "-1"):
+        with configured(spark, {BROADCAST_SETTING: limit}):
+            assert_same_rows(topics_of_skewed_words(spark), expected)
+
+
 @pytest.mark.parametrize("data", ["odd_data", "sample_data"])
 def test_topics_account_for_every_post_of_every_day(spark, request, data):
     data_dir, days = request.getfixturevalue(data), defaultdict(list)

@@ -74,21 +74,21 @@ def term_counts(
     return without_stop_words(token_counts(posts, group), stop_words)
 
 
-def term_frequencies(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+def term_frequencies(posts: DataFrame, stop_words: DataFrame, tokenize: Callable[[str], Column] = tokens) -> DataFrame:
     """Every non-stop `term` with its occurrences `n` and the number of `posts` that hold it."""
     # A post's tokens are followed by its distinct tokens, so both counts come from one aggregate
     # by term and nothing is shuffled by post.
-    terms = posts.select(tokens("text").alias("tokens")).selectExpr(
+    terms = posts.select(tokenize("text").alias("tokens")).selectExpr(
         "size(tokens) AS size", "posexplode(concat(tokens, array_distinct(tokens))) AS (pos, term)"
     )
     counts = terms.groupBy("term").agg(F.expr("count_if(pos < size) AS n"), F.expr("count_if(pos >= size) AS posts"))
     return without_stop_words(counts, stop_words)
 
 
-def post_term_counts(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+def post_term_counts(posts: DataFrame, keep: Sequence[str], tokenize: Callable[[str], Column] = tokens) -> DataFrame:
     """One row per post and `term`, stop words included, with its count `n`; needs no shuffle."""
     # Sorted tokens put equal terms side by side, where one match takes in the whole run.
-    in_order = F.concat(F.array_join(F.sort_array(tokens("text")), " "), F.lit(" "))
+    in_order = F.concat(F.array_join(F.sort_array(tokenize("text")), " "), F.lit(" "))
     runs = posts.select(*keep, F.explode(find_all(in_order, r"([^ ]++ )\1*+")).alias("run"))
     runs = runs.withColumn("term", F.substring_index("run", " ", 1))
     return runs.selectExpr(*keep, "term", "octet_length(run) DIV (octet_length(term) + 1) AS n")

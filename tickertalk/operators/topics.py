@@ -2,21 +2,29 @@
 
 The model is a table with a row for each term and a column for each topic. Every step joins it to all
 posts and aggregates it anew, so its size has no limit, and only one total for each topic is collected.
+
+The posts are partitioned once and then stay where they are. The model's rows for the commonest terms are
+broadcast to them, and only the counts of the rare terms that do not fit travel to the rest of the model.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertalk.operators.joins import LookupJoin
+from tickertalk.functions.text import tokens
+from tickertalk.operators.joins import LookupJoin, fits_broadcast
 from tickertalk.operators.ordering import top_per_group
-from tickertalk.operators.terms import post_term_counts, term_frequencies
-from tickertalk.sources.scratch import materialize, materialize_step
+from tickertalk.operators.terms import post_term_counts, term_frequencies, term_lists
+from tickertalk.sources.scratch import materialize, materialize_in_place, materialize_step
 
 # Every topic is taken to have used every term this often, on top of what it has.
 PSEUDO_COUNT = 0.05
 
+# A task holds about this many cells of the document-term matrix at most, which bounds its hash tables.
+CELLS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -31,10 +39,12 @@ class TopicSettings:
     seed: int = 1
 
 
-def usable_terms(posts: DataFrame, stop_words: DataFrame, settings: TopicSettings) -> DataFrame:
+def usable_terms(
+    posts: DataFrame, stop_words: DataFrame, settings: TopicSettings, tokenize: Callable[[str], Column] = tokens
+) -> DataFrame:
     """Every `term` that is neither rare, everywhere nor a plain number, with the `count` of posts that hold it."""
     most = max(settings.max_post_share * posts.count(), settings.min_posts)
-    usable = term_frequencies(posts, stop_words).where(F.col("posts").between(settings.min_posts, most))
+    usable = term_frequencies(posts, stop_words, tokenize).where(F.col("posts").between(settings.min_posts, most))
     return usable.where(F.col("term").rlike(r"\p{L}")).selectExpr("term", "posts AS count")
 
 
@@ -44,37 +54,96 @@ def daily_topics(posts: DataFrame, stop_words: DataFrame, settings: TopicSetting
     Posts without a usable term are counted under a null topic, so a day's posts add up and its shares sum to 1.
     """
     topics = [f"topic_{number}" for number in range(settings.topics)]
-    terms = materialize(usable_terms(posts, stop_words, settings))
+    tokenized = _tokenized(posts, stop_words)
+    terms = _with_ids(usable_terms(tokenized, stop_words, settings, tokenize=F.col), topics)
     guesses = (F.expr(f"1 + pmod(xxhash64(term, '{name}', {settings.seed}), 1000) / 1000 AS {name}") for name in topics)
-    uses = terms.select("term", *guesses)
-    join = LookupJoin(uses, ["term"], terms)
-    numbered = posts.withColumn("post", F.monotonically_increasing_id())
-    cells = materialize(join(post_term_counts(numbered, ["post", "post_day"]), terms.select("term"), "post"))
+    uses = terms.select("term_id", *guesses)
+    matrix = _TermMatrix(_post_rows(tokenized, terms), terms, uses)
 
     def mixtures(model: DataFrame) -> DataFrame:
-        return _mixtures(join(cells, _log_chances(model, topics), "post"), topics, settings.telling_words)
+        return _mixtures(matrix.sums_by_post(_log_chances(model, topics), topics), topics, settings.telling_words)
 
     for step in range(1, settings.steps + 1):
-        shared_out = cells.join(mixtures(uses).hint("shuffle_hash"), "post").groupBy("term")
-        uses = materialize_step(shared_out.agg(*(F.expr(f"sum(n * {name}) AS {name}") for name in topics)), step)
+        uses = materialize_step(matrix.sums_by_term(mixtures(uses), topics), step)
     days = _by_day(mixtures(uses), posts.groupBy("post_day").count(), topics)
-    named = days.join(F.broadcast(_top_terms(uses, topics, settings.top_terms)), "topic", "left")
+    spelled = uses.join(terms.hint("merge"), "term_id")
+    named = days.join(F.broadcast(_top_terms(spelled, topics, settings.top_terms)), "topic", "left")
     return named.select("post_day", "topic", "top_terms", "posts", "share")
 
 
+class _TermMatrix:
+    """The document-term counts, to be multiplied with columns of weights by term or by post."""
+
+    def __init__(self, rows: DataFrame, terms: DataFrame, model: DataFrame):
+        self.cells = rows.select("post", "post_day", F.inline(F.arrays_zip("term_id", "n")))
+        self.rare_cells = self.join_rare = None
+        rare_terms = terms.where("term_id < 0")
+        if not rare_terms.isEmpty():
+            self.rare_cells = materialize(self.cells.where("term_id < 0").drop("post_day"))
+            self.join_rare = LookupJoin(model.where("term_id < 0"), ["term_id"], rare_terms)
+
+    def sums_by_post(self, weights: DataFrame, columns: list[str]) -> DataFrame:
+        """Each `post` with its `post_day`, its number of `words` and the sums of their weights."""
+        common = self.cells.join(F.broadcast(weights.where("term_id >= 0")), "term_id", "left")
+        sums = common.groupBy("post", "post_day").agg(F.sum("n").alias("words"), *_weighted_sums(columns))
+        if self.rare_cells is None:
+            return sums
+        rare = self.join_rare(self.rare_cells, weights.where("term_id < 0"), "post")
+        rare_sums = rare.groupBy("post").agg(*_weighted_sums(columns)).select("post", F.struct(*columns).alias("rare"))
+        added = (f"ifnull({name}, 0) + ifnull(rare.{name}, 0) AS {name}" for name in columns)
+        return sums.join(rare_sums.hint("shuffle_hash"), "post", "left").selectExpr("post", "post_day", "words", *added)
+
+    def sums_by_term(self, weights: DataFrame, columns: list[str]) -> DataFrame:
+        """Each `term_id` with the weights of its posts, summed over its occurrences."""
+        return self.cells.join(weights.hint("shuffle_hash"), "post").groupBy("term_id").agg(*_weighted_sums(columns))
+
+
+def _weighted_sums(columns: list[str]) -> list[Column]:
+    return [F.expr(f"sum(n * {name}) AS {name}") for name in columns]
+
+
+def _tokenized(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Every `post` with its `post_day` and, as `text`, the array of its non-stop tokens; a text is split only once."""
+    numbered = posts.select(F.struct(F.monotonically_increasing_id().alias("post"), "post_day").alias("row_id"), "text")
+    listed = term_lists(numbered, stop_words.where("word IS NOT NULL"))
+    return materialize(listed.selectExpr("row_id.*", "terms AS text"))
+
+
+def _with_ids(terms: DataFrame, topics: list[str]) -> DataFrame:
+    """Add a `term_id`, which is negative for the rare terms that a broadcast of the model has no room for."""
+    terms = materialize(terms.withColumn("term_id", F.monotonically_increasing_id()))
+    model_row = ["term_id", *(F.lit(0.0).alias(name) for name in topics)]
+    least, most = terms.selectExpr("ifnull(min(count), 1)", "ifnull(max(count), 0)").first()
+    while least <= most and not fits_broadcast(terms.where(F.col("count") >= least).select(*model_row)):
+        least *= 4
+    return terms.withColumn("term_id", F.expr(f"if(count >= {least}, term_id, -1 - term_id)"))
+
+
+def _post_rows(tokenized: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each `post` that has a usable term, with its `post_day` and the arrays `term_id` and `n`; partitioned by post."""
+    counts = post_term_counts(tokenized, ["post", "post_day"], tokenize=F.col)
+    ids = terms.select("term", "term_id")
+    cells = LookupJoin(ids, ["term"], terms)(counts, ids, "post")
+
+    cores = terms.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + terms.selectExpr("ifnull(sum(count), 0)").first()[0] // (cores * CELLS_PER_TASK))
+    by_post = cells.repartition(tasks, "post").groupBy("post", "post_day")
+    rows = by_post.agg(F.collect_list(F.struct("term_id", "n")).alias("cells"))
+    return materialize_in_place(rows.select("post", "post_day", "cells.term_id", "cells.n"))
+
+
 def _log_chances(uses: DataFrame, topics: list[str]) -> DataFrame:
     """From how often each topic uses a term, the log of the chance that it does."""
     totals = uses.selectExpr(*(f"ifnull(sum({name} + {PSEUDO_COUNT}D), 1)" for name in topics)).first()
     chances = (f"ln(({name} + {PSEUDO_COUNT}D) / {total!r}D) AS {name}" for name, total in zip(topics, totals))
-    return uses.selectExpr("term", *chances)
+    return uses.selectExpr("term_id", *chances)
 
 
-def _mixtures(weighed: DataFrame, topics: list[str], telling_words: int) -> DataFrame:
+def _mixtures(sums: DataFrame, topics: list[str], telling_words: int) -> DataFrame:
     """Each `post` with its `post_day` and the chance that it is about each topic."""
-    evidence = (F.expr(f"sum(n * {name}) * least({telling_words} / sum(n), 1) AS {name}") for name in topics)
+    evidence = (f"{name} * least({telling_words} / words, 1) AS {name}" for name in topics)
     return (
-        weighed.groupBy("post")
-        .agg(F.max("post_day").alias("post_day"), *evidence)
+        sums.selectExpr("post", "post_day", *evidence)
         .withColumn("most", F.array_max(F.array(*topics)))
         .selectExpr("post", "post_day", *(f"exp({name} - most) AS {name}" for name in topics))
         .withColumn("odds", F.expr(" + ".join(topics)))

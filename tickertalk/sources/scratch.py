@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertalk.session import is_single_machine
+from tickertalk.session import configured, is_single_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +35,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_in_place(frame: DataFrame) -> DataFrame:
+    """`materialize` for a frame that is partitioned by a key, so that grouping and joining by it need no shuffle.
+
+    The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    """
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(frame)
+
+
 def materialize_step(frame: DataFrame, step: int) -> DataFrame:
     """`materialize` for loops that join a result with itself; steps count from 1.
 
