@@ -99,6 +99,31 @@ def test_a_restatement_catches_up_and_then_changes_nothing(spark, odd_data, tmp_
     assert files_in(tmp_path) == stored
 
 
+def test_a_restatement_reads_the_feed_once(spark, odd_data, tmp_path, nothing_fits):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    feed = SUBMISSIONS.load(spark, odd_data)
+    Restatement(spark, str(tmp_path)).run(RAW_POSTS.load(spark, odd_data), feed.mapInArrow(counting, feed.schema))
+    assert rows_read.value == feed.count()
+
+
+def test_a_restatement_starts_empty_and_follows_a_feed_that_alone_grows(spark, tmp_path):
+    job = Restatement(spark, str(tmp_path))
+
+    def days(*deliveries: dict) -> list[tuple]:
+        return rows_of(job.run(frame(spark, RAW_POSTS.schema, []), frame(spark, SUBMISSIONS.schema, deliveries)))
+
+    assert days() == []
+    stored = files_in(tmp_path)
+    assert days() == [] and files_in(tmp_path) == stored
+    assert days({"delivery_id": 1, "id": "a"}) == [("restated", None, 1, 0, 0, 0)]
+
+
 def test_merge_refuses_a_folder_whose_rows_it_would_not_see(spark, tmp_path):
     write_table(RAW_POSTS, tmp_path / "posts.parquet", [dated_post(1, 0, 0)])
     with pytest.raises(ValueError, match="seed"):

@@ -65,8 +65,11 @@ class RawMerge:
         """Start the table from existing posts; does nothing once it has been started."""
         self.table.commit(posts, 0)
 
-    def merge(self, feed: DataFrame) -> DataFrame:
-        """Insert the first delivery of every id that is not stored yet, and return the table."""
+    def merge(self, feed: DataFrame, even_if_empty: bool = False) -> DataFrame:
+        """Insert the first delivery of every id that is not stored yet, and return the table.
+
+        `even_if_empty` adds a load without looking first whether there are such ids.
+        """
         posts = feed_as_raw(first_per_key(feed, ["id"], "delivery_id"))
-        self.table.append_new(posts.withColumn("row_id", F.lit(None).cast("long")), ["post_id"])
+        self.table.append_new(posts.withColumn("row_id", F.lit(None).cast("long")), ["post_id"], even_if_empty)
         return self.table.read()

@@ -31,8 +31,9 @@ class Restatement:
 
     def run(self, raw_posts: DataFrame, feed: DataFrame) -> DataFrame:
         """Return the figures per `post_day`, null included, for the `basis` "polled" and for "restated"."""
-        self.merged.table.append_new(raw_posts, ["row_id"])
-        merged = self.merged.merge(feed)
+        grown = self.merged.table.append_new(raw_posts, ["row_id"])
+        # A table that has grown is restated anyway, so there is no need to ask first whether the feed adds to it.
+        merged = self.merged.merge(feed, even_if_empty=grown)
         load = self.merged.table.loads()[-1]
         self.posts.commit(first_copies(merged), load)
         if not self.days.has(load):

@@ -59,12 +59,17 @@ class AppendTable:
         """The table as it is now, or as it was before the given load."""
         return self.read_loads(self.loads(before)).drop("load")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add, as the next load, the rows whose key is not stored yet. Without any, a started table stays as it is."""
+    def append_new(self, rows: DataFrame, key: Sequence[str], even_if_empty: bool = False) -> bool:
+        """Add, as the next load, the rows whose key is not stored yet, and tell whether a load was added.
+
+        Without such rows a started table stays as it is. Finding that out takes an extra pass over the
+        keys of both sides, which `even_if_empty` saves by adding the load in any case.
+        """
         load = self.next_load()
         rows = rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
-        if not load or not rows.isEmpty():
+        if even_if_empty or not load or not rows.isEmpty():
             self.commit(rows, load)
+        return self.has(load)
 
     def _name(self, load: int | str) -> str:
         return f"{self.numbered_by}={load}"
