@@ -13,7 +13,7 @@ from tests.support.crashes import crash_after_commit, run_through_crashes
 from tests.support.expected import QUERIES, assert_is_result_of
 from tests.support.tables import arrow_table, assert_same_rows, frame, read_rows, rows_of, write_table
 from tickertalk.functions.entities import Tracked
-from tickertalk.jobs import raw_table
+from tickertalk.jobs import raw_table, restatement
 from tickertalk.jobs.application import Application
 from tickertalk.jobs.dashboard import Dashboard
 from tickertalk.jobs.ingest import CaptureBackfill, quarantine_lines
@@ -124,6 +124,35 @@ def test_a_restatement_starts_empty_and_follows_a_feed_that_alone_grows(spark, t
     assert days({"delivery_id": 1, "id": "a"}) == [("restated", None, 1, 0, 0, 0)]
 
 
+def test_posts_just_merged_are_not_searched_for_repeats(spark, odd_data, tmp_path, monkeypatch):
+    searched, first_copies = [], restatement.first_copies
+
+    def recording(posts):
+        searched.append(posts.count())
+        return first_copies(posts)
+
+    monkeypatch.setattr(restatement, "first_copies", recording)
+    job, posts = Restatement(spark, str(tmp_path)), RAW_POSTS.load(spark, odd_data)
+    job.run(posts, SUBMISSIONS.load(spark, odd_data))
+    assert searched == [posts.count()]
+    assert_same_rows(job.posts.read(), rows_of(first_copies(job.merged.table.read()).drop("copies")))
+
+
+def test_a_restatement_keeps_rows_without_ids_and_prefers_a_stored_copy(spark, tmp_path):
+    job = Restatement(spark, str(tmp_path))
+    # The posts are made up for the test.
+    delivered = [(9, "a", "known"), (8, "b", "second"), (7, "b", "first"), (7, "b", "first"), (6, "c", None)]
+    feed = frame(spark, SUBMISSIONS.schema, [dict(delivery_id=n, id=post, selftext=t) for n, post, t in delivered])
+
+    def kept(stored: list[tuple]):
+        job.run(frame(spark, RAW_POSTS.schema, [dict(row_id=n, post_id=post, text=t) for n, post, t in stored]), feed)
+        return job.posts.read().select("row_id", "post_id", "text")
+
+    staying, repeat = [(1, "a", None), (3, None, "old"), (3, None, "old"), (4, None, None)], (2, "a", "again")
+    assert_same_rows(kept([*staying, repeat]), [*staying, (None, "b", "first"), (None, "c", None)])
+    assert_same_rows(kept([*staying, repeat, (5, "b", "stored")]), [*staying, (5, "b", "stored"), (None, "c", None)])
+
+
 def test_merge_refuses_a_folder_whose_rows_it_would_not_see(spark, tmp_path):
     write_table(RAW_POSTS, tmp_path / "posts.parquet", [dated_post(1, 0, 0)])
     with pytest.raises(ValueError, match="seed"):

@@ -31,11 +31,17 @@ class Restatement:
 
     def run(self, raw_posts: DataFrame, feed: DataFrame) -> DataFrame:
         """Return the figures per `post_day`, null included, for the `basis` "polled" and for "restated"."""
-        grown = self.merged.table.append_new(raw_posts, ["row_id"])
+        table = self.merged.table
+        grown = table.append_new(raw_posts, ["row_id"])
+        feed_load = table.next_load()
         # A table that has grown is restated anyway, so there is no need to ask first whether the feed adds to it.
-        merged = self.merged.merge(feed, even_if_empty=grown)
-        load = self.merged.table.loads()[-1]
-        self.posts.commit(first_copies(merged), load)
+        self.merged.merge(feed, even_if_empty=grown)
+        load = table.loads()[-1]
+        posts = first_copies(table.read(before=feed_load)).drop("copies")
+        if load == feed_load:
+            # The merge has just added only unknown ids, each once, so its rows need no shuffle to find repeats.
+            posts = posts.unionByName(table.read_loads([load]).drop("load"))
+        self.posts.commit(posts, load)
         if not self.days.has(load):
             both = _by_day(accepted_posts(raw_posts), "polled").union(_by_day(self.posts.read(), "restated"))
             self.days.commit(metrics_by(both, ["basis", "post_day"], _NO_KEYWORDS), load)
