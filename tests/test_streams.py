@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however the stream is cut, restarted or interrupted."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import brute_force
 from tests.support.crashes import run_through_crashes
 from tests.support.expected import assert_is_result_of
 from tests.support.tables import assert_same_rows, frame, instant, read_rows, rows_of, write_table
+from tickertalk.functions.entities import Tracked
 from tickertalk.jobs.metrics import PolledMetrics
 from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, WATCH_TERMS, WIRE_LINES
 from tickertalk.streaming import dashboard, feed, live, mentions, metrics, wire
@@ -136,6 +138,36 @@ def test_windows_close_once_and_set_late_posts_aside(spark, tmp_path):
         job.catch_up(landing.path)
 
 
+def test_windows_read_the_posts_once_and_hold_only_the_texts_to_set_aside(spark, odd_data, tmp_path, monkeypatch):
+    held, cached, has_words = [], metrics.cached, "title IS NOT NULL OR text IS NOT NULL"
+
+    @contextmanager
+    def recording(rows, **options):
+        with cached(rows, **options) as kept:
+            yield kept
+            held.extend(kept.where(has_words).select("title", "text").collect())
+
+    monkeypatch.setattr(metrics, "cached", recording)
+    job = metrics.WindowMetrics(spark, str(tmp_path))
+    query = job.follow(RAW_POSTS.path(odd_data))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(read_rows(RAW_POSTS, odd_data))
+    assert_same_rows(job.set_aside.read().where(has_words).select("title", "text"), held)
+
+
+def test_windows_count_repeats_and_null_texts_and_set_posts_aside_whole(spark, tmp_path):
+    # The posts are made up for the test.
+    counted = (1, 0, instant(10), "a", "stocks", "/u/title", 5, "/u/a /r/b http://c.test/u/d Moon moon", None)
+    bare = (2, 0, instant(20), None, None, None, 6, None, None)
+    unstored = (3, 0, None, "a", None, None, 7, "/u/e", None)
+    undated = (4, 1, instant(30), None, "stocks", "no time", None, None, None)
+    late = (5, 2, instant(9_000), "a", "stocks", "too late", 8, "/u/late moon", "1970-01-01 00:00:08")
+    job = metrics.WindowMetrics(spark, str(tmp_path / "job"), tracked=Tracked(keywords={"moon_count": "moon"}))
+    job.catch_up(Landing(tmp_path, RAW_POSTS).add([counted, counted, bare, unstored, undated, late, late]))
+    assert rows_of(job.finish()) == [(0, 4, 3, 1, 1, 4)]
+    assert_same_rows(job.set_aside.read(), [(*undated, "undated"), (*late, "late"), (*late, "late")])
+
+
 def test_expiring_list_forgets_only_ids_whose_hour_has_passed(spark, tmp_path):
     def deliveries(*entries):
         return [dict(delivery_id=n, connection_id=0, id=post, received_at=instant(at)) for n, post, at in entries]

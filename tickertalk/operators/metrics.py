stream_window_metrics: cache what is counted, not whole posts

Symptom: Each micro-batch was copied whole into the executors' cache, titles and texts included, and decoded again to be searched.
Evidence: For 450,000 posts in 56 MB of Parquet the cache held 157 MB, and the pass that did nothing but fill it took 8.2 of 18.8 unscaled JVM CPU seconds.
Fix: Texts are searched while the files are read. The cache keeps a counted post's mentions and keyword counts, and whole rows only for late and undated posts. tally accepts posts that have been searched already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 301 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 1.49 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1041 -> 754 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 30.36 -> 8.93 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 353 -> 323 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 1.49 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -47,15 +47,29 @@ def enrich(posts: DataFrame, tracked: Tracked = DEFAULT_TRACKED, text: str = "te
     return posts.withColumns(found | tracked.keyword_counts(text))
 
 
+def search(posts: DataFrame, tracked: Tracked = DEFAULT_TRACKED, text: Column | str = "text") -> DataFrame:
+    """Add what `tally` counts of each post: its `written_mentions` and its keyword counts."""
+    return posts.withColumns({"written_mentions": mentions(text)} | tracked.keyword_counts(text))
+
+
 def tally(
-    posts: DataFrame, key: Sequence[str], tracked: Tracked = DEFAULT_TRACKED, with_tickers: bool = False
+    posts: DataFrame,
+    key: Sequence[str],
+    tracked: Tracked = DEFAULT_TRACKED,
+    with_tickers: bool = False,
+    searched: bool = False,
 ) -> DataFrame:
-    """One row per key and `item`, with its number of occurrences `n`."""
-    items = [F.array(F.lit(POST_ITEM)), mentions("text")]
+    """One row per key and `item`, with its number of occurrences `n`.
+
+    `searched` posts have been through `search` already, and need their text only for tickers.
+    """
+    if not searched:
+        posts = search(posts, tracked)
+    items = [F.array(F.lit(POST_ITEM)), F.col("written_mentions")]
     items += [F.expr(f"array_repeat('#{name}', {name})") for name in tracked.keywords]
     if with_tickers:
         items.append(tracked.ticker_mentions("text"))
-    exploded = posts.withColumns(tracked.keyword_counts("text")).select(*key, F.explode(F.concat(*items)).alias("item"))
+    exploded = posts.select(*key, F.explode(F.concat(*items)).alias("item"))
     return exploded.groupBy(*key, "item").agg(F.count("*").alias("n"))
 
 

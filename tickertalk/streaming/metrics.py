@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertalk.functions.entities import DEFAULT_TRACKED, Tracked
 from tickertalk.functions.times import HOUR, MICROS, floor_div, hour_start
 from tickertalk.jobs.metrics import UpsertedMetrics
-from tickertalk.operators.metrics import REACTIONS, add_tallies, headline, metric_fields, summarize, tally
+from tickertalk.operators.metrics import REACTIONS, add_tallies, headline, metric_fields, search, summarize, tally
 from tickertalk.operators.posts import DEFAULT_COMMUNITY, feed_as_raw, in_community
 from tickertalk.sources.loads import AppendTable, SnapshotTable
 from tickertalk.sources.scratch import materialize
@@ -69,12 +69,11 @@ class WindowMetrics(StreamJob):
 
     def store(self, rows: DataFrame, load: int) -> None:
         was_open_from = self.clock.read(before=load).first().open_from if load else None
-        reason = F.expr("CASE WHEN hour_start IS NULL THEN 'undated' WHEN hour_start < open_from THEN 'late' END")
         rows = spread(rows, "row_id").withColumn("open_from", F.greatest("open_from", F.lit(was_open_from)))
-        with cached(rows.withColumn("reason", reason)) as judged:
+        with cached(self._judge(rows)) as judged:
             open_from = judged.agg(F.coalesce(F.max("open_from"), F.lit(was_open_from))).first()[0]
             self.set_aside.commit(judged.where("reason IS NOT NULL"), load)
-            tallies = tally(judged.where("reason IS NULL"), ["hour_start"], self.tracked)
+            tallies = tally(judged.where("reason IS NULL"), ["hour_start"], self.tracked, searched=True)
             tallies = materialize(add_tallies(tallies.union(self.open_tallies.read(before=load)), ["hour_start"]))
 
         is_open = F.col("hour_start") >= F.lit(open_from)
@@ -87,6 +86,13 @@ class WindowMetrics(StreamJob):
         self.table.commit(summarize(self.open_tallies.read(), ["hour_start"], self.tracked), self.FINAL_LOAD)
         return self.result()
 
+    def _judge(self, rows: DataFrame) -> DataFrame:
+        """A post with a `reason` to be set aside stays whole; of any other, only what its hour counts is kept."""
+        reason = F.expr("CASE WHEN hour_start IS NULL THEN 'undated' WHEN hour_start < open_from THEN 'late' END")
+        is_counted = F.isnull("reason")
+        searched = search(rows.withColumn("reason", reason), self.tracked, F.when(is_counted, F.col("text")))
+        return searched.withColumns({name: F.when(~is_counted, F.col(name)) for name in RAW_POSTS.columns})
+
 
 class LiveApplication(FirstArrivalJob):
     """The whole application as one stream: each post once into `raw_posts`, `metrics` and `headline`."""
