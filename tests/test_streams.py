@@ -12,6 +12,7 @@ from tests.support.expected import assert_is_result_of
 from tests.support.tables import assert_same_rows, frame, instant, read_rows, rows_of, write_table
 from tickertalk.functions.entities import Tracked
 from tickertalk.jobs.metrics import PolledMetrics
+from tickertalk.sources.scratch import materialize
 from tickertalk.sources.tables import RAW_POSTS, STOP_WORDS, STORED_METRICS, SUBMISSIONS, WATCH_TERMS, WIRE_LINES
 from tickertalk.streaming import dashboard, feed, live, mentions, metrics, wire
 
@@ -155,6 +156,28 @@ def test_windows_read_the_posts_once_and_hold_only_the_texts_to_set_aside(spark,
     assert_same_rows(job.set_aside.read().where(has_words).select("title", "text"), held)
 
 
+def test_windows_find_the_clock_in_the_pass_that_reads_the_posts(spark, odd_data, tmp_path, monkeypatch):
+    job, context, passes = metrics.WindowMetrics(spark, str(tmp_path)), spark.sparkContext, []
+    posts = materialize(RAW_POSTS.load(spark, odd_data).repartition(context.defaultParallelism))
+    scheduler = context._jsc.sc().dagScheduler()
+    started = scheduler.numTotalJobs()
+    monkeypatch.setattr(job.set_aside, "commit", lambda *_: passes.append(scheduler.numTotalJobs() - started))
+    job.store(job.transform(posts), 0)
+    assert passes == [1]
+
+
+def test_the_clock_stays_put_for_a_micro_batch_without_times(spark, tmp_path):
+    job = metrics.WindowMetrics(spark, str(tmp_path / "job"))
+    landing = Landing(tmp_path, RAW_POSTS)
+
+    def clock(*stored) -> list[tuple]:
+        job.catch_up(landing.add([dict(row_id=1, stored_at=at) for at in stored]))
+        return rows_of(job.clock.read())
+
+    assert clock() == clock(None) == [(None,)]
+    assert clock(None, instant(5_000), instant(10)) == clock() == clock(None) == [(800,)]
+
+
 def test_windows_count_repeats_and_null_texts_and_set_posts_aside_whole(spark, tmp_path):
     # The posts are made up for the test.
     counted = (1, 0, instant(10), "a", "stocks", "/u/title", 5, "/u/a /r/b http://c.test/u/d Moon moon", None)

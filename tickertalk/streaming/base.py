stream_window_metrics: find the clock while reading the posts

Symptom: Each micro-batch was read through only to fill the cache, then scanned again and shuffled to find its newest time.
Evidence: On 450,000 posts these two passes were 3 of the 13 stages and 2 of the 4 cache scans.
Fix: The clock is taken as the top row, which needs no shuffle, and that pass fills the cache. Other streaming jobs still read their micro-batches through first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 301 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 1.49 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1041 -> 754 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 30.36 -> 8.93 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 353 -> 323 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 1.49 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -45,11 +45,15 @@ def read_through(rows: DataFrame) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Read a micro-batch through once, for a job that uses it several times or may not need all of it."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Read a micro-batch through once, for a job that uses it several times or may not need all of it.
+
+    A job whose first step reads every row anyway can turn `eager` off, and that step fills the cache.
+    """
     rows.persist()
     try:
-        read_through(rows)
+        if eager:
+            read_through(rows)
         yield rows
     finally:
         rows.unpersist()

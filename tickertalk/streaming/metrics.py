@@ -70,8 +70,10 @@ class WindowMetrics(StreamJob):
     def store(self, rows: DataFrame, load: int) -> None:
         was_open_from = self.clock.read(before=load).first().open_from if load else None
         rows = spread(rows, "row_id").withColumn("open_from", F.greatest("open_from", F.lit(was_open_from)))
-        with cached(self._judge(rows)) as judged:
-            open_from = judged.agg(F.coalesce(F.max("open_from"), F.lit(was_open_from))).first()[0]
+        with cached(self._judge(rows), eager=False) as judged:
+            # Unlike a maximum, the top row is found without a shuffle.
+            newest = judged.select("open_from").orderBy(F.desc_nulls_last("open_from")).first()
+            open_from = was_open_from if newest is None else newest.open_from
             self.set_aside.commit(judged.where("reason IS NOT NULL"), load)
             tallies = tally(judged.where("reason IS NULL"), ["hour_start"], self.tracked, searched=True)
             tallies = materialize(add_tallies(tallies.union(self.open_tallies.read(before=load)), ["hour_start"]))
